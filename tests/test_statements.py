@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows
-from rollcall.plans import daily, ingest, trends
+from rollcall.plans import daily, ingest, lookups, trends
 from rollcall.plans.statements import statement
 
 CASES = [
@@ -34,6 +34,15 @@ CASES = [
     (trends.trending_country_totals, "country_topic_counters"),
     (trends.top_topics_per_window, "window_top_topics"),
     (trends.country_top_topics, "country_top_counters"),
+    (trends.topic_mentions, "topic_mention_rows"),
+    (trends.country_topic_mentions, "place_mention_rows"),
+    (lookups.group_profiles, "profile_rows"),
+    (lookups.group_event_pages, "event_page_rows"),
+    (lookups.group_profiles_with_events, "profiles_with_event_pages"),
+    (lookups.profile_rejects, "lookup_reject_rows"),
+    (lookups.event_page_stats, "event_page_summary"),
+    (lookups.snapshot_with_profile, "snapshot_profiles"),
+    (lookups.events_missing_from_pages, "unlisted_events"),
 ]
 
 
