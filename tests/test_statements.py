@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows
-from rollcall.plans import daily, ingest, lookups, trends
+from rollcall.plans import daily, ingest, insights, lookups, trends
 from rollcall.plans.statements import statement
 
 CASES = [
@@ -43,6 +43,10 @@ CASES = [
     (lookups.event_page_stats, "event_page_summary"),
     (lookups.snapshot_with_profile, "snapshot_profiles"),
     (lookups.events_missing_from_pages, "unlisted_events"),
+    (insights.topic_catalog, "topic_listing_counts"),
+    (insights.member_activity, "member_rsvp_activity"),
+    (insights.group_attribute_conflicts, "conflicting_group_descriptions"),
+    (insights.attendance_by_country_hourly, "hourly_country_attendance"),
 ]
 
 
