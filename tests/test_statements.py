@@ -47,6 +47,8 @@ CASES = [
     (insights.member_activity, "member_rsvp_activity"),
     (insights.group_attribute_conflicts, "conflicting_group_descriptions"),
     (insights.attendance_by_country_hourly, "hourly_country_attendance"),
+    (daily.group_snapshot_as_of, "feed_group_snapshot_as_of"),
+    (daily.event_snapshot_as_of, "feed_event_snapshot_as_of"),
 ]
 
 
@@ -61,3 +63,26 @@ def test_archive_matches_statement(spark, data_root, scratch_dir):
     data_dir = f"{data_root}/sf0.01"
     archive = ingest.rsvp_archive(spark, data_dir, out_dir=scratch_dir)
     assert_same_rows(archive, data_dir, statement("latest_rsvps"))
+
+
+def test_snapshot_backfill_matches_statement(spark, data_root, scratch_dir):
+    data_dir = f"{data_root}/sf0.01"
+    history = daily.snapshot_backfill(spark, data_dir, out_dir=scratch_dir)
+    assert_same_rows(history, data_dir, statement("feed_snapshot_history"))
+
+
+def test_daily_snapshot_job_keeps_runs_and_reruns_idempotently(spark, data_root, scratch_dir):
+    data_dir = f"{data_root}/sf0.01"
+    first = daily.daily_snapshot_job(spark, data_dir, out_dir=scratch_dir)
+    assert_same_rows(first, data_dir, statement("stored_group_snapshots"))
+    before = sorted(daily.read_group_snapshots(spark, scratch_dir).collect())
+    daily.daily_snapshot_job(spark, data_dir, out_dir=scratch_dir)
+    assert sorted(daily.read_group_snapshots(spark, scratch_dir).collect()) == before
+    other_run = daily.DEFAULT_RUN_MS - 86_400_000
+    daily.daily_snapshot_job(spark, data_dir, run_ms=other_run, out_dir=scratch_dir)
+    stored = daily.read_group_snapshots(spark, scratch_dir)
+    assert {r.date for r in stored.select("date").distinct().collect()} == {
+        daily.DEFAULT_RUN_MS, other_run}
+    assert stored.where(f"date = {daily.DEFAULT_RUN_MS}").count() == len(before)
+    events = daily.read_event_snapshots(spark, scratch_dir).where(f"date = {daily.DEFAULT_RUN_MS}")
+    assert_same_rows(events, data_dir, statement("stored_event_snapshots"))
