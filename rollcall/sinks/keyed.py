@@ -23,16 +23,37 @@ def land_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 def land_partitioned(df: DataFrame, root: str, batch_col: str = BATCH_COLUMN) -> None:
     """Write rows that carry their batch number, one partition per batch. Rewriting a
-    batch replaces only that batch's partition."""
-    (df.repartition(batch_col).write.mode("overwrite")
+    batch replaces only that batch's partition.
+
+    Rows are hash-partitioned by batch over every task slot first, so each batch is
+    written by one task as one file and all slots write at once (without a fixed
+    count, adaptive execution would merge the small shuffle partitions into a few
+    writers)."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    (df.repartition(slots, batch_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(batch_col).parquet(root))
 
 
+LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
 def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """Every landed batch, with its ``batch_id``."""
+    """Every landed batch, with its ``batch_id``.
+
+    A stream lands one small folder per micro-batch, thousands a day. Spark lists them
+    with one task per folder by default; here the listing runs on one task per slot,
+    which the files are indexed with when the frame is created."""
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
-    return spark.read.schema(full).option("basePath", root).parquet(root)
+    previous = spark.conf.get(LISTING_PARALLELISM, None)
+    spark.conf.set(LISTING_PARALLELISM, str(spark.sparkContext.defaultParallelism))
+    try:
+        return spark.read.schema(full).option("basePath", root).parquet(root)
+    finally:
+        if previous is None:
+            spark.conf.unset(LISTING_PARALLELISM)
+        else:
+            spark.conf.set(LISTING_PARALLELISM, previous)
 
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
