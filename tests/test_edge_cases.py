@@ -6,9 +6,6 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-import pytest
-from pyspark.sql import Row
-
 from rollcall import schemas
 from rollcall.operators import archive as A
 from rollcall.operators import attendance as AT
@@ -70,7 +67,7 @@ def test_rejects_carry_the_first_failing_reason(spark):
 
 
 def test_decoded_text_is_kept_as_written(spark):
-    nfd = "Café"
+    nfd = "Cafe\u0301"  # decomposed: "e" followed by a combining acute accent
     text = message(topics=((nfd, None), ("Café", "cafe"), (None, "x"), ("Café", "cafe")),
                    group_name="  Grupo  ")
     obj = json.loads(text)
