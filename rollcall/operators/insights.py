@@ -112,3 +112,12 @@ def attendance_by_country_hourly(archive: DataFrame) -> DataFrame:
         F.count_if(yes).alias("responses_yes"),
         F.count_if(F.col("response") == F.lit("no")).alias("responses_no"),
         F.sum(F.when(yes, F.col("guests") + F.lit(1)).otherwise(F.lit(0))).alias("attendees"))
+
+
+def reject_counts_by_hour(parsed: DataFrame) -> DataFrame:
+    """Per UTC hour of arrival and reject reason: quarantined messages, to watch the
+    feed's quality over time. ``parsed`` is the output of ``decode.parse_feed``."""
+    hour = floor_to(epoch_ms(F.col("arrival_ts")), HOUR_MS)
+    return (parsed.where(F.col("reason").isNotNull())
+            .groupBy(hour.alias("hour"), "reason")
+            .agg(F.count(F.lit(1)).alias("messages")))

@@ -51,3 +51,8 @@ def group_member_communities(spark: SparkSession, data_dir: str,
     """Communities of groups linked by members who say yes to both."""
     shared_dir(spark)
     return C.group_communities(read_archive(spark, data_dir), min_shared)
+
+
+def reject_counts_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined feed messages per arrival hour and reason."""
+    return I.reject_counts_by_hour(D.parse_feed(read_feed(spark, data_dir)))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.session import fresh_dir
-from rollcall.sources.tables import feed_stream_path
+from rollcall.sources.tables import feed_stream_path, read_feed
 from rollcall.streaming import jobs as S
 from rollcall.streaming import relay as RL
 
@@ -102,7 +102,6 @@ def rsvp_streaming_job(spark: SparkSession, data_dir: str, out_dir: str | None =
 def broker_records(spark: SparkSession, data_dir: str, topic: str = RL.RSVP_TOPIC,
                    shards: int = RL.SHARDS) -> DataFrame:
     """The records the relay publishes for the landed feed."""
-    from rollcall.sources.tables import read_feed
     return RL.topic_records(read_feed(spark, data_dir), topic, shards)
 
 

@@ -76,7 +76,7 @@ def rsvp_backfill_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     parsed = D.parse_feed(read_feed(spark, data_dir)).checkpoint()
     decoded = D.decoded(parsed)
     keyed.write_table(D.rejects(parsed), f"{out}/rejects")
-    keyed.land_batch(decoded, f"{out}/rsvps", 0)
+    keyed.write_table(A.latest_versions(decoded), f"{out}/rsvps")
     keyed.write_table(AT.keep_one_per_key(AT.attendance(decoded)), f"{out}/attendance_by_country")
     keyed.write_table(TR.global_totals(TR.trending_windows(TR.mentions(decoded))),
                       f"{out}/trending_global")
@@ -88,4 +88,4 @@ def rsvp_backfill_job(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def read_backfilled_archive(spark: SparkSession, out_dir: str) -> DataFrame:
     """The archive written by ``rsvp_backfill_job``, one row per rsvp_id."""
-    return A.latest_versions(keyed.read_batches(spark, f"{out_dir}/rsvps", schemas.DECODED))
+    return keyed.read_table(spark, f"{out_dir}/rsvps", schemas.RSVP_FLAT)

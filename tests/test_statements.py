@@ -47,6 +47,7 @@ CASES = [
     (insights.member_activity, "member_rsvp_activity"),
     (insights.group_attribute_conflicts, "conflicting_group_descriptions"),
     (insights.attendance_by_country_hourly, "hourly_country_attendance"),
+    (insights.reject_counts_by_hour, "hourly_reject_counts"),
     (daily.group_snapshot_as_of, "feed_group_snapshot_as_of"),
     (daily.event_snapshot_as_of, "feed_event_snapshot_as_of"),
 ]
@@ -86,3 +87,22 @@ def test_daily_snapshot_job_keeps_runs_and_reruns_idempotently(spark, data_root,
     assert stored.where(f"date = {daily.DEFAULT_RUN_MS}").count() == len(before)
     events = daily.read_event_snapshots(spark, scratch_dir).where(f"date = {daily.DEFAULT_RUN_MS}")
     assert_same_rows(events, data_dir, statement("stored_event_snapshots"))
+
+
+def test_backfill_job_writes_four_tables_and_reruns_unchanged(spark, data_root, scratch_dir):
+    from rollcall.plans.trends import read_backfilled_archive
+    from rollcall.sinks import keyed
+    from rollcall import schemas
+
+    data_dir = f"{data_root}/sf0.01"
+    counters = trends.rsvp_backfill_job(spark, data_dir, out_dir=scratch_dir)
+    assert_same_rows(counters, data_dir, statement("topic_counters"))
+    trends.rsvp_backfill_job(spark, data_dir, out_dir=scratch_dir)
+    assert_same_rows(read_backfilled_archive(spark, scratch_dir), data_dir, statement("latest_rsvps"))
+    stored = keyed.read_table(spark, f"{scratch_dir}/attendance_by_country", schemas.ATTENDANCE)
+    assert_same_rows(stored, data_dir, statement("stored_attendance"))
+    country = keyed.read_table(spark, f"{scratch_dir}/trending_by_country", schemas.TRENDING_BY_COUNTRY)
+    assert_same_rows(country, data_dir, statement("country_topic_counters"))
+    rejects = spark.read.parquet(f"{scratch_dir}/rejects")
+    assert_same_rows(rejects.select("seq", "arrival_ts", "value", "reason"), data_dir,
+                     statement("rejected_feed"))
