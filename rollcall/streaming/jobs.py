@@ -47,6 +47,7 @@ CHECKPOINTS_DIR = "_checkpoints"
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 HEAP_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+ROCKSDB_TRACK_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
 REJECT_SCHEMA = T.StructType(list(schemas.FEED.fields) + [T.StructField("reason", T.StringType())])
 ATTENDANCE_BATCH_SCHEMA = schemas.ATTENDANCE
@@ -159,6 +160,9 @@ def use_disk_backed_state(spark: SparkSession) -> None:
     current = spark.conf.get(STATE_STORE_CONF, HEAP_STATE_STORE)
     if current.split(".")[-1] == HEAP_STATE_STORE.split(".")[-1]:
         spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
+        # Keeping an exact row count costs a read before every write and delete; window
+        # state is written and evicted once per key, so the count is not worth it.
+        spark.conf.set(ROCKSDB_TRACK_ROWS, "false")
 
 
 def _window_handler(out: str):
