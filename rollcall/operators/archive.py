@@ -56,9 +56,12 @@ def versions(parsed: DataFrame) -> DataFrame:
     response by arrival, the mtime range, and whether the last arrival is not the newest
     modification. ``parsed`` holds decoded rows with their ``value`` text."""
     order = arrival_order()
-    return parsed.groupBy("rsvp_id").agg(
+    # Texts are told apart by their SHA-256 digest: the shuffle carries 32 bytes per row
+    # instead of the message, and a collision among one RSVP's few texts is not a
+    # practical possibility.
+    return parsed.withColumn("digest", F.sha2(F.col("value"), 256)).groupBy("rsvp_id").agg(
         F.count(F.lit(1)).alias("versions"),
-        F.count_distinct("value").alias("distinct_texts"),
+        F.count_distinct("digest").alias("distinct_texts"),
         F.min_by("response", order).alias("first_response"),
         F.max_by("response", order).alias("last_response"),
         F.min("mtime").alias("min_mtime"),

@@ -9,6 +9,7 @@ archive, so the jobs are reproducible; pass the current instant for a live run.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -136,13 +137,15 @@ def snapshot_backfill(spark: SparkSession, data_dir: str, runs: list[int] | None
     """Rebuild the daily group snapshots of past runs from the raw feed. Each run's rows
     are written under their own date, so rerunning a run replaces only that run.
 
-    The feed is decoded once and checkpointed; each run then resolves its own archive
-    from it (the archive as of an instant depends on that instant)."""
+    The feed is decoded once and kept (memory, then local disk; a lost executor's share
+    is decoded again); each run then resolves its own archive from it, since the
+    archive as of an instant depends on that instant."""
     out = out_dir or fresh_dir(spark, "snapshot-backfill")
-    decoded = D.decode_feed(read_feed(spark, data_dir)).checkpoint()
+    decoded = D.decode_feed(read_feed(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     for run_ms in runs or backfill_runs():
         landed = decoded.where(epoch_ms(F.col("arrival_ts")) <= run_ms)
         archive = A.nest(A.latest_versions(landed))
         rows = R.group_snapshot_stored(R.today(archive, run_ms), run_ms)
         keyed.write_table(rows, f"{out}/group_snapshots", partition_by="date")
+    decoded.unpersist()
     return read_group_snapshots(spark, out)

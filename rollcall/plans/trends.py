@@ -7,7 +7,9 @@ the live job counts each micro-batch. Windows run on arrival time.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollcall import schemas
 from rollcall.operators import archive as A
@@ -70,10 +72,15 @@ def rsvp_backfill_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Replay the whole landed feed as one batch: write the archive, the rejects, stored
     attendance and both trend counter tables; return the global counters.
 
-    The feed is decoded once and checkpointed, since four outputs read it. Every table
-    is written with overwrite, so running the job twice leaves the same tables."""
+    The feed is decoded once and kept (memory, then local disk) while the five outputs
+    read it; a lost executor's share is decoded again from the landed files. The raw
+    text is kept only on rejected rows. Every table is written with overwrite, so
+    running the job twice leaves the same tables."""
     out = out_dir or fresh_dir(spark, "rsvp-backfill")
-    parsed = D.parse_feed(read_feed(spark, data_dir)).checkpoint()
+    parsed = D.parse_feed(read_feed(spark, data_dir))
+    parsed = parsed.withColumn(
+        "value", F.when(F.col("reason").isNotNull(), F.col("value"))
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     decoded = D.decoded(parsed)
     keyed.write_table(D.rejects(parsed), f"{out}/rejects")
     keyed.write_table(A.latest_versions(decoded), f"{out}/rsvps")
@@ -83,6 +90,7 @@ def rsvp_backfill_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     keyed.write_table(
         TR.country_totals(TR.trending_country_windows(TR.mentions(decoded, with_place=True))),
         f"{out}/trending_by_country")
+    parsed.unpersist()
     return keyed.read_table(spark, f"{out}/trending_global", schemas.TRENDING_GLOBAL)
 
 
