@@ -1,10 +1,20 @@
 """Communities of groups: connected components of the graph that links two groups when
-at least ``min_shared`` distinct members said yes to both.
+at least two distinct members said yes to both.
 
-Edges come from a self-join of distinct ``(member, group)`` yes pairs on the member,
-counted per group pair. Only pairs of groups that share a member are produced, and the
-counts are combined map-side; a member who says yes to very many groups makes a skewed
-join partition, which adaptive execution splits.
+Links without pair explosion. Listing every pair of groups a member said yes to costs
+the square of the member's degree, and one member may reply to a large share of all
+groups. Members are therefore split by degree:
+
+- a *light* member (at most ``heavy_degree`` groups) contributes its group pairs, and a
+  pair counted by two light members is a link;
+- for a *heavy* member ``h`` and any other member ``m``, every group both said yes to is
+  linked to every other such group (they share ``m`` and ``h``), so those groups are
+  joined in a star around their least id instead of pairwise.
+
+Every link has either two light shared members or a heavy one, and every edge produced
+is a link, so the components are exactly those of the full link graph. Work is bounded
+by ``heavy_degree`` times the yes pairs plus, per group, its members times its heavy
+members. Joins on a hot group or member rely on adaptive execution's skew splitting.
 
 Components are found by label propagation: every group starts with its own id, takes
 the least label among itself and its neighbours, and then the label of its label
@@ -18,22 +28,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MIN_SHARED_MEMBERS = 2
+HEAVY_DEGREE = 64
 MAX_ROUNDS = 100
 
 
-def yes_links(archive: DataFrame, min_shared: int = MIN_SHARED_MEMBERS) -> DataFrame:
-    """``(src, dst)`` for every pair of groups, ``src < dst``, with at least
-    ``min_shared`` distinct members replying exactly ``yes`` to each."""
+def yes_links(archive: DataFrame, heavy_degree: int = HEAVY_DEGREE) -> DataFrame:
+    """``(src, dst)`` edges whose connected components are those of the graph linking
+    groups with at least two distinct members replying exactly ``yes`` to both."""
     yes = (archive.where(F.col("response") == F.lit("yes"))
-           .select(F.col("member.member_id").alias("member_id"),
-                   F.col("group.group_id").alias("group_id"))
+           .select(F.col("member.member_id").alias("m"), F.col("group.group_id").alias("g"))
            .distinct())
-    a = yes.select("member_id", F.col("group_id").alias("src"))
-    b = yes.select("member_id", F.col("group_id").alias("dst"))
-    shared = (a.join(b, "member_id").where(F.col("src") < F.col("dst"))
-              .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("shared")))
-    return shared.where(F.col("shared") >= F.lit(min_shared)).select("src", "dst")
+    degree = yes.groupBy("m").agg(F.count(F.lit(1)).alias("degree"))
+    sized = yes.join(degree, "m")
+    light = sized.where(F.col("degree") <= F.lit(heavy_degree)).select("m", "g")
+    heavy = sized.where(F.col("degree") > F.lit(heavy_degree)).select(
+        F.col("m").alias("h"), "g")
+
+    pairs = (light.withColumnRenamed("g", "src")
+             .join(light.withColumnRenamed("g", "dst"), "m")
+             .where(F.col("src") < F.col("dst"))
+             .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("shared"))
+             .where(F.col("shared") >= F.lit(2))
+             .select("src", "dst"))
+
+    shared_with_heavy = yes.join(heavy, "g").where(F.col("m") != F.col("h"))
+    sets = (shared_with_heavy.groupBy("m", "h")
+            .agg(F.count(F.lit(1)).alias("n"), F.min("g").alias("hub"))
+            .where(F.col("n") >= F.lit(2)))
+    stars = (shared_with_heavy.join(sets, ["m", "h"])
+             .where(F.col("g") != F.col("hub"))
+             .select(F.col("hub").alias("src"), F.col("g").alias("dst")))
+    return pairs.unionByName(stars)
 
 
 def components(nodes: DataFrame, links: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
@@ -62,10 +87,10 @@ def components(nodes: DataFrame, links: DataFrame, max_rounds: int = MAX_ROUNDS)
     raise RuntimeError(f"labels still changing after {max_rounds} rounds")
 
 
-def group_communities(archive: DataFrame, min_shared: int = MIN_SHARED_MEMBERS) -> DataFrame:
+def group_communities(archive: DataFrame, heavy_degree: int = HEAVY_DEGREE) -> DataFrame:
     """``(group_id, community, size)`` for every group in the archive."""
     nodes = archive.select(F.col("group.group_id").alias("node")).distinct()
-    labels = components(nodes, yes_links(archive, min_shared))
+    labels = components(nodes, yes_links(archive, heavy_degree))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("group_id"), F.col("label").alias("community"), "size")

@@ -47,10 +47,10 @@ def attendance_by_country_hourly(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def group_member_communities(spark: SparkSession, data_dir: str,
-                             min_shared: int = C.MIN_SHARED_MEMBERS) -> DataFrame:
-    """Communities of groups linked by members who say yes to both."""
+                             heavy_degree: int = C.HEAVY_DEGREE) -> DataFrame:
+    """Communities of groups linked by two or more members who say yes to both."""
     shared_dir(spark)
-    return C.group_communities(read_archive(spark, data_dir), min_shared)
+    return C.group_communities(read_archive(spark, data_dir), heavy_degree)
 
 
 def reject_counts_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,8 +104,9 @@ def _union_find_communities(index_rows, min_shared=2):
     return {g: (min(c), len(c)) for c in members.values() for g in c}
 
 
-def test_communities_match_union_find(spark, data_root, index_rows):
+@pytest.mark.parametrize("heavy_degree", [1, 3, 64, 10_000])
+def test_communities_match_union_find(spark, data_root, index_rows, heavy_degree):
     want = _union_find_communities(index_rows)
-    got = {r.group_id: (r.community, r.size) for r in
-           insights.group_member_communities(spark, f"{data_root}/sf0.01").collect()}
+    got = {r.group_id: (r.community, r.size) for r in insights.group_member_communities(
+        spark, f"{data_root}/sf0.01", heavy_degree=heavy_degree).collect()}
     assert got == want
