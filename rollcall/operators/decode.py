@@ -58,9 +58,13 @@ OTHER_SERVICES_PATH = "$.member.other_services"
 _MSG = "__msg"
 
 
-def reject_reason(text: Column, msg: Column) -> Column:
-    """Why a message cannot be decoded, or null when it can."""
-    kinds = [J.json_kind(msg, path) for _, path, _ in REQUIRED_FIELDS]
+def _kind_column(name: str) -> str:
+    return f"__kind_{name}"
+
+
+def reject_reason(text: Column, msg: Column, kinds: list[Column]) -> Column:
+    """Why a message cannot be decoded, or null when it can. ``kinds`` are the JSON
+    types found at the required fields, in ``REQUIRED_FIELDS`` order."""
     missing = F.lit(False)
     wrong = F.lit(False)
     for kind, (_, _, expected) in zip(kinds, REQUIRED_FIELDS):
@@ -94,17 +98,22 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     text = F.col("value")
     parsed = spread_for_parsing(feed).select("seq", "arrival_ts", "value", J.parse(text).alias(_MSG))
     msg = F.col(_MSG)
+    # The JSON types of the required fields are probed once, in their own projection:
+    # the reject reason reads each of them twice.
+    probed = parsed.select("*", *[J.json_kind(msg, path).alias(_kind_column(name))
+                                  for name, path, _ in REQUIRED_FIELDS])
+    kinds = [F.col(_kind_column(name)) for name, _, _ in REQUIRED_FIELDS]
     fields = {name: J.field(msg, path, "bigint" if kind == J.INTEGER else "string")
               for name, path, kind in REQUIRED_FIELDS}
     fields.update({name: J.field(msg, path, t) for name, path, t in OPTIONAL_FIELDS})
     fields["group_topics"] = topics_or_empty(J.field(msg, TOPICS_PATH, TOPICS_TYPE))
     fields["other_services"] = J.text_field(text, msg, OTHER_SERVICES_PATH)
-    fields["reason"] = reject_reason(text, msg)
+    fields["reason"] = reject_reason(text, msg, kinds)
     row = F.struct(*[fields[c].alias(c) for c in DECODED_COLUMNS[2:] + ["reason"]])
     # The one-row generator is a boundary the optimizer does not push filters through.
     # Without it, a filter on ``reason`` is rewritten onto the raw text and the message
     # is parsed again for every field the filter checks.
-    return parsed.select("seq", "arrival_ts", "value", F.inline(F.array(row)))
+    return probed.select("seq", "arrival_ts", "value", F.inline(F.array(row)))
 
 
 def decoded(parsed: DataFrame) -> DataFrame:
