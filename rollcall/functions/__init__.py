@@ -1,0 +1 @@
+"""Column expressions: strict JSON field reads, locations, document keys, UTC time text."""

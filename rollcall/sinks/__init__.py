@@ -1,0 +1 @@
+"""Writers for keyed output tables on Parquet."""

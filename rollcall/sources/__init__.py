@@ -1,0 +1 @@
+"""Readers for the landed tables, batch and streaming, with declared schemas."""
