@@ -23,14 +23,25 @@ def arrival_order() -> Column:
     return F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
 
 
-def latest_versions(decoded: DataFrame, key: str = "rsvp_id") -> DataFrame:
-    """One row per ``key``: the row with the greatest ``(arrival_ts, seq)``, with the
+def latest_by(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """One row per ``keys``: the row greatest by ``order`` (compared in that order, nulls
+    lowest), with every column of ``rows`` kept."""
+    payload = [c for c in rows.columns if c not in keys and c not in order]
+    last = F.max(F.struct(*order, *payload)).alias("last")
+    return (rows.groupBy(*keys).agg(last)
+            .select(*keys, *[F.col(f"last.{c}").alias(c) for c in order + payload])
+            .select(*rows.columns))
+
+
+def latest_decoded(decoded: DataFrame) -> DataFrame:
+    """Per rsvp_id the decoded row landed last, landing columns kept."""
+    return latest_by(decoded, ["rsvp_id"], list(ARRIVAL_ORDER))
+
+
+def latest_versions(decoded: DataFrame) -> DataFrame:
+    """One row per rsvp_id: the row with the greatest ``(arrival_ts, seq)``, with the
     flat RSVP columns (landing columns dropped)."""
-    payload = [c for c in RSVP_FLAT_COLUMNS if c != key]
-    last = F.max(F.struct(*ARRIVAL_ORDER, *payload)).alias("last")
-    return (decoded.groupBy(key).agg(last)
-            .select(key, *[F.col(f"last.{c}").alias(c) for c in payload])
-            .select(*RSVP_FLAT_COLUMNS))
+    return latest_decoded(decoded).select(*RSVP_FLAT_COLUMNS)
 
 
 def nest(flat: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.columns import blank_if_null, doc_key, lenient_location
+from rollcall.operators.archive import latest_by
 
 ATTENDANCE_COLUMNS = ["key", "country", "location", "response", "guests", "attendees", "date"]
 
@@ -35,9 +36,6 @@ def keep_one_per_key(rows: DataFrame, batch_col: str | None = None) -> DataFrame
 
     Location and response are not part of the key, so rows sharing it overwrite each
     other: the row of the latest batch wins, then the greatest ``(location, response)``.
-    """
-    order = ([F.col(batch_col)] if batch_col else []) + [F.col("location"), F.col("response")]
-    winner = F.max(F.struct(*order, *[F.col(c) for c in ATTENDANCE_COLUMNS if c not in
-                                      ("key", "location", "response")])).alias("w")
-    return rows.groupBy("key").agg(winner).select(
-        "key", "w.country", "w.location", "w.response", "w.guests", "w.attendees", "w.date")
+    With ``batch_col`` the batch column is kept."""
+    order = ([batch_col] if batch_col else []) + ["location", "response"]
+    return latest_by(rows, ["key"], order)

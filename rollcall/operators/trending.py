@@ -72,22 +72,27 @@ def trending_country_windows(mention_rows: DataFrame, threshold: int = THRESHOLD
                     "country", "location", "topic_name", "counter", "date"))
 
 
-def global_totals(windows: DataFrame) -> DataFrame:
+def global_totals(windows: DataFrame, batch_col: str | None = None) -> DataFrame:
     """Stored counter per topic: the sum of its qualifying window counts (a score; one
-    mention can count up to 30 times) and the earliest window end."""
+    mention can count up to 30 times) and the earliest window end. Sums of sums, so
+    counters of earlier totals fold with newer windows. With ``batch_col``, the latest
+    batch is kept."""
+    batch = [F.max(batch_col).alias(batch_col)] if batch_col else []
     return windows.groupBy("topic_name").agg(
-        F.sum("counter").alias("counter"), F.min("date").alias("date"))
+        F.sum("counter").alias("counter"), F.min("date").alias("date"), *batch)
 
 
-def country_totals(windows: DataFrame) -> DataFrame:
+def country_totals(windows: DataFrame, batch_col: str | None = None) -> DataFrame:
     """Stored counter per ``(country, topic)`` over all its locations' qualifying
     windows; date and location from the least ``(date, location)``."""
     first = F.min(F.struct("date", "location")).alias("first")
+    batch = [F.max(batch_col).alias(batch_col)] if batch_col else []
     return (windows.groupBy("country", "topic_name")
-            .agg(F.sum("counter").alias("counter"), first)
+            .agg(F.sum("counter").alias("counter"), first, *batch)
             .select(doc_key(F.col("country"), F.col("topic_name")).alias("key"),
                     "country", F.col("first.location").alias("location"), "topic_name",
-                    "counter", F.col("first.date").alias("date")))
+                    "counter", F.col("first.date").alias("date"),
+                    *([batch_col] if batch_col else [])))
 
 
 def top_per(rows: DataFrame, partition: str, k: int, score: str = "counter",

@@ -1,19 +1,34 @@
-"""Keyed tables on plain Parquet: batches land in their own partitions and keys are
-resolved when read.
+"""Keyed tables on plain Parquet: batches land in their own partitions, keys are resolved
+when read, and compaction folds landed batches into a new base.
 
 Plain Parquet has no ``MERGE``. Rewriting a whole table per micro-batch would make every
 batch cost as much as the table, so each batch is written once to ``batch_id=<n>`` and
-overwritten if the batch is replayed (which makes the write idempotent), and readers
-resolve keys across batches. Compaction writes the resolved rows to a new location and
-leaves the batch partitions in place.
+overwritten if the batch is replayed (which makes the write idempotent).
+
+Each table has a *fold*: a function from rows of several batches to one row per key that
+is associative, so folding a folded base together with newer batches gives the same
+result as folding every batch (the latest version of an RSVP, the latest batch's row of a
+key, sums and minima of counters). Readers fold the newest compacted base with the
+batches landed after it. ``compact`` writes a new base to ``_compacted/upto=<n>`` and
+leaves the batch partitions in place; Spark skips folders starting with ``_`` when it
+reads the batches, so a base never counts twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH_COLUMN = "batch_id"
+COMPACTED_DIR = "_compacted"
+UPTO_COLUMN = "upto"
+LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+Fold = Callable[[DataFrame], DataFrame]
 
 
 def land_batch(df: DataFrame, root: str, batch_id: int) -> None:
@@ -35,20 +50,18 @@ def land_partitioned(df: DataFrame, root: str, batch_col: str = BATCH_COLUMN) ->
      .partitionBy(batch_col).parquet(root))
 
 
-LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
+def _with_batch(schema: T.StructType) -> T.StructType:
+    return T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
 
-def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """Every landed batch, with its ``batch_id``.
 
-    A stream lands one small folder per micro-batch, thousands a day. Spark lists them
-    with one task per folder by default; here the listing runs on one task per slot,
-    which the files are indexed with when the frame is created."""
-    full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
+def _read_partitioned(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """A partitioned folder, listed with one task per slot rather than one per folder:
+    a stream lands thousands of small batch folders a day. The files are indexed when
+    the frame is created, so the setting is restored right after."""
     previous = spark.conf.get(LISTING_PARALLELISM, None)
     spark.conf.set(LISTING_PARALLELISM, str(spark.sparkContext.defaultParallelism))
     try:
-        return spark.read.schema(full).option("basePath", root).parquet(root)
+        return spark.read.schema(schema).option("basePath", root).parquet(root)
     finally:
         if previous is None:
             spark.conf.unset(LISTING_PARALLELISM)
@@ -56,6 +69,60 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFr
             spark.conf.set(LISTING_PARALLELISM, previous)
 
 
+def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """Every landed batch, with its ``batch_id``; compacted bases are not included."""
+    return _read_partitioned(spark, root, _with_batch(schema))
+
+
+def newest_base(spark: SparkSession, root: str) -> int | None:
+    """The batch up to which the newest compacted base folds, or None without one."""
+    try:
+        bases = _read_partitioned(spark, f"{root}/{COMPACTED_DIR}", T.StructType([
+            T.StructField(UPTO_COLUMN, T.LongType())]))
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    newest = bases.select(F.max(UPTO_COLUMN)).first()[0]
+    return None if newest is None else int(newest)
+
+
+def _base(spark: SparkSession, root: str, schema: T.StructType, upto: int) -> DataFrame:
+    return spark.read.schema(_with_batch(schema)).parquet(
+        f"{root}/{COMPACTED_DIR}/{UPTO_COLUMN}={upto}")
+
+
+def read_resolved(spark: SparkSession, root: str, schema: T.StructType, fold: Fold) -> DataFrame:
+    """One row per key: the newest compacted base folded with the batches after it.
+    ``schema`` excludes ``batch_id``; the fold sees that column and must keep it."""
+    batches = read_batches(spark, root, schema)
+    upto = newest_base(spark, root)
+    if upto is None:
+        return fold(batches)
+    newer = batches.where(F.col(BATCH_COLUMN) > F.lit(upto))
+    return fold(_base(spark, root, schema, upto).unionByName(newer))
+
+
+def compact(spark: SparkSession, root: str, schema: T.StructType, fold: Fold,
+            upto: int | None = None) -> int:
+    """Fold the newest base and the batches up to ``upto`` (default: every landed batch)
+    into a new base at ``_compacted/upto=<n>``; returns ``n``. Batches and older bases
+    stay readable, and compacting the same batches again writes the same base."""
+    batches = read_batches(spark, root, schema)
+    if upto is None:
+        upto = batches.select(F.max(BATCH_COLUMN)).first()[0]
+        if upto is None:
+            raise ValueError(f"no batches landed under {root}")
+    previous = newest_base(spark, root)
+    rows = batches.where(F.col(BATCH_COLUMN) <= F.lit(upto))
+    if previous is not None and previous < upto:
+        rows = _base(spark, root, schema, previous).unionByName(
+            rows.where(F.col(BATCH_COLUMN) > F.lit(previous)))
+    target = f"{root}/{COMPACTED_DIR}/{UPTO_COLUMN}={int(upto)}"
+    fold(rows).write.mode("overwrite").parquet(target)
+    return int(upto)
+
+
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write a resolved table. With ``partition_by``, rewriting replaces only the
     partitions present in ``df`` and keeps the others."""

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,7 +51,6 @@ ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBSta
 ROCKSDB_TRACK_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
 REJECT_SCHEMA = T.StructType(list(schemas.FEED.fields) + [T.StructField("reason", T.StringType())])
-ATTENDANCE_BATCH_SCHEMA = schemas.ATTENDANCE
 
 
 @dataclass(frozen=True)
@@ -98,26 +98,58 @@ def start_core_stream(spark: SparkSession, source: StreamSource, root: str,
     return _start(source.read(spark), name, root, _core_handler(root, outputs), trigger)
 
 
+def _all_rows(rows: DataFrame) -> DataFrame:
+    """The fold of an append-only output: every row stays (rows are unique by ``seq``)."""
+    return rows
+
+
+def _latest_version(rows: DataFrame) -> DataFrame:
+    return A.latest_decoded(rows)
+
+
+def _latest_batch_row(rows: DataFrame) -> DataFrame:
+    return AT.keep_one_per_key(rows, batch_col=keyed.BATCH_COLUMN)
+
+
+def _global_counters(rows: DataFrame) -> DataFrame:
+    return TR.global_totals(rows, batch_col=keyed.BATCH_COLUMN)
+
+
+def _country_counters(rows: DataFrame) -> DataFrame:
+    return TR.country_totals(rows, batch_col=keyed.BATCH_COLUMN)
+
+
+# Output folder -> (schema of its batches, fold to one row per key).
+OUTPUTS = {
+    DECODED_DIR: (schemas.DECODED, _all_rows),
+    REJECTS_DIR: (REJECT_SCHEMA, _all_rows),
+    ARCHIVE_DIR: (schemas.DECODED, _latest_version),
+    ATTENDANCE_DIR: (schemas.ATTENDANCE, _latest_batch_row),
+}
+
+
+def _resolved(spark: SparkSession, root: str, out: str) -> DataFrame:
+    schema, fold = OUTPUTS[out]
+    return keyed.read_resolved(spark, f"{root}/{out}", schema, fold)
+
+
 def read_decoded(spark: SparkSession, root: str) -> DataFrame:
-    return keyed.read_batches(spark, f"{root}/{DECODED_DIR}", schemas.DECODED).select(
-        *schemas.DECODED_COLUMNS)
+    return _resolved(spark, root, DECODED_DIR).select(*schemas.DECODED_COLUMNS)
 
 
 def read_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return keyed.read_batches(spark, f"{root}/{REJECTS_DIR}", REJECT_SCHEMA).select(
-        "seq", "arrival_ts", "value", "reason")
+    return _resolved(spark, root, REJECTS_DIR).select("seq", "arrival_ts", "value", "reason")
 
 
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
     """The archive: per rsvp_id the version landed last, whatever the batch split."""
-    return A.latest_versions(keyed.read_batches(spark, f"{root}/{ARCHIVE_DIR}", schemas.DECODED))
+    return _resolved(spark, root, ARCHIVE_DIR).select(*schemas.RSVP_FLAT_COLUMNS)
 
 
 def read_attendance(spark: SparkSession, root: str) -> DataFrame:
     """Stored attendance: per key the row of the latest batch, then the greatest
     ``(location, response)``."""
-    rows = keyed.read_batches(spark, f"{root}/{ATTENDANCE_DIR}", ATTENDANCE_BATCH_SCHEMA)
-    return AT.keep_one_per_key(rows, batch_col=keyed.BATCH_COLUMN)
+    return _resolved(spark, root, ATTENDANCE_DIR).select(*AT.ATTENDANCE_COLUMNS)
 
 
 # ---- trending windows: stateful ------------------------------------------------------------
@@ -196,21 +228,45 @@ def start_trend_stream(spark: SparkSession, source: StreamSource, root: str,
 
 
 def read_windows(spark: SparkSession, root: str, with_place: bool) -> DataFrame:
+    """Every emitted window (emitted once each)."""
+    out, schema = _window_output(with_place)
+    return keyed.read_resolved(spark, f"{root}/{out}", schema, _all_rows).select(
+        *[f.name for f in schema.fields])
+
+
+def _window_output(with_place: bool) -> tuple[str, T.StructType]:
     if with_place:
-        return keyed.read_batches(spark, f"{root}/{COUNTRY_WINDOWS_DIR}",
-                                  schemas.TRENDING_BY_COUNTRY).select(
-            *[f.name for f in schemas.TRENDING_BY_COUNTRY.fields])
-    return keyed.read_batches(spark, f"{root}/{GLOBAL_WINDOWS_DIR}",
-                              schemas.TRENDING_GLOBAL).select("topic_name", "counter", "date")
+        return COUNTRY_WINDOWS_DIR, schemas.TRENDING_BY_COUNTRY
+    return GLOBAL_WINDOWS_DIR, schemas.TRENDING_GLOBAL
 
 
 def read_global_counters(spark: SparkSession, root: str) -> DataFrame:
     """Stored global counters: every emitted window added once."""
-    return TR.global_totals(read_windows(spark, root, with_place=False))
+    return keyed.read_resolved(spark, f"{root}/{GLOBAL_WINDOWS_DIR}", schemas.TRENDING_GLOBAL,
+                               _global_counters).select("topic_name", "counter", "date")
 
 
 def read_country_counters(spark: SparkSession, root: str) -> DataFrame:
-    return TR.country_totals(read_windows(spark, root, with_place=True))
+    return keyed.read_resolved(spark, f"{root}/{COUNTRY_WINDOWS_DIR}",
+                               schemas.TRENDING_BY_COUNTRY, _country_counters).select(
+        *[f.name for f in schemas.TRENDING_BY_COUNTRY.fields])
+
+
+def compact_outputs(spark: SparkSession, root: str) -> dict[str, int]:
+    """Fold every landed batch of each output under ``root`` into a new compacted base,
+    so readers touch one base plus the batches landed since. Window outputs are folded
+    into counters: once compacted, the base holds counters, not individual windows."""
+    folds = dict(OUTPUTS)
+    folds[GLOBAL_WINDOWS_DIR] = (schemas.TRENDING_GLOBAL, _global_counters)
+    folds[COUNTRY_WINDOWS_DIR] = (schemas.TRENDING_BY_COUNTRY, _country_counters)
+    done = {}
+    for out, (schema, fold) in folds.items():
+        try:
+            done[out] = keyed.compact(spark, f"{root}/{out}", schema, fold)
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+    return done
 
 
 # ---- the whole streaming job ---------------------------------------------------------------

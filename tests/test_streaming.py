@@ -90,3 +90,29 @@ def test_replayed_batch_is_written_once(spark, small_feed, scratch_dir):
     assert_same_rows(S.read_archive(spark, root), small_feed, statement("latest_rsvps"))
     assert_same_rows(S.read_attendance(spark, root), small_feed, statement("stored_attendance"))
     assert_same_rows(S.read_rejects(spark, root), small_feed, statement("rejected_feed"))
+
+
+def test_compacted_outputs_fold_with_later_batches(spark, small_feed, scratch_dir):
+    paths = land_feed(small_feed, f"{scratch_dir}/all")
+    landing = f"{scratch_dir}/landing"
+    os.makedirs(landing)
+    for p in paths[:3]:
+        os.link(p, f"{landing}/{os.path.basename(p)}")
+    source = S.StreamSource(landing, max_files_per_trigger=1)
+    root = f"{scratch_dir}/out"
+    _run_all(spark, source, root)
+    first = S.compact_outputs(spark, root)
+    assert set(first) >= {S.ARCHIVE_DIR, S.REJECTS_DIR, S.ATTENDANCE_DIR, S.GLOBAL_WINDOWS_DIR}
+    assert S.compact_outputs(spark, root) == first
+    for p in paths[3:]:
+        os.link(p, f"{landing}/{os.path.basename(p)}")
+    _run_all(spark, source, root)
+    assert_same_rows(S.read_decoded(spark, root), small_feed, statement("decoded_feed"))
+    assert_same_rows(S.read_rejects(spark, root), small_feed, statement("rejected_feed"))
+    assert_same_rows(S.read_archive(spark, root), small_feed, statement("latest_rsvps"))
+    assert_same_rows(S.read_global_counters(spark, root), small_feed, statement("closed_topic_counters"))
+    assert_same_rows(S.read_country_counters(spark, root), small_feed,
+                     statement("closed_country_counters"))
+    S.compact_outputs(spark, root)
+    assert_same_rows(S.read_archive(spark, root), small_feed, statement("latest_rsvps"))
+    assert_same_rows(S.read_global_counters(spark, root), small_feed, statement("closed_topic_counters"))
