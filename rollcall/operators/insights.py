@@ -80,9 +80,10 @@ def topic_heavy_hitters(mention_rows: DataFrame, min_share: float = 0.01) -> Dat
     """Topics taking at least ``min_share`` of all mentions, with their counts.
 
     Counts per topic are exact (a hash aggregate whose size is the number of distinct
-    topics, combined map-side); the total is one scalar computed from those counts."""
+    topics, combined map-side) and checkpointed, since both the total (one scalar) and
+    the result read them. Requires a checkpoint folder on the session."""
     counts = (mention_rows.groupBy("topic_name").agg(F.count(F.lit(1)).alias("n"))
-              .persist())
+              .checkpoint())
     total = counts.agg(F.sum("n")).first()[0] or 0
     return counts.where(F.col("n") >= F.lit(min_share * total)).select(
         "topic_name", F.col("n").cast("double").alias("mentions_est"))

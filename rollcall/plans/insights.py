@@ -35,6 +35,7 @@ def approx_distinct_members_by_country(spark: SparkSession, data_dir: str) -> Da
 def approx_topic_heavy_hitters(spark: SparkSession, data_dir: str,
                                min_share: float = 0.01) -> DataFrame:
     """Topics taking at least ``min_share`` of all topic mentions in the feed."""
+    shared_dir(spark)
     return I.topic_heavy_hitters(TR.mentions(D.decode_feed(read_feed(spark, data_dir))), min_share)
 
 
