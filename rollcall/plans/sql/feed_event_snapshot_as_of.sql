@@ -1,4 +1,5 @@
 -- The stored event snapshot of the default run, rebuilt from the feed as the archive
+-- Topic lists compare element by element, null names and urlkeys lowest.
 -- stood at the run instant.
 WITH versions AS (
   SELECT *, row_number() OVER (PARTITION BY rsvp_id ORDER BY arrival_ts DESC, seq DESC) AS rn
@@ -25,6 +26,6 @@ s AS (
                             ORDER BY d.event_name DESC NULLS LAST, d.event_time DESC NULLS LAST,
                                      d.group_name DESC NULLS LAST, d.city DESC NULLS LAST,
                                      d.country DESC NULLS LAST, d.location DESC NULLS LAST,
-                                     d.topics DESC NULLS LAST) AS rn
+                                     list_transform(d.topics, lambda t: struct_pack(n := t.topic_name IS NOT NULL, a := coalesce(t.topic_name, ''), u := t.urlkey IS NOT NULL, b := coalesce(t.urlkey, ''))) DESC) AS rn
   FROM d JOIN t USING (event_id))
 SELECT * EXCLUDE (rn) FROM s WHERE rn = 1

@@ -1,4 +1,5 @@
 -- Stored group snapshots rebuilt from the feed for the runs at 09:00 UTC on 2024-05-06 to
+-- Topic lists compare element by element, null names and urlkeys lowest.
 -- 2024-05-12: per run, the archive as of the run instant, then today's stored snapshot.
 WITH runs AS (SELECT 1714986000000 + i * 86400000 AS run_ms FROM range(7) t(i)),
 dec AS ({decoded_feed}),
@@ -28,6 +29,6 @@ s AS (
          row_number() OVER (PARTITION BY d.run_ms, d.group_id
                             ORDER BY d.group_name DESC NULLS LAST, d.city DESC NULLS LAST,
                                      d.country DESC NULLS LAST, d.location DESC NULLS LAST,
-                                     d.topics DESC NULLS LAST) AS rn
+                                     list_transform(d.topics, lambda t: struct_pack(n := t.topic_name IS NOT NULL, a := coalesce(t.topic_name, ''), u := t.urlkey IS NOT NULL, b := coalesce(t.urlkey, ''))) DESC) AS rn
   FROM d JOIN t USING (run_ms, group_id))
 SELECT * EXCLUDE (rn) FROM s WHERE rn = 1

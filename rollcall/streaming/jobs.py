@@ -72,9 +72,9 @@ def _start(df: DataFrame, name: str, root: str, handler, trigger: dict,
 
 # ---- decoding, archive and attendance: stateless per micro-batch -------------------------
 
-def _core_handler(root: str, outputs: tuple[str, ...]):
+def _core_handler(root: str, outputs: tuple[str, ...], parsed_input: bool = False):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = D.parse_feed(batch).persist()
+        parsed = (batch if parsed_input else D.parse_feed(batch)).persist()
         try:
             decoded = D.decoded(parsed)
             if REJECTS_DIR in outputs:
@@ -207,19 +207,27 @@ def start_trend_stream(spark: SparkSession, source: StreamSource, root: str,
                        with_place: bool, trigger: dict = LIVE_TRIGGER,
                        time_col: str = "arrival_ts", delay: str = "0 seconds") -> StreamingQuery:
     """Emit closed trending windows to ``<root>/trending_[country_]windows``."""
+    return _start_windows(spark, source.read(spark), False, root, with_place, trigger,
+                          time_col, delay)
+
+
+def _start_windows(spark: SparkSession, feed: DataFrame, parsed_input: bool, root: str,
+                   with_place: bool, trigger: dict, time_col: str = "arrival_ts",
+                   delay: str = "0 seconds") -> StreamingQuery:
     out_dir = COUNTRY_WINDOWS_DIR if with_place else GLOBAL_WINDOWS_DIR
     name = f"{out_dir}_{time_col}"
     use_disk_backed_state(spark)
-    feed = source.read(spark)
+
+    def decode(rows: DataFrame) -> DataFrame:
+        return D.decoded(rows if parsed_input else D.parse_feed(rows))
+
     if time_col == "arrival_ts":
         # Every landed row advances arrival time, rejects and topic-less RSVPs included,
         # so the watermark is taken before decoding.
-        feed = feed.withWatermark("arrival_ts", delay)
-        mentions = stream_mentions(D.decoded(D.parse_feed(feed)), with_place)
+        mentions = stream_mentions(decode(feed.withWatermark("arrival_ts", delay)), with_place)
         ts_col = "arrival_ts"
     elif time_col == "mtime":
-        mentions = stream_mentions(D.decoded(D.parse_feed(feed)), with_place).withWatermark(
-            "mtime_ts", delay)
+        mentions = stream_mentions(decode(feed), with_place).withWatermark("mtime_ts", delay)
         ts_col = "mtime_ts"
     else:
         raise ValueError(f"windows run on arrival_ts or mtime, not {time_col!r}")
@@ -271,17 +279,50 @@ def compact_outputs(spark: SparkSession, root: str) -> dict[str, int]:
 
 # ---- the whole streaming job ---------------------------------------------------------------
 
+PARSED_DIR = "parsed"
+PARSED_SCHEMA = T.StructType(list(schemas.DECODED.fields) + [
+    T.StructField("value", T.StringType()), T.StructField("reason", T.StringType())])
+
+
+def start_parse_stream(spark: SparkSession, source: StreamSource, root: str,
+                       trigger: dict = LIVE_TRIGGER) -> StreamingQuery:
+    """Parse each landed message once and append the rows, decoded or with their reject
+    reason, to ``<root>/parsed`` through Spark's exactly-once file sink. The raw text
+    is kept only on rejected rows."""
+    parsed = D.parse_feed(source.read(spark)).withColumn(
+        "value", F.when(F.col("reason").isNotNull(), F.col("value")))
+    return (parsed.select(*[f.name for f in PARSED_SCHEMA.fields]).writeStream
+            .format("parquet").option("path", f"{root}/{PARSED_DIR}")
+            .option("checkpointLocation", f"{root}/{CHECKPOINTS_DIR}/{PARSED_DIR}")
+            .trigger(**trigger).start())
+
+
+def read_parsed_stream(spark: SparkSession, root: str,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """The parsed rows as a stream; only files the sink committed are read."""
+    reader = spark.readStream.schema(PARSED_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(f"{root}/{PARSED_DIR}")
+
+
 def start_streaming_job(spark: SparkSession, source: StreamSource, root: str,
                         trigger: dict = LIVE_TRIGGER) -> list[StreamingQuery]:
-    """The live job: archive upsert, rejects and attendance from one decode per
-    micro-batch, plus global and per-country trend windows feeding the counters. All
-    three queries checkpoint below ``root`` and resume from there after a restart."""
-    return [
-        start_core_stream(spark, source, root, (REJECTS_DIR, ARCHIVE_DIR, ATTENDANCE_DIR),
-                          trigger),
-        start_trend_stream(spark, source, root, with_place=False, trigger=trigger),
-        start_trend_stream(spark, source, root, with_place=True, trigger=trigger),
-    ]
+    """The live job. One query parses each message once; three queries read the parsed
+    rows: archive upsert, rejects and attendance per micro-batch, and the global and
+    per-country trend windows feeding the counters. Each checkpoints below ``root`` and
+    resumes from there after a restart.
+
+    With a catch-up trigger the parse query finishes first, so the others see all of
+    its output; live, all four run side by side, the readers one batch behind."""
+    parse = start_parse_stream(spark, source, root, trigger)
+    if trigger.get("availableNow"):
+        parse.awaitTermination()
+    parsed = read_parsed_stream(spark, root, source.max_files_per_trigger)
+    core = _start(parsed, "core", root,
+                  _core_handler(root, (REJECTS_DIR, ARCHIVE_DIR, ATTENDANCE_DIR), True), trigger)
+    windows = [_start_windows(spark, parsed, True, root, place, trigger) for place in (False, True)]
+    return [parse, core, *windows]
 
 
 def await_all(queries: list[StreamingQuery]) -> None:
