@@ -16,9 +16,9 @@ def test_same_rows_in_any_session_time_zone(spark, data_root, job):
     zone = spark.conf.get("spark.sql.session.timeZone")
     try:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-        in_utc = sorted(job(spark, data_dir).collect())
+        in_utc = sorted(job(spark, data_dir).collect(), key=repr)
         spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
-        far_east = sorted(job(spark, data_dir).collect())
+        far_east = sorted(job(spark, data_dir).collect(), key=repr)
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert in_utc == far_east
