@@ -318,13 +318,30 @@ def start_streaming_job(spark: SparkSession, source: StreamSource, root: str,
     parse = start_parse_stream(spark, source, root, trigger)
     if trigger.get("availableNow"):
         parse.awaitTermination()
-    parsed = read_parsed_stream(spark, root, source.max_files_per_trigger)
+    parsed = _when_written(parse, lambda: read_parsed_stream(spark, root, source.max_files_per_trigger))
     core = _start(parsed, "core", root,
                   _core_handler(root, (REJECTS_DIR, ARCHIVE_DIR, ATTENDANCE_DIR), True), trigger)
     windows = [_start_windows(spark, parsed, True, root, place, trigger) for place in (False, True)]
     return [parse, core, *windows]
 
 
+def _when_written(writer: StreamingQuery, open_output, poll_seconds: int = 5) -> DataFrame:
+    """Open a stream over another query's output folder once that folder exists: a
+    file sink creates it with its first batch. Fails if the writer stops first."""
+    while True:
+        try:
+            return open_output()
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            if not writer.isActive:
+                failure = writer.exception()
+                if failure is not None:
+                    raise failure
+                raise
+            writer.awaitTermination(poll_seconds)
+
+
 def await_all(queries: list[StreamingQuery]) -> None:
     for q in queries:
         q.awaitTermination()
