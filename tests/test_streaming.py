@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from compare import assert_same_rows
+from compare import assert_same_rows, duckdb_rows
 from rollcall.plans.statements import statement
 from rollcall.streaming import jobs as S
 
@@ -116,3 +116,33 @@ def test_compacted_outputs_fold_with_later_batches(spark, small_feed, scratch_di
     S.compact_outputs(spark, root)
     assert_same_rows(S.read_archive(spark, root), small_feed, statement("latest_rsvps"))
     assert_same_rows(S.read_global_counters(spark, root), small_feed, statement("closed_topic_counters"))
+
+
+def test_live_job_picks_up_files_landed_while_running(spark, small_feed, scratch_dir):
+    import time
+
+    paths = land_feed(small_feed, f"{scratch_dir}/all", parts=2)
+    landing = f"{scratch_dir}/landing"
+    os.makedirs(landing)
+    os.link(paths[0], f"{landing}/{os.path.basename(paths[0])}")
+    root = f"{scratch_dir}/out"
+    queries = S.start_streaming_job(spark, S.StreamSource(landing), root,
+                                    {"processingTime": "1 second"})
+    try:
+        for q in queries:
+            q.processAllAvailable()
+        os.link(paths[1], f"{landing}/{os.path.basename(paths[1])}")
+        expected = len(duckdb_rows(small_feed, statement("latest_rsvps"), ["rsvp_id"]))
+        deadline = time.time() + 120
+        while time.time() < deadline and S.read_archive(spark, root).count() < expected:
+            time.sleep(2)
+        for _ in range(2):
+            for q in queries:
+                q.processAllAvailable()
+        assert all(q.isActive for q in queries)
+        assert_same_rows(S.read_archive(spark, root), small_feed, statement("latest_rsvps"))
+        assert_same_rows(S.read_global_counters(spark, root), small_feed,
+                         statement("closed_topic_counters"))
+    finally:
+        for q in queries:
+            q.stop()
