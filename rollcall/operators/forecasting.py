@@ -1,7 +1,7 @@
 """Learning from the archive: whether an RSVP will be a yes, and how many yes replies an
 event will end with, given its first hours of RSVPs.
 
-Both models learn from the past and are judged on the future: rows modified before a
+Both models learn from the past and are evaluated on the future: rows modified before a
 cutoff train the model, every row is scored, and rows from the cutoff on are marked as
 held out. Group and member histories enter as smoothed yes rates computed from the
 training rows only (joins on the key, so no per-key state leaves Spark). The models are

@@ -12,7 +12,7 @@ from functools import cache
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
-_REFERENCE = re.compile(r"\{([a-z_]+)\}")
+_INCLUDE = re.compile(r"\{([a-z_]+)\}")
 
 
 @cache
@@ -26,7 +26,7 @@ def statement(name: str) -> str:
         ref = match.group(1)
         return statement(ref) if (SQL_DIR / f"{ref}.sql").exists() else match.group(0)
 
-    return _REFERENCE.sub(inline, body)
+    return _INCLUDE.sub(inline, body)
 
 
 def names() -> list[str]:

@@ -1,4 +1,4 @@
-"""Learning jobs judged on held-out rows, and the output tables' fixed schemas."""
+"""Learning jobs evaluated on held-out rows, and the output tables' fixed schemas."""
 
 from __future__ import annotations
 
