@@ -14,6 +14,8 @@ from rollcall.functions.columns import blank_if_null, doc_key, lenient_location
 from rollcall.operators.archive import latest_by
 
 ATTENDANCE_COLUMNS = ["key", "country", "location", "response", "guests", "attendees", "date"]
+# Decoded columns attendance reads.
+INPUT_COLUMNS = ["response", "guests", "mtime", "group_country", "group_lat", "group_lon"]
 
 
 def attendance(decoded: DataFrame) -> DataFrame:

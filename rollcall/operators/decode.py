@@ -8,6 +8,8 @@ number of input splits and never shuffles.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -89,9 +91,12 @@ def spread_for_parsing(feed: DataFrame) -> DataFrame:
     return feed.repartition(slots)
 
 
-def parse_feed(feed: DataFrame) -> DataFrame:
-    """Feed rows ``(seq, arrival_ts, value)`` with every decoded column and ``reason``.
+def parse_feed(feed: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Feed rows ``(seq, arrival_ts, value)`` with the decoded columns and ``reason``.
 
+    ``columns`` names the decoded columns to extract (default: all). The reject reason
+    always checks every required field; leaving out fields a job does not read saves
+    their extraction, which the optimizer cannot prune through the generator below.
     Text fields are kept byte for byte; an object given for ``other_services`` becomes its
     compact JSON text as written; a null or absent topic list becomes the empty list.
     """
@@ -109,21 +114,27 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     fields["group_topics"] = topics_or_empty(J.field(msg, TOPICS_PATH, TOPICS_TYPE))
     fields["other_services"] = J.text_field(text, msg, OTHER_SERVICES_PATH)
     fields["reason"] = reject_reason(text, msg, kinds)
-    row = F.struct(*[fields[c].alias(c) for c in DECODED_COLUMNS[2:] + ["reason"]])
+    wanted = DECODED_COLUMNS[2:] if columns is None else [
+        c for c in DECODED_COLUMNS[2:] if c in set(columns)]
+    row = F.struct(*[fields[c].alias(c) for c in wanted + ["reason"]])
     # The one-row generator is a boundary the optimizer does not push filters through.
     # Without it, a filter on ``reason`` is rewritten onto the raw text and the message
     # is parsed again for every field the filter checks.
     return probed.select("seq", "arrival_ts", "value", F.inline(F.array(row)))
 
 
+def _decoded_columns(parsed: DataFrame) -> list[str]:
+    return [c for c in DECODED_COLUMNS if c in parsed.columns]
+
+
 def decoded(parsed: DataFrame) -> DataFrame:
     """The decodable rows of ``parse_feed`` output, with the decoded columns only."""
-    return parsed.where(F.col("reason").isNull()).select(*DECODED_COLUMNS)
+    return parsed.where(F.col("reason").isNull()).select(*_decoded_columns(parsed))
 
 
 def decoded_with_text(parsed: DataFrame) -> DataFrame:
     """Decodable rows with their original ``value`` text kept beside the columns."""
-    return parsed.where(F.col("reason").isNull()).select(*DECODED_COLUMNS, "value")
+    return parsed.where(F.col("reason").isNull()).select(*_decoded_columns(parsed), "value")
 
 
 def rejects(parsed: DataFrame) -> DataFrame:
@@ -132,12 +143,12 @@ def rejects(parsed: DataFrame) -> DataFrame:
         "seq", "arrival_ts", "value", "reason")
 
 
-def decode_feed(feed: DataFrame) -> DataFrame:
-    return decoded(parse_feed(feed))
+def decode_feed(feed: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    return decoded(parse_feed(feed, columns))
 
 
 def feed_rejects(feed: DataFrame) -> DataFrame:
-    return rejects(parse_feed(feed))
+    return rejects(parse_feed(feed, columns=()))
 
 
 # ---- reading only the id, for relaying -------------------------------------------------

@@ -20,6 +20,10 @@ WINDOW_MS = 300_000
 SLIDE_MS = 10_000
 THRESHOLD = 5
 
+# Decoded columns topic mentions read, without and with the group's place.
+MENTION_INPUTS = ["seq", "arrival_ts", "rsvp_id", "group_topics"]
+PLACE_INPUTS = MENTION_INPUTS + ["group_country", "group_lat", "group_lon"]
+
 
 def mentions(decoded: DataFrame, with_place: bool = False) -> DataFrame:
     """One row per topic listed by the message's group: ``seq``, 1-based ``position``,

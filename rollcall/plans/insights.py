@@ -36,11 +36,12 @@ def approx_topic_heavy_hitters(spark: SparkSession, data_dir: str,
                                min_share: float = 0.01) -> DataFrame:
     """Topics taking at least ``min_share`` of all topic mentions in the feed."""
     shared_dir(spark)
-    return I.topic_heavy_hitters(TR.mentions(D.decode_feed(read_feed(spark, data_dir))), min_share)
+    decoded = D.decode_feed(read_feed(spark, data_dir), TR.MENTION_INPUTS)
+    return I.topic_heavy_hitters(TR.mentions(decoded), min_share)
 
 
 def arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.arrival_lag_quantiles(D.decode_feed(read_feed(spark, data_dir)))
+    return I.arrival_lag_quantiles(D.decode_feed(read_feed(spark, data_dir), ["arrival_ts", "mtime"]))
 
 
 def attendance_by_country_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,4 +57,4 @@ def group_member_communities(spark: SparkSession, data_dir: str,
 
 def reject_counts_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined feed messages per arrival hour and reason."""
-    return I.reject_counts_by_hour(D.parse_feed(read_feed(spark, data_dir)))
+    return I.reject_counts_by_hour(D.parse_feed(read_feed(spark, data_dir), columns=()))

@@ -21,14 +21,14 @@ from rollcall.sinks import keyed
 from rollcall.sources.tables import read_feed
 
 
-def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.decode_feed(read_feed(spark, data_dir))
+def _decoded(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    return D.decode_feed(read_feed(spark, data_dir), columns)
 
 
 def attendance_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guests and attendees per country, location, response and instant, with the whole
     feed as one micro-batch."""
-    return AT.attendance(_decoded(spark, data_dir))
+    return AT.attendance(_decoded(spark, data_dir, AT.INPUT_COLUMNS))
 
 
 def attendance_stored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,11 +37,11 @@ def attendance_stored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TR.mentions(_decoded(spark, data_dir))
+    return TR.mentions(_decoded(spark, data_dir, TR.MENTION_INPUTS))
 
 
 def country_topic_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TR.mentions(_decoded(spark, data_dir), with_place=True)
+    return TR.mentions(_decoded(spark, data_dir, TR.PLACE_INPUTS), with_place=True)
 
 
 def trending_global_windows(spark: SparkSession, data_dir: str) -> DataFrame:
