@@ -168,6 +168,10 @@ def stream_mentions(decoded: DataFrame, with_place: bool = False) -> DataFrame:
              *(["country", "location"] if with_place else []))
 
 
+# Decoded columns the window queries read.
+STREAM_MENTION_INPUTS = ["mtime", "group_topics", "group_country", "group_lat", "group_lon"]
+
+
 def windowed_trends(mentions: DataFrame, with_place: bool, ts_col: str = "arrival_ts",
                     threshold: int = TR.THRESHOLD) -> DataFrame:
     """Counts per topic (and place) and sliding window on ``ts_col``, which must carry a
@@ -219,7 +223,7 @@ def _start_windows(spark: SparkSession, feed: DataFrame, parsed_input: bool, roo
     use_disk_backed_state(spark)
 
     def decode(rows: DataFrame) -> DataFrame:
-        return D.decoded(rows if parsed_input else D.parse_feed(rows))
+        return D.decoded(rows if parsed_input else D.parse_feed(rows, STREAM_MENTION_INPUTS))
 
     if time_col == "arrival_ts":
         # Every landed row advances arrival time, rejects and topic-less RSVPs included,
