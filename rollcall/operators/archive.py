@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.columns import epoch_ms
-from rollcall.schemas import RSVP_FLAT_COLUMNS
+from rollcall.schemas import RSVP_FLAT, RSVP_FLAT_COLUMNS
 
 ARRIVAL_ORDER = ("arrival_ts", "seq")
 
@@ -40,12 +40,15 @@ def latest_decoded(decoded: DataFrame) -> DataFrame:
 
 def latest_versions(decoded: DataFrame) -> DataFrame:
     """One row per rsvp_id: the row with the greatest ``(arrival_ts, seq)``, with the
-    flat RSVP columns (landing columns dropped)."""
-    return latest_decoded(decoded).select(*RSVP_FLAT_COLUMNS)
+    flat RSVP columns present in ``decoded`` (landing columns dropped)."""
+    return latest_decoded(decoded).select(*[c for c in RSVP_FLAT_COLUMNS if c in decoded.columns])
 
 
 def nest(flat: DataFrame) -> DataFrame:
-    """Flat RSVP rows back into the archive's nested record shape."""
+    """Flat RSVP rows back into the archive's nested record shape; flat columns that
+    are absent become null fields."""
+    missing = [f for f in RSVP_FLAT.fields if f.name not in flat.columns]
+    flat = flat.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in missing])
     has_venue = F.coalesce(F.col("venue_id").cast("string"), F.col("venue_name"),
                            F.col("venue_lat"), F.col("venue_lon")).isNotNull()
     venue = F.when(has_venue, F.struct(

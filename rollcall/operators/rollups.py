@@ -30,6 +30,10 @@ GROUP_MEASURES = ["members", "events", "responses", "responses_yes", "responses_
 EVENT_MEASURES = GROUP_MEASURES[2:]
 
 GROUP_DESCRIPTION = ["group_id", "group_name", "city", "country", "location", "topics"]
+# Flat RSVP columns the snapshots read.
+SNAPSHOT_INPUTS = ["rsvp_id", "response", "guests", "mtime", "event_id", "event_name",
+                   "event_time", "group_id", "group_name", "group_city", "group_country",
+                   "group_lat", "group_lon", "group_topics", "member_id"]
 EVENT_DESCRIPTION = GROUP_DESCRIPTION + ["event_id", "event_name", "event_time"]
 
 

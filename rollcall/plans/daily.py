@@ -109,22 +109,24 @@ def daily_snapshot_job(spark: SparkSession, data_dir: str, run_ms: int = DEFAULT
 
 # ---- rebuilt from the raw feed ---------------------------------------------------------
 
-def archive_as_of(feed: DataFrame, as_of_ms: int) -> DataFrame:
+def archive_as_of(feed: DataFrame, as_of_ms: int, columns: list[str] | None = None
+                  ) -> DataFrame:
     """The nested archive as it stood at ``as_of_ms``: messages landed at or before that
-    instant, decoded, last written version per rsvp_id."""
+    instant, decoded, last written version per rsvp_id. With ``columns``, only those
+    flat fields are decoded and the others are null."""
     landed = feed.where(epoch_ms(F.col("arrival_ts")) <= as_of_ms)
-    return A.nest(A.latest_versions(D.decode_feed(landed)))
+    return A.nest(A.latest_versions(D.decode_feed(landed, columns)))
 
 
 def group_snapshot_as_of(spark: SparkSession, data_dir: str,
                          run_ms: int = DEFAULT_RUN_MS) -> DataFrame:
-    archive = archive_as_of(read_feed(spark, data_dir), run_ms)
+    archive = archive_as_of(read_feed(spark, data_dir), run_ms, R.SNAPSHOT_INPUTS)
     return R.group_snapshot_stored(R.today(archive, run_ms), run_ms)
 
 
 def event_snapshot_as_of(spark: SparkSession, data_dir: str,
                          run_ms: int = DEFAULT_RUN_MS) -> DataFrame:
-    archive = archive_as_of(read_feed(spark, data_dir), run_ms)
+    archive = archive_as_of(read_feed(spark, data_dir), run_ms, R.SNAPSHOT_INPUTS)
     return R.event_snapshot_stored(R.today(archive, run_ms), run_ms)
 
 
@@ -141,7 +143,8 @@ def snapshot_backfill(spark: SparkSession, data_dir: str, runs: list[int] | None
     is decoded again); each run then resolves its own archive from it, since the
     archive as of an instant depends on that instant."""
     out = out_dir or fresh_dir(spark, "snapshot-backfill")
-    decoded = D.decode_feed(read_feed(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    decoded = D.decode_feed(read_feed(spark, data_dir), R.SNAPSHOT_INPUTS).persist(
+        StorageLevel.MEMORY_AND_DISK)
     for run_ms in runs or backfill_runs():
         landed = decoded.where(epoch_ms(F.col("arrival_ts")) <= run_ms)
         archive = A.nest(A.latest_versions(landed))
