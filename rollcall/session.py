@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -31,6 +31,17 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` written to the shared folder and read back.
+
+    Like a checkpoint it cuts the lineage. In loops it also keeps the optimizer from carrying what it
+    knows of the columns from round to round, which doubles the planning time each time.
+    """
+    path = fresh_dir(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def table_path(data_dir: str, table: str) -> str:
     """The Parquet location of a named table inside a data folder."""
     return f"{data_dir.rstrip('/')}/{table}.parquet"
