@@ -22,8 +22,18 @@ NULL = "VOID"
 
 
 def parse(text: Column) -> Column:
-    """The text as a VARIANT, or null when it is not valid JSON."""
-    return F.try_parse_json(text)
+    """The text as a VARIANT, or null when it is not one valid JSON value.
+
+    The parser stops at the end of the first value, so the text is parsed inside another
+    object: what follows it there is only found if nothing else follows the value.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit('{"text":['), text, F.lit('],"complete":true}')))
+
+    def whole(outer: Column) -> Column:
+        complete = F.variant_get(outer, "$.complete", "boolean") & F.variant_get(outer, "$.text[1]", "variant").isNull()
+        return F.when(complete, F.variant_get(outer, "$.text[0]", "variant"))
+
+    return F.get(F.transform(F.array(wrapped), whole), F.lit(0))
 
 
 def is_single_object(text: Column, parsed: Column) -> Column:

@@ -16,11 +16,7 @@ is a link, so the components are exactly those of the full link graph. Work is b
 by ``heavy_degree`` times the yes pairs plus, per group, its members times its heavy
 members. Joins on a hot group or member rely on adaptive execution's skew splitting.
 
-Components are found by label propagation: every group starts with its own id, takes
-the least label among itself and its neighbours, and then the label of its label
-(pointer jumping, which shortens long chains). Each round is checkpointed to cut the
-lineage, and rounds stop when no label changes. The result labels every group with the
-least group id of its component.
+The result labels every group with the least group id of its component.
 """
 
 from __future__ import annotations
@@ -28,8 +24,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.operators.components import connected_components
+
 HEAVY_DEGREE = 64
-MAX_ROUNDS = 100
 
 
 def yes_links(archive: DataFrame, heavy_degree: int = HEAVY_DEGREE) -> DataFrame:
@@ -61,36 +58,11 @@ def yes_links(archive: DataFrame, heavy_degree: int = HEAVY_DEGREE) -> DataFrame
     return pairs.unionByName(stars)
 
 
-def components(nodes: DataFrame, links: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``(node, label)``: the least node id reachable from each node through ``links``.
-
-    ``nodes`` has a ``node`` column; ``links`` has ``src`` and ``dst``. Requires a
-    checkpoint folder on the session."""
-    both_ways = links.select("src", "dst").unionByName(
-        links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        offered = both_ways.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label")
-        least = (labels.unionByName(offered).groupBy("node")
-                 .agg(F.min("label").alias("label")))
-        jumped = least.join(
-            least.select(F.col("node").alias("label"), F.col("label").alias("label_of_label")),
-            "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce("label_of_label", "label")).alias("label"))
-        jumped = jumped.checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "before"), "node")
-                   .where(F.col("label") != F.col("before")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-
-
 def group_communities(archive: DataFrame, heavy_degree: int = HEAVY_DEGREE) -> DataFrame:
     """``(group_id, community, size)`` for every group in the archive."""
     nodes = archive.select(F.col("group.group_id").alias("node")).distinct()
-    labels = components(nodes, yes_links(archive, heavy_degree))
+    linked = connected_components(yes_links(archive, heavy_degree))
+    labels = nodes.join(linked, "node", "left").select("node", F.coalesce("component", "node").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("group_id"), F.col("label").alias("community"), "size")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall import schemas
-from rollcall.functions.columns import DAY_MS, epoch_ms
+from rollcall.functions.columns import DAY_MS
 from rollcall.operators import archive as A
 from rollcall.operators import decode as D
 from rollcall.operators import rollups as R
@@ -82,10 +82,8 @@ def write_snapshots(archive: DataFrame, run_ms: int, out_dir: str) -> None:
     """Write the run's group and event snapshots under ``date = run_ms``. Rewriting a run
     replaces only that run's rows; other runs are kept."""
     rows = R.today(archive, run_ms)
-    keyed.write_table(R.group_snapshot_stored(rows, run_ms), f"{out_dir}/group_snapshots",
-                      partition_by="date")
-    keyed.write_table(R.event_snapshot_stored(rows, run_ms), f"{out_dir}/event_snapshots",
-                      partition_by="date")
+    keyed.write_partition(R.group_snapshot_stored(rows, run_ms), f"{out_dir}/group_snapshots", "date", run_ms)
+    keyed.write_partition(R.event_snapshot_stored(rows, run_ms), f"{out_dir}/event_snapshots", "date", run_ms)
 
 
 def read_group_snapshots(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -114,7 +112,7 @@ def archive_as_of(feed: DataFrame, as_of_ms: int, columns: list[str] | None = No
     """The nested archive as it stood at ``as_of_ms``: messages landed at or before that
     instant, decoded, last written version per rsvp_id. With ``columns``, only those
     flat fields are decoded and the others are null."""
-    landed = feed.where(epoch_ms(F.col("arrival_ts")) <= as_of_ms)
+    landed = feed.where(F.col("arrival_ts") <= F.timestamp_millis(F.lit(as_of_ms)))
     return A.nest(A.latest_versions(D.decode_feed(landed, columns)))
 
 
@@ -146,9 +144,9 @@ def snapshot_backfill(spark: SparkSession, data_dir: str, runs: list[int] | None
     decoded = D.decode_feed(read_feed(spark, data_dir), R.SNAPSHOT_INPUTS).persist(
         StorageLevel.MEMORY_AND_DISK)
     for run_ms in runs or backfill_runs():
-        landed = decoded.where(epoch_ms(F.col("arrival_ts")) <= run_ms)
+        landed = decoded.where(F.col("arrival_ts") <= F.timestamp_millis(F.lit(run_ms)))
         archive = A.nest(A.latest_versions(landed))
         rows = R.group_snapshot_stored(R.today(archive, run_ms), run_ms)
-        keyed.write_table(rows, f"{out}/group_snapshots", partition_by="date")
+        keyed.write_partition(rows, f"{out}/group_snapshots", "date", run_ms)
     decoded.unpersist()
     return read_group_snapshots(spark, out)

@@ -3,7 +3,7 @@
 -- stood at the run instant.
 WITH versions AS (
   SELECT *, row_number() OVER (PARTITION BY rsvp_id ORDER BY arrival_ts DESC, seq DESC) AS rn
-  FROM ({decoded_feed}) WHERE epoch_us(arrival_ts) // 1000 <= 1715504400000),
+  FROM ({decoded_feed}) WHERE epoch_us(arrival_ts) <= 1715504400000 * 1000),
 today AS (SELECT * FROM versions WHERE rn = 1 AND mtime >= 1715472000000),
 d AS (
   SELECT DISTINCT group_id, group_name, group_city AS city, group_country AS country,

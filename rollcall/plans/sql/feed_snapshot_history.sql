@@ -7,7 +7,7 @@ versions AS (
   SELECT r.run_ms, d.*,
          row_number() OVER (PARTITION BY r.run_ms, d.rsvp_id
                             ORDER BY d.arrival_ts DESC, d.seq DESC) AS rn
-  FROM runs r JOIN dec d ON epoch_us(d.arrival_ts) // 1000 <= r.run_ms),
+  FROM runs r JOIN dec d ON epoch_us(d.arrival_ts) <= r.run_ms * 1000),
 today AS (SELECT * FROM versions WHERE rn = 1 AND mtime >= run_ms - run_ms % 86400000),
 d AS (
   SELECT DISTINCT run_ms, group_id, group_name, group_city AS city, group_country AS country,

@@ -88,7 +88,7 @@ def trending_mtime_stream(spark: SparkSession, data_dir: str, out_dir: str | Non
     root = out_dir or fresh_dir(spark, "trending-mtime-stream")
     _catch_up(S.start_trend_stream(spark, _source(data_dir), root, False, S.CATCH_UP_TRIGGER,
                                    time_col="mtime", delay=delay))
-    return S.read_windows(spark, root, with_place=False)
+    return S.read_windows(spark, root, with_place=False, time_col="mtime")
 
 
 def rsvp_streaming_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -132,5 +132,11 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> No
     writer.parquet(path)
 
 
+def write_partition(df: DataFrame, path: str, column: str, value: int) -> None:
+    """Replace the one partition of a table in which ``column`` is ``value``, also when ``df``
+    has no rows. All rows of ``df`` must have that value."""
+    df.drop(column).write.mode("overwrite").parquet(f"{path}/{column}={value}")
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)

@@ -218,7 +218,7 @@ def start_trend_stream(spark: SparkSession, source: StreamSource, root: str,
 def _start_windows(spark: SparkSession, feed: DataFrame, parsed_input: bool, root: str,
                    with_place: bool, trigger: dict, time_col: str = "arrival_ts",
                    delay: str = "0 seconds") -> StreamingQuery:
-    out_dir = COUNTRY_WINDOWS_DIR if with_place else GLOBAL_WINDOWS_DIR
+    out_dir, _ = _window_output(with_place, time_col)
     name = f"{out_dir}_{time_col}"
     use_disk_backed_state(spark)
 
@@ -239,17 +239,20 @@ def _start_windows(spark: SparkSession, feed: DataFrame, parsed_input: bool, roo
     return _start(rows, name, root, _window_handler(f"{root}/{out_dir}"), trigger)
 
 
-def read_windows(spark: SparkSession, root: str, with_place: bool) -> DataFrame:
-    """Every emitted window (emitted once each)."""
-    out, schema = _window_output(with_place)
-    return keyed.read_resolved(spark, f"{root}/{out}", schema, _all_rows).select(
+def read_windows(spark: SparkSession, root: str, with_place: bool,
+                 time_col: str = "arrival_ts") -> DataFrame:
+    """Every emitted window (emitted once each), from the landed batches: compaction folds
+    windows into counters, and leaves the batches in place."""
+    out, schema = _window_output(with_place, time_col)
+    return keyed.read_batches(spark, f"{root}/{out}", schema).select(
         *[f.name for f in schema.fields])
 
 
-def _window_output(with_place: bool) -> tuple[str, T.StructType]:
-    if with_place:
-        return COUNTRY_WINDOWS_DIR, schemas.TRENDING_BY_COUNTRY
-    return GLOBAL_WINDOWS_DIR, schemas.TRENDING_GLOBAL
+def _window_output(with_place: bool, time_col: str) -> tuple[str, T.StructType]:
+    """Folder and schema of the windows. Those on modification time have a folder of their own."""
+    out, schema = ((COUNTRY_WINDOWS_DIR, schemas.TRENDING_BY_COUNTRY) if with_place
+                   else (GLOBAL_WINDOWS_DIR, schemas.TRENDING_GLOBAL))
+    return (out if time_col == "arrival_ts" else f"{time_col}_{out}"), schema
 
 
 def read_global_counters(spark: SparkSession, root: str) -> DataFrame:
@@ -301,13 +304,13 @@ def start_parse_stream(spark: SparkSession, source: StreamSource, root: str,
             .trigger(**trigger).start())
 
 
-def read_parsed_stream(spark: SparkSession, root: str,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """The parsed rows as a stream; only files the sink committed are read."""
-    reader = spark.readStream.schema(PARSED_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(f"{root}/{PARSED_DIR}")
+def read_parsed_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The parsed rows as a stream; only files the sink committed are read.
+
+    A micro-batch takes whole parse batches. One of them is several files in no order of
+    arrival, and a cap on files would let the watermark pass rows that are still to come.
+    The backlog is bounded where raw messages are parsed."""
+    return spark.readStream.schema(PARSED_SCHEMA).parquet(f"{root}/{PARSED_DIR}")
 
 
 def start_streaming_job(spark: SparkSession, source: StreamSource, root: str,
@@ -322,7 +325,7 @@ def start_streaming_job(spark: SparkSession, source: StreamSource, root: str,
     parse = start_parse_stream(spark, source, root, trigger)
     if trigger.get("availableNow"):
         parse.awaitTermination()
-    parsed = _when_written(parse, lambda: read_parsed_stream(spark, root, source.max_files_per_trigger))
+    parsed = _when_written(parse, lambda: read_parsed_stream(spark, root))
     core = _start(parsed, "core", root,
                   _core_handler(root, (REJECTS_DIR, ARCHIVE_DIR, ATTENDANCE_DIR), True), trigger)
     windows = [_start_windows(spark, parsed, True, root, place, trigger) for place in (False, True)]

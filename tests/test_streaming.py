@@ -45,10 +45,11 @@ def _run_all(spark, source, root):
 
 
 def test_stream_in_many_batches_equals_batch(spark, small_feed, scratch_dir):
-    land_feed(small_feed, f"{scratch_dir}/landing")
-    source = S.StreamSource(f"{scratch_dir}/landing", max_files_per_trigger=1)
-    root = f"{scratch_dir}/out"
-    _run_all(spark, source, root)
+    landing, root = f"{scratch_dir}/landing", f"{scratch_dir}/out"
+    os.makedirs(landing)
+    for path in land_feed(small_feed, f"{scratch_dir}/all"):
+        os.link(path, f"{landing}/{os.path.basename(path)}")
+        _run_all(spark, S.StreamSource(landing), root)
     assert_same_rows(S.read_decoded(spark, root), small_feed, statement("decoded_feed"))
     assert_same_rows(S.read_rejects(spark, root), small_feed, statement("rejected_feed"))
     assert_same_rows(S.read_archive(spark, root), small_feed, statement("latest_rsvps"))
@@ -62,6 +63,22 @@ def test_stream_in_many_batches_equals_batch(spark, small_feed, scratch_dir):
     assert len(batches) == PARTS
 
 
+def test_parse_batches_of_several_files_lose_no_mentions(spark, small_feed, scratch_dir):
+    """A cap on files holds for raw messages only: the parsed files of one batch stay together."""
+    landing, root = f"{scratch_dir}/landing", f"{scratch_dir}/out"
+    os.makedirs(landing)
+    pq.write_table(pq.read_table(f"{small_feed}/rsvp_feed.parquet"), f"{landing}/feed.parquet", row_group_size=100)
+    split = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(split)
+    spark.conf.set(split, os.path.getsize(f"{landing}/feed.parquet") // 4)
+    try:
+        S.await_all(S.start_streaming_job(spark, S.StreamSource(landing, max_files_per_trigger=1), root, S.CATCH_UP_TRIGGER))
+    finally:
+        spark.conf.set(split, before)
+    assert len([f for f in os.listdir(f"{root}/{S.PARSED_DIR}") if f.endswith(".parquet")]) > 1
+    assert_same_rows(S.read_global_counters(spark, root), small_feed, statement("closed_topic_counters"))
+
+
 def test_restart_from_checkpoint_neither_loses_nor_repeats(spark, small_feed, scratch_dir):
     paths = land_feed(small_feed, f"{scratch_dir}/all")
     landing = f"{scratch_dir}/landing"
@@ -114,6 +131,7 @@ def test_compacted_outputs_fold_with_later_batches(spark, small_feed, scratch_di
     assert_same_rows(S.read_country_counters(spark, root), small_feed,
                      statement("closed_country_counters"))
     S.compact_outputs(spark, root)
+    assert_same_rows(S.read_windows(spark, root, False), small_feed, statement("closed_topic_windows"))
     assert_same_rows(S.read_archive(spark, root), small_feed, statement("latest_rsvps"))
     assert_same_rows(S.read_global_counters(spark, root), small_feed, statement("closed_topic_counters"))
 
