@@ -62,7 +62,7 @@ def find_licences(documents: DataFrame, templates: list[tuple[str, str]] = TEMPL
 
     whole = Window.partitionBy("doc_id", "template")
     # places in millionths of a template's length, so that one frame fits all templates
-    passage = whole.orderBy((F.col("place") * 1_000_000 / F.col("length")).cast("long")).rangeBetween(0, 999_999)
+    passage = whole.orderBy((F.col("place").cast("long") * 1_000_000 / F.col("length")).cast("long")).rangeBetween(0, 999_999)
     fewest = F.lit(least) / (2 - F.lit(least)) * F.col("length")
     found = found.where(F.length("bigram") > 0).withColumn("in_text", F.size(F.collect_set("bigram").over(whole))).where(F.col("in_text") >= fewest)
     found = found.withColumns({"shared": F.size(F.collect_set("bigram").over(passage)), "spanned": F.max("place").over(passage) - F.col("place") + 1})

@@ -35,8 +35,9 @@ def signatures(text: Column) -> Column:
     words) has one, the hash of all its words.
     """
     words = F.concat(F.lit(" "), F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
-    marked = F.regexp_replace(words, rf"(?<= )(?:(?:{'|'.join(dict.fromkeys(ANCHORS))}) +)+", _MARK)
-    chains = F.regexp_extract_all(marked, F.lit(rf"{_MARK}(?=([^ ]+(?: +[^ ]+){{{CHAIN - 1}}}))"), F.lit(1))
+    # one match for each common word: repeated groups would take stack for each repetition
+    marked = F.regexp_replace(words, rf"(?<= )(?:{'|'.join(dict.fromkeys(ANCHORS))}) ", _MARK)
+    chains = F.regexp_extract_all(marked, F.lit(f"{_MARK}(?=({f' {_MARK}*'.join([f'[^ {_MARK}]+'] * CHAIN)}))"), F.lit(1))
     hashes = F.array_sort(F.array_distinct(F.transform(chains, lambda c: F.xxhash64(F.translate(c, _MARK, "")))))
     return F.when(F.size(hashes) > 0, hashes).otherwise(F.array(F.xxhash64(F.trim(words))))
 
