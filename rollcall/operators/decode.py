@@ -79,18 +79,6 @@ def reject_reason(text: Column, msg: Column, kinds: list[Column]) -> Column:
     )
 
 
-def spread_for_parsing(feed: DataFrame) -> DataFrame:
-    """Spread rows over every core before a CPU-heavy parse, when the scan has fewer
-    splits than the cluster has task slots (a few large files). A feed landed as many
-    files already has enough splits and is left as it is, so no shuffle is added."""
-    if feed.isStreaming:
-        return feed
-    slots = feed.sparkSession.sparkContext.defaultParallelism
-    if feed.rdd.getNumPartitions() >= slots:
-        return feed
-    return feed.repartition(slots)
-
-
 def parse_feed(feed: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Feed rows ``(seq, arrival_ts, value)`` with the decoded columns and ``reason``.
 
@@ -101,7 +89,7 @@ def parse_feed(feed: DataFrame, columns: Sequence[str] | None = None) -> DataFra
     compact JSON text as written; a null or absent topic list becomes the empty list.
     """
     text = F.col("value")
-    parsed = spread_for_parsing(feed).select("seq", "arrival_ts", "value", J.parse(text).alias(_MSG))
+    parsed = feed.select("seq", "arrival_ts", "value", J.parse(text).alias(_MSG))
     msg = F.col(_MSG)
     # The JSON types of the required fields are probed once, in their own projection:
     # the reject reason reads each of them twice.

@@ -46,7 +46,8 @@ def _smoothed_rate(rows: DataFrame, key: str, name: str, prior: float, in_traini
 
 
 def response_features(archive: DataFrame) -> DataFrame:
-    """Per archived RSVP: the label (exactly ``yes``) and what is known when it is made."""
+    """Per archived RSVP: the label (exactly ``yes``) and what is known before the reply. Guests
+    and visibility are part of the reply."""
     hour = F.floor(F.pmod(F.col("mtime"), F.lit(DAY_MS)) / F.lit(HOUR_MS))
     lead_days = (F.col("event.time") - F.col("mtime")) / F.lit(DAY_MS)
     angle = hour * F.lit(2 * 3.141592653589793 / 24)
@@ -55,16 +56,14 @@ def response_features(archive: DataFrame) -> DataFrame:
         F.col("member.member_id").alias("member_id"),
         F.col("group.group_id").alias("group_id"),
         (F.col("response") == F.lit("yes")).cast("double").alias("label"),
-        (F.col("guests") > 0).cast("double").alias("brings_guests"),
         F.sin(angle).alias("hour_sin"), F.cos(angle).alias("hour_cos"),
         F.coalesce(F.sign(lead_days) * F.log1p(F.abs(lead_days)), F.lit(0.0)).alias("lead"),
         F.col("event.time").isNull().cast("double").alias("no_event_time"),
-        (F.col("visibility") == F.lit("public")).cast("double").alias("public"),
     )
 
 
 RESPONSE_INPUTS = ["member_rate", "member_history", "group_rate", "group_history",
-                   "brings_guests", "hour_sin", "hour_cos", "lead", "no_event_time", "public"]
+                   "hour_sin", "hour_cos", "lead", "no_event_time"]
 
 
 def predict_responses(archive: DataFrame, cutoff_ms: int) -> DataFrame:

@@ -54,7 +54,10 @@ _BODY = "__body"
 
 
 def _parsed(bodies: DataFrame) -> DataFrame:
-    return bodies.select("group_id", "body", J.parse(F.col("body")).alias(_BODY))
+    """Bodies with what they parse to. The optimizer does not push filters through the one-row
+    generator; it would otherwise parse a body again wherever a filter reads a field."""
+    parsed = F.struct(J.parse(F.col("body")).alias(_BODY))
+    return bodies.select("group_id", "body", F.inline(F.array(parsed)))
 
 
 def _results_kind() -> Column:
@@ -103,6 +106,25 @@ def listed_event_ids(bodies: DataFrame) -> DataFrame:
         "group_id", F.col("e.id").alias("event_id"))
 
 
+def event_spans(bodies: DataFrame) -> DataFrame:
+    """``(group_id, event_id, start_ms, end_ms)`` of the events in usable event bodies, beyond the
+    first page too. Of elements with one id the first counts; an event whose time or duration is
+    not an integer, or that lasts no time, has no span."""
+    parsed = _parsed(bodies).where(_body_problem(profile=False).isNull())
+    listed = J.field(F.col(_BODY), "$.results", "array<struct<id:string,time:variant,duration:variant>>")
+
+    def integer(value: Column) -> Column:
+        return F.when(J.json_kind(value, "$") == F.lit(J.INTEGER), J.field(value, "$", "bigint"))
+
+    events = parsed.select("group_id", F.posexplode(listed).alias("place", "e")).select(
+        "group_id", "place", F.col("e.id").alias("event_id"),
+        F.struct(integer(F.col("e.time")).alias("time"), integer(F.col("e.duration")).alias("duration")).alias("span"))
+    first = events.groupBy("group_id", "event_id").agg(F.min_by("span", "place").alias("span"))
+    return first.where("span.time IS NOT NULL AND span.duration > 0").select(
+        "group_id", "event_id", F.col("span.time").alias("start_ms"),
+        (F.col("span.time") + F.col("span.duration")).alias("end_ms"))
+
+
 def usable_event_groups(bodies: DataFrame) -> DataFrame:
     return (_parsed(bodies).where(_body_problem(profile=False).isNull())
             .select("group_id").distinct())

@@ -61,14 +61,22 @@ def event_snapshot(spark: SparkSession, data_dir: str, run_ms: int = DEFAULT_RUN
     return R.event_snapshot(_today(spark, data_dir, run_ms), run_ms)
 
 
-def group_snapshot_stored(spark: SparkSession, data_dir: str,
-                          run_ms: int = DEFAULT_RUN_MS) -> DataFrame:
-    return R.group_snapshot_stored(_today(spark, data_dir, run_ms), run_ms)
+def group_snapshot_stored(spark: SparkSession, data_dir: str, run_ms: int = DEFAULT_RUN_MS,
+                          out_dir: str | None = None) -> DataFrame:
+    """Write the run's group snapshot, one row per group, in place of what the run wrote before."""
+    out = out_dir or fresh_dir(spark, "group-snapshots")
+    rows = R.group_snapshot_stored(_today(spark, data_dir, run_ms), run_ms)
+    keyed.write_partition(rows, f"{out}/group_snapshots", "date", run_ms)
+    return read_group_snapshots(spark, out).where(f"date = {int(run_ms)}")
 
 
-def event_snapshot_stored(spark: SparkSession, data_dir: str,
-                          run_ms: int = DEFAULT_RUN_MS) -> DataFrame:
-    return R.event_snapshot_stored(_today(spark, data_dir, run_ms), run_ms)
+def event_snapshot_stored(spark: SparkSession, data_dir: str, run_ms: int = DEFAULT_RUN_MS,
+                          out_dir: str | None = None) -> DataFrame:
+    """Write the run's event snapshot, one row per event, in place of what the run wrote before."""
+    out = out_dir or fresh_dir(spark, "event-snapshots")
+    rows = R.event_snapshot_stored(_today(spark, data_dir, run_ms), run_ms)
+    keyed.write_partition(rows, f"{out}/event_snapshots", "date", run_ms)
+    return read_event_snapshots(spark, out).where(f"date = {int(run_ms)}")
 
 
 def group_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollcall.operators import clashes
 from rollcall.operators import communities as C
 from rollcall.operators import decode as D
+from rollcall.operators import headcounts
 from rollcall.operators import insights as I
+from rollcall.operators import profiles, spellings
 from rollcall.operators import trending as TR
 from rollcall.session import shared_dir
-from rollcall.sources.tables import read_archive, read_feed
+from rollcall.sources.tables import read_archive, read_event_bodies, read_feed
 
 
 def topic_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,3 +61,19 @@ def group_member_communities(spark: SparkSession, data_dir: str,
 def reject_counts_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined feed messages per arrival hour and reason."""
     return I.reject_counts_by_hour(D.parse_feed(read_feed(spark, data_dir), columns=()))
+
+
+def member_event_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events that overlap others the same member said yes to, with how many."""
+    return clashes.member_event_clashes(
+        read_archive(spark, data_dir), profiles.event_spans(read_event_bodies(spark, data_dir)))
+
+
+def event_headcount_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each change of an event's expected headcount in the feed."""
+    return headcounts.headcount_history(D.decode_feed(read_feed(spark, data_dir), headcounts.INPUT_COLUMNS))
+
+
+def topic_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of a topic in the feed with the topic's common name."""
+    return spellings.common_names(TR.mentions(D.decode_feed(read_feed(spark, data_dir), TR.MENTION_INPUTS)))

@@ -7,6 +7,8 @@ catalog, stored in a folder of the job's choosing.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -28,7 +30,10 @@ def _ddl(schema: T.StructType) -> str:
 
 def create_output_tables(spark: SparkSession, archive_schema: T.StructType, location: str,
                          database: str) -> list[str]:
-    """Drop and recreate the output tables in ``database``, stored below ``location``."""
+    """Drop and recreate the output tables in ``database``, stored below ``location``.
+
+    Dropping a table leaves its files, so each run stores its tables in a new folder."""
+    run = uuid.uuid4().hex[:12]
     tables = dict(schemas.OUTPUT_TABLES)
     tables["rsvps"] = archive_schema
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
@@ -37,7 +42,7 @@ def create_output_tables(spark: SparkSession, archive_schema: T.StructType, loca
         qualified = f"`{database}`.`{name}`"
         spark.sql(f"DROP TABLE IF EXISTS {qualified}")
         spark.sql(f"CREATE TABLE {qualified} ({_ddl(schema)}) USING parquet "
-                  f"LOCATION '{location}/{name}'")
+                  f"LOCATION '{location}/{name}-{run}'")
         names.append(name)
     return names
 

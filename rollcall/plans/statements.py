@@ -27,7 +27,3 @@ def statement(name: str) -> str:
         return statement(ref) if (SQL_DIR / f"{ref}.sql").exists() else match.group(0)
 
     return _INCLUDE.sub(inline, body)
-
-
-def names() -> list[str]:
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))

@@ -11,13 +11,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollcall.operators import archive as A
+from rollcall.plans import daily
 from rollcall.session import fresh_dir
+from rollcall.sinks import keyed
 from rollcall.sources.tables import feed_stream_path, read_feed
 from rollcall.streaming import jobs as S
 from rollcall.streaming import relay as RL
 
-# Watermark delay for windows on modification time: most RSVPs land within seconds and
-# only a small share minutes later, so ten minutes keeps replays complete in practice.
+# Watermark delay for windows on modification time. Most RSVPs land within seconds; those that
+# land later than this after the newest one are not counted.
 MTIME_DELAY = "10 minutes"
 
 
@@ -99,6 +102,18 @@ def rsvp_streaming_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     return S.read_archive(spark, root)
 
 
+def streamed_daily_job(spark: SparkSession, data_dir: str, run_ms: int = daily.DEFAULT_RUN_MS,
+                       out_dir: str | None = None) -> DataFrame:
+    """From the raw feed to the day's snapshots: the live archive, caught up with the feed, is
+    written as the nested archive table, which the daily job reads. Returns the run's stored event
+    snapshot; those of other runs under ``out_dir`` stay."""
+    root = out_dir or fresh_dir(spark, "streamed-daily-job")
+    live = archive_stream(spark, data_dir, f"{root}/live")
+    keyed.write_table(A.nest(live), f"{root}/rsvps")
+    daily.write_snapshots(spark.read.parquet(f"{root}/rsvps"), run_ms, root)
+    return daily.read_event_snapshots(spark, root).where(f"date = {int(run_ms)}")
+
+
 def broker_records(spark: SparkSession, data_dir: str, topic: str = RL.RSVP_TOPIC,
                    shards: int = RL.SHARDS) -> DataFrame:
     """The records the relay publishes for the landed feed."""

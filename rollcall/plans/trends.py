@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rollcall import schemas
 from rollcall.operators import archive as A
@@ -31,9 +32,17 @@ def attendance_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return AT.attendance(_decoded(spark, data_dir, AT.INPUT_COLUMNS))
 
 
-def attendance_stored(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attendance as stored with one document per country and instant."""
-    return AT.keep_one_per_key(attendance_by_country(spark, data_dir))
+def _written(rows: DataFrame, schema: StructType, name: str, out_dir: str | None) -> DataFrame:
+    """The stored table ``name`` after writing ``rows`` to it."""
+    path = f"{out_dir or fresh_dir(rows.sparkSession, name)}/{name}"
+    keyed.write_table(rows, path)
+    return keyed.read_table(rows.sparkSession, path, schema)
+
+
+def attendance_stored(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write attendance with one row per country and instant."""
+    rows = AT.keep_one_per_key(attendance_by_country(spark, data_dir))
+    return _written(rows, schemas.ATTENDANCE, "attendance_by_country", out_dir)
 
 
 def topic_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,12 +61,16 @@ def trending_country_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return TR.trending_country_windows(country_topic_mentions(spark, data_dir))
 
 
-def trending_global_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TR.global_totals(trending_global_windows(spark, data_dir))
+def trending_global_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the trend counter of each topic."""
+    rows = TR.global_totals(trending_global_windows(spark, data_dir))
+    return _written(rows, schemas.TRENDING_GLOBAL, "trending_global", out_dir)
 
 
-def trending_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TR.country_totals(trending_country_windows(spark, data_dir))
+def trending_country_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the trend counter of each topic in each country."""
+    rows = TR.country_totals(trending_country_windows(spark, data_dir))
+    return _written(rows, schemas.TRENDING_BY_COUNTRY, "trending_by_country", out_dir)
 
 
 def top_topics_per_window(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -65,7 +78,7 @@ def top_topics_per_window(spark: SparkSession, data_dir: str, k: int = 10) -> Da
 
 
 def country_top_topics(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    return TR.country_top_topics(trending_country_totals(spark, data_dir), k)
+    return TR.country_top_topics(TR.country_totals(trending_country_windows(spark, data_dir)), k)
 
 
 def rsvp_backfill_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

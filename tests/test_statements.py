@@ -48,6 +48,8 @@ CASES = [
     (insights.group_attribute_conflicts, "conflicting_group_descriptions"),
     (insights.attendance_by_country_hourly, "hourly_country_attendance"),
     (insights.reject_counts_by_hour, "hourly_reject_counts"),
+    (insights.member_event_clashes, "clashing_events"),
+    (insights.event_headcount_history, "headcount_changes"),
     (daily.group_snapshot_as_of, "feed_group_snapshot_as_of"),
     (daily.event_snapshot_as_of, "feed_event_snapshot_as_of"),
 ]
