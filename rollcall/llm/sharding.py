@@ -1,18 +1,21 @@
 """Shards of near equal size that keep linked documents together.
 
-Documents of one group are linked. They start at random and move, round by round, to the shard that
-holds most of their group, as far as that shard has room. Documents without links then fill the shards
-up, in a random order cut where a shard is full, so that sizes differ by about a document.
+Documents of one group are linked. Groups that fill a good part of a shard are placed first, the largest
+before the others, and one is split only if no shard has room for all of it. Smaller groups are never
+split: they are dealt whole to the room that is left. Documents without links then fill the shards up.
+Both are dealt in a random order, cut where a shard is full.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rollcall.session import shared_dir
 
-ROUNDS = 4
+#: By what part of its size a shard may grow to keep a group whole. Groups up to this size are small.
+SLACK = 0.01
 #: Parts of a shard in which rows are numbered and sizes are summed in parallel.
 PARTS = 1024
 
@@ -32,42 +35,69 @@ def _running(rows: DataFrame, amount: Column, within: list[str]) -> DataFrame:
     return rows.join(F.broadcast(sums), [*within, "part"]).withColumn("before", F.col("start") + F.coalesce(F.sum(amount).over(own), F.lit(0))).drop("start")
 
 
-def shard_documents(documents: DataFrame, shards: int, rounds: int = ROUNDS) -> DataFrame:
+def _dealt(rows: DataFrame, rooms: list[float]) -> DataFrame:
+    """``rows`` with ``shard``: dealt whole, at random, so that shards fill in proportion to ``rooms``."""
+    place, scale = F.lit(len(rooms) - 1), (rows.agg(F.sum("size")).head()[0] or 0) / (sum(rooms) or 1)
+    for shard in reversed(range(len(rooms) - 1)):
+        place = F.when(F.col("before") + F.col("size") / 2 < sum(rooms[: shard + 1]) * scale, F.lit(shard)).otherwise(place)
+    return _running(rows, F.col("size"), []).withColumn("shard", place).drop("before")
+
+
+def _pieces(sizes: list[int], rooms: list[float], slack: float) -> tuple[list[list[tuple[int, float]]], list[float]]:
+    """The shards that groups of falling ``sizes`` go to, each with the sum of the pieces up to its own,
+    and the rooms that remain. Groups that fit nowhere are split last, into as large pieces as fit."""
+    packed = []
+    for choose in (max, min):  # the emptiest shard, or the fullest that will do: either may split less
+        left, placed = list(rooms), []
+        for size in sizes:
+            fitting = [shard for shard, room in enumerate(left) if size <= room + slack]
+            placed.append([(choose(fitting, key=left.__getitem__), float(size))] if fitting else [])
+            if fitting:
+                left[placed[-1][0][0]] -= size
+        packed.append((sum(size for size, found in zip(sizes, placed) if not found), placed, left))
+    _, placed, left = min(packed, key=lambda x: x[0])
+    for size, found in zip(sizes, placed):
+        done = size if found else 0.0
+        while done < size:
+            shard = max(range(len(left)), key=left.__getitem__)
+            piece = size - done if size - done <= left[shard] + slack or left[shard] <= 0 else left[shard]
+            done, left[shard] = min(size, done + piece), left[shard] - piece
+            found.append((shard, float(done)))
+    return placed, left
+
+
+def shard_documents(documents: DataFrame, shards: int) -> DataFrame:
     """``documents`` (``doc_id``, ``size``, ``group`` and any others) with ``shard``, from 0, and
     ``slot``, which numbers a shard's rows from 0 without gaps.
 
     Rows of equal ``group`` are linked; a null group links nothing. Null sizes count as 0. A group
-    that is larger than a shard is split. The same rows get the same shards in any partitioning.
+    is split only if it is larger than the room of every shard. The same rows get the same shards in
+    any partitioning.
     """
-    shared_dir(documents.sparkSession)  # checkpoints need a folder
-    rows = documents.withColumns({"size": F.coalesce("size", F.lit(0)).cast("long"), "part": F.floor(_draw("part") * PARTS).cast("int")})
-    groups = rows.where("group IS NOT NULL").groupBy("group").agg(F.count("*").alias("members")).where("members > 1")
-    rows = rows.join(groups, "group", "left").withColumn("shard", F.when(F.col("members") > 1, F.floor(_draw("start") * shards).cast("int"))).drop("members").checkpoint()
+    spark = documents.sparkSession
+    shared_dir(spark)  # checkpoints need a folder
+    part = F.floor(_draw("part") * PARTS).cast("int")
+    rows = documents.withColumns({"size": F.coalesce("size", F.lit(0)).cast("long"), "part": part}).checkpoint()
     full = (rows.agg(F.sum("size")).head()[0] or 0) / shards
+    groups = rows.where("group IS NOT NULL").groupBy("group").agg(F.count("*").alias("members"), F.sum("size").alias("size"), F.min("doc_id").alias("doc_id"))
+    groups = groups.where("members > 1").drop("members").withColumn("part", part).checkpoint()
 
-    linked, free = rows.where("shard IS NOT NULL"), rows.where("shard IS NULL").drop("shard")
-    for number in range(rounds):
-        held = linked.groupBy("group", "shard").agg(F.sum("size").alias("held"))
-        # at equal shares, groups favour different shards
-        most = held.groupBy("group").agg(F.max(F.struct("held", F.xxhash64("group", "shard").alias("tie"), F.col("shard").alias("wanted"))).alias("most"))
-        moving = linked.join(most.select("group", "most.wanted"), "group")
-        # one row for each pair of shards
-        flows = moving.groupBy("shard", "wanted").agg(F.sum("size").alias("size")).collect()
-        loads, asked = [0] * shards, [0] * shards
-        for flow in flows:
-            loads[flow["shard"]] += flow["size"]
-            asked[flow["wanted"]] += flow["size"] * (flow["shard"] != flow["wanted"])
-        if not any(asked):
-            break
-        quotas = F.array(*(F.lit(min(1.0, max(0.0, (full - load) / ask)) if ask else 1.0) for load, ask in zip(loads, asked)))
-        moves = _draw("move", number) < F.element_at(quotas, F.col("wanted") + 1)
-        linked = moving.withColumn("shard", F.when(moves, F.col("wanted")).otherwise(F.col("shard"))).drop("wanted").checkpoint()
-
-    loads = {row["shard"]: row["size"] for row in linked.groupBy("shard").agg(F.sum("size").alias("size")).collect()}
-    rooms = [max(0.0, full - loads.get(shard, 0)) for shard in range(shards)]
-    place, scale = F.lit(shards - 1), (free.agg(F.sum("size")).head()[0] or 0) / (sum(rooms) or 1)
-    for shard in reversed(range(shards - 1)):
-        place = F.when(F.col("before") + F.col("size") / 2 < sum(rooms[: shard + 1]) * scale, F.lit(shard)).otherwise(place)
-    free = _running(free, F.col("size"), []).withColumn("shard", place).drop("before")
-    sharded = linked.unionByName(free).checkpoint()
+    # at most shards / SLACK groups
+    large = groups.where(F.col("size") > SLACK * full).orderBy(F.desc("size"), F.xxhash64("group")).select("group", "size").collect()
+    pieces, rooms = _pieces([g["size"] for g in large], [full] * shards, SLACK * full)
+    kind = T.StructType([groups.schema["group"], *T.StructType.fromDDL("pieces array<struct<shard: int, upto: double>>")])
+    placed = spark.createDataFrame([(g["group"], found) for g, found in zip(large, pieces)], kind)
+    small = _dealt(groups.where(F.col("size") <= SLACK * full), [max(0.0, room) for room in rooms]).select("group", "size", "shard").checkpoint()
+    for load in small.groupBy("shard").agg(F.sum("size").alias("size")).collect():
+        rooms[load["shard"]] -= load["size"]
+
+    tied = rows.where("group IS NOT NULL").join(F.broadcast(placed), "group", "left")
+    whole = tied.where("size(pieces) = 1").withColumn("shard", F.col("pieces")[0]["shard"])
+    split = _running(tied.where("size(pieces) > 1"), F.col("size"), ["group"])
+    split = split.withColumn("shard", F.expr("coalesce(get(filter(pieces, p -> p.upto > before + size / 2), 0), element_at(pieces, -1)).shard")).drop("before")
+    others = tied.where("pieces IS NULL").join(small.select("group", "shard"), "group", "left").unionByName(rows.where("group IS NULL"), allowMissingColumns=True)
+    linked = whole.unionByName(split).unionByName(others).drop("pieces").checkpoint()
+
+    free = _dealt(linked.where("shard IS NULL").drop("shard"), [max(0.0, room) for room in rooms])
+    sharded = linked.where("shard IS NOT NULL").unionByName(free).checkpoint()
     return _running(sharded, F.lit(1), ["shard"]).withColumnRenamed("before", "slot").drop("part")

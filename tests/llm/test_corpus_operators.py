@@ -208,6 +208,30 @@ def test_shards_are_even_and_keep_groups_together(spark):
     assert sharding.shard_documents(docs.where("false"), 8).collect() == []
 
 
+def shards_of_groups(spark, rows, shards):
+    """Each group's shards, and the sizes of all shards."""
+    found, groups, sizes = sharding.shard_documents(spark.createDataFrame(rows, "doc_id long, size long, group string"), shards).collect(), defaultdict(set), Counter()
+    assert sorted(r.doc_id for r in found) == [i for i, *_ in rows]
+    for r in found:
+        groups[r.group].add(r.shard)
+        sizes[r.shard] += r.size
+    return groups, sizes
+
+
+def test_a_group_larger_than_a_shard_cuts_no_other(spark):
+    rows = [(i, 10, "hot" if i < 2000 else f"pair{i // 2}" if i < 4000 else f"five{i // 5}" if i < 5000 else None) for i in range(6000)]
+    groups, sizes = shards_of_groups(spark, rows, 8)
+    assert len(groups.pop("hot")) == 3 and groups.pop(None)
+    assert all(len(found) == 1 for found in groups.values())
+    assert max(sizes.values()) - min(sizes.values()) <= 40
+
+
+def test_pairs_stay_together_without_single_documents(spark):
+    groups, sizes = shards_of_groups(spark, [(i, 10, f"pair{i // 2}") for i in range(4000)], 8)
+    assert all(len(found) == 1 for found in groups.values())
+    assert max(sizes.values()) - min(sizes.values()) <= 40
+
+
 # ---- chats
 
 
