@@ -3,7 +3,8 @@
 Besides searching for patterns, the scan reads assignments in source code and configuration: a name,
 ``=``, ``:`` or the like, and a literal or another name. A literal belongs to every name it reaches,
 also through other names (``k = "..."`` and later ``password = k``). It is reported if what its most
-sensitive name is worth, times how random it looks, reaches a threshold.
+sensitive name is worth, times how random it looks, reaches a threshold. A quoted literal whose name
+leaves no doubt need not look random: it is reported unless it is very short or a placeholder.
 """
 
 from __future__ import annotations
@@ -35,6 +36,15 @@ NAME_PARTS = {
 #: Bits that a literal holds by its letters' frequencies, from which on it counts as random.
 RANDOM_BITS = 40.0
 LEAST_SCORE = 0.7
+#: Characters from which on a quoted literal of a name that is worth 1 is reported.
+LEAST_LENGTH = 6
+
+#: Words that stand where a secret is to be filled in, alone or with those of ``NAME_PARTS``.
+PLACEHOLDER_WORDS = frozenset(
+    "your my the a an some here goes enter insert change changeme replace replaceme me this with example sample dummy "
+    "placeholder todo none null nil undefined unknown empty redacted hidden required optional string user".split()
+)
+_VARIABLE = re.compile(r"<[A-Za-z _.-]*>|\$\{[^{}]*\}|\{?\{[A-Za-z _.]*\}\}?|\$\([^()]*\)|\$[A-Z_][A-Z0-9_]*|%\(\w*\)[sd]|%[A-Za-z_]+%", re.ASCII)
 
 
 def _name_worth(name: str) -> float:
@@ -48,17 +58,33 @@ def _randomness(literal: str) -> float:
     return min(1.0, bits / RANDOM_BITS) * (0.5 if literal.isalpha() else 1.0)
 
 
+def _is_placeholder(literal: str) -> bool:
+    """Whether a literal is a variable, one character again and again, or says what is to stand there."""
+    words = re.split(r"[\W_]+", literal.lower())
+    return len(set(literal)) == 1 or bool(_VARIABLE.fullmatch(literal)) or any(words) and all(not w or w in PLACEHOLDER_WORDS or w in NAME_PARTS for w in words)
+
+
 def _assigned_literals(text: str) -> Iterator[tuple[int, int]]:
     """Where the literals stand that sensitive names are given."""
     literals: dict[str, tuple[int, int]] = {}
     worth: dict[tuple[int, int], float] = {}
+    quoted: set[tuple[int, int]] = set()
     for found in _ASSIGNMENT.finditer(text):
         name, group = found[1], found.lastindex
         span = literals.get(found[4], found.span(4)) if group == 4 else found.span(group)
         literals[name] = span
+        if group != 4:
+            quoted.add(span)
         worth[span] = max(worth.get(span, 0.0), _name_worth(name))
     for (start, end), value in worth.items():
-        if value and start < end and value * _randomness(text[start:end]) >= LEAST_SCORE:
+        if not value or start == end:
+            continue
+        literal = text[start:end]
+        if value == 1 and (start, end) in quoted:
+            reported = len(literal) >= LEAST_LENGTH and not _is_placeholder(literal)
+        else:
+            reported = value * _randomness(literal) >= LEAST_SCORE
+        if reported:
             yield start, end
 
 

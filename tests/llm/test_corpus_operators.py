@@ -129,6 +129,14 @@ def test_mix_of_nothing_is_empty(spark):
     ('db_pwd = "tR4!x9-Lq2#vB7"', ["literal"]),
     ('k = "tR4!x9-Lq2#vB7"\nclientCredentials = k', ["literal"]),
     ('title = "tR4!x9-Lq2#vB7"', []),
+    ('db_pwd = "x7#Kp2!q"', ["literal"]),
+    ('client_credentials = "qWmZrTkLpXvBnHsDfGjYcAeUiOqWmZrTkLpXvBnH"', ["literal"]),
+    ("k = 'hunterdog'\ndb_pwd = k", ["literal"]),
+    ('db_pwd = "your_password_here"', []),
+    ('db_pwd = "${DB_PWD}"; db_pwd = "********"; db_pwd = "ab1"', []),
+    ("db_pwd = hunterdog", []),
+    ('db_pwd = "!#%&/()=?!"', ["literal"]),
+    ('sort_key = "lastname"', []),
     ("a b c: d", []),
 ])
 def test_secret_kinds(text, kinds):
