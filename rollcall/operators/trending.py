@@ -48,11 +48,17 @@ def window_counts(mention_rows: DataFrame, keys: list[str], time_col: str = "tim
                   window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS) -> DataFrame:
     """Mentions per ``keys`` and sliding window; ``date`` is the window end in epoch ms.
     Only windows holding at least one mention appear."""
-    if window_ms % slide_ms:
-        raise ValueError("the window width must be a multiple of the slide")
     per_slide = (mention_rows
                  .select(*keys, floor_to(F.col(time_col), slide_ms).alias("bucket"))
                  .groupBy(*keys, "bucket").agg(F.count(F.lit(1)).alias("n")))
+    return spread_buckets(per_slide, keys, window_ms, slide_ms)
+
+
+def spread_buckets(per_slide: DataFrame, keys: list[str], window_ms: int = WINDOW_MS,
+                   slide_ms: int = SLIDE_MS) -> DataFrame:
+    """Window counts from ``n`` mentions per ``keys`` and ``bucket``, the start of a slide."""
+    if window_ms % slide_ms:
+        raise ValueError("the window width must be a multiple of the slide")
     bucket = F.col("bucket")
     ends = F.sequence(bucket + F.lit(slide_ms), bucket + F.lit(window_ms), F.lit(slide_ms).cast("bigint"))
     spread = per_slide.select(*keys, "n", F.explode(ends).alias("date"))

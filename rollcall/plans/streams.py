@@ -19,8 +19,8 @@ from rollcall.sources.tables import feed_stream_path, read_feed
 from rollcall.streaming import jobs as S
 from rollcall.streaming import relay as RL
 
-# Watermark delay for windows on modification time. Most RSVPs land within seconds; those that
-# land later than this after the newest one are not counted.
+# How long windows on modification time wait before they are shown. Most RSVPs land within
+# seconds; those that land later are added to their windows when they come.
 MTIME_DELAY = "10 minutes"
 
 
@@ -85,13 +85,12 @@ def country_counters_stream(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def trending_mtime_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                           delay: str = MTIME_DELAY) -> DataFrame:
-    """Trending windows on modification time with a watermark ``delay``: replays give
-    the same windows whatever the landing pace; mentions later than the delay are
-    dropped."""
+    """Trending windows on modification time that ended ``delay`` or longer before the newest
+    mention. Every mention counts, however late: the windows are the same whatever the
+    landing pace and order."""
     root = out_dir or fresh_dir(spark, "trending-mtime-stream")
-    _catch_up(S.start_trend_stream(spark, _source(data_dir), root, False, S.CATCH_UP_TRIGGER,
-                                   time_col="mtime", delay=delay))
-    return S.read_windows(spark, root, with_place=False, time_col="mtime")
+    _catch_up(S.start_mtime_stream(spark, _source(data_dir), root, S.CATCH_UP_TRIGGER))
+    return S.read_mtime_windows(spark, root, delay)
 
 
 def rsvp_streaming_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

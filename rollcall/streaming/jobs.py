@@ -7,10 +7,13 @@ partition if the batch runs again after a failure, and the query checkpoint reco
 which batches committed. Readers resolve keys across batches (``sinks.keyed``), so a
 replayed batch or a restart never counts anything twice.
 
-Windows are aggregated by Spark's stateful window operator with a watermark on the
-window's time column, in append mode, so each window is emitted once, after it closes.
-On arrival time with no delay, a window closes when the stream has seen an arrival at
-or after its end.
+Windows on arrival time are aggregated by Spark's stateful window operator with a
+watermark, in append mode, so each window is emitted once, after it closes: when the
+stream has seen an arrival at or after its end.
+
+Modification times come out of order, some by days, and a watermark would drop those.
+Each micro-batch lands its counts per 10 seconds instead, and readers add them up to
+windows, so a late mention counts whenever it comes.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rollcall import schemas
-from rollcall.functions.columns import blank_if_null, doc_key, epoch_ms, lenient_location
+from rollcall.functions.columns import blank_if_null, doc_key, epoch_ms, floor_to, lenient_location
 from rollcall.operators import archive as A
 from rollcall.operators import attendance as AT
 from rollcall.operators import decode as D
@@ -43,6 +46,7 @@ ARCHIVE_DIR = "rsvps"
 ATTENDANCE_DIR = "attendance_by_country"
 GLOBAL_WINDOWS_DIR = "trending_global_windows"
 COUNTRY_WINDOWS_DIR = "trending_country_windows"
+MTIME_COUNTS_DIR = "mtime_topic_counts"
 CHECKPOINTS_DIR = "_checkpoints"
 
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
@@ -156,15 +160,15 @@ def read_attendance(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_mentions(decoded: DataFrame, with_place: bool = False) -> DataFrame:
     """Topic mentions of a decoded stream with both time columns: ``arrival_ts`` and
-    ``mtime_ts`` (the modification instant as a timestamp)."""
+    ``mtime`` (the modification instant in epoch ms)."""
     place = []
     if with_place:
         place = [blank_if_null(F.col("group_country")).alias("country"),
                  lenient_location(F.col("group_lat"), F.col("group_lon")).alias("location")]
     return decoded.select(
-        "arrival_ts", F.timestamp_millis(F.col("mtime")).alias("mtime_ts"), *place,
+        "arrival_ts", "mtime", *place,
         F.explode("group_topics").alias("t"),
-    ).select("arrival_ts", "mtime_ts", blank_if_null(F.col("t.topic_name")).alias("topic_name"),
+    ).select("arrival_ts", "mtime", blank_if_null(F.col("t.topic_name")).alias("topic_name"),
              *(["country", "location"] if with_place else []))
 
 
@@ -172,12 +176,12 @@ def stream_mentions(decoded: DataFrame, with_place: bool = False) -> DataFrame:
 STREAM_MENTION_INPUTS = ["mtime", "group_topics", "group_country", "group_lat", "group_lon"]
 
 
-def windowed_trends(mentions: DataFrame, with_place: bool, ts_col: str = "arrival_ts",
+def windowed_trends(mentions: DataFrame, with_place: bool,
                     threshold: int = TR.THRESHOLD) -> DataFrame:
-    """Counts per topic (and place) and sliding window on ``ts_col``, which must carry a
+    """Counts per topic (and place) and sliding window on ``arrival_ts``, which must carry a
     watermark; each window is emitted once, after it closes, when above the threshold."""
     keys = ["topic_name"] + (["country", "location"] if with_place else [])
-    counts = (mentions.groupBy(F.window(ts_col, WINDOW, SLIDE), *keys)
+    counts = (mentions.groupBy(F.window("arrival_ts", WINDOW, SLIDE), *keys)
               .agg(F.count(F.lit(1)).alias("counter")))
     date = epoch_ms(F.col("window.end")).alias("date")
     if with_place:
@@ -208,51 +212,74 @@ def _window_handler(out: str):
 
 
 def start_trend_stream(spark: SparkSession, source: StreamSource, root: str,
-                       with_place: bool, trigger: dict = LIVE_TRIGGER,
-                       time_col: str = "arrival_ts", delay: str = "0 seconds") -> StreamingQuery:
+                       with_place: bool, trigger: dict = LIVE_TRIGGER) -> StreamingQuery:
     """Emit closed trending windows to ``<root>/trending_[country_]windows``."""
-    return _start_windows(spark, source.read(spark), False, root, with_place, trigger,
-                          time_col, delay)
+    return _start_windows(spark, source.read(spark), False, root, with_place, trigger)
 
 
 def _start_windows(spark: SparkSession, feed: DataFrame, parsed_input: bool, root: str,
-                   with_place: bool, trigger: dict, time_col: str = "arrival_ts",
-                   delay: str = "0 seconds") -> StreamingQuery:
-    out_dir, _ = _window_output(with_place, time_col)
-    name = f"{out_dir}_{time_col}"
+                   with_place: bool, trigger: dict) -> StreamingQuery:
+    out_dir, _ = _window_output(with_place)
+    name = f"{out_dir}_arrival_ts"
     use_disk_backed_state(spark)
 
     def decode(rows: DataFrame) -> DataFrame:
         return D.decoded(rows if parsed_input else D.parse_feed(rows, STREAM_MENTION_INPUTS))
 
-    if time_col == "arrival_ts":
-        # Every landed row advances arrival time, rejects and topic-less RSVPs included,
-        # so the watermark is taken before decoding.
-        mentions = stream_mentions(decode(feed.withWatermark("arrival_ts", delay)), with_place)
-        ts_col = "arrival_ts"
-    elif time_col == "mtime":
-        mentions = stream_mentions(decode(feed), with_place).withWatermark("mtime_ts", delay)
-        ts_col = "mtime_ts"
-    else:
-        raise ValueError(f"windows run on arrival_ts or mtime, not {time_col!r}")
-    rows = windowed_trends(mentions, with_place, ts_col)
+    # Every landed row advances arrival time, rejects and topic-less RSVPs included,
+    # so the watermark is taken before decoding.
+    mentions = stream_mentions(decode(feed.withWatermark("arrival_ts", "0 seconds")), with_place)
+    rows = windowed_trends(mentions, with_place)
     return _start(rows, name, root, _window_handler(f"{root}/{out_dir}"), trigger)
 
 
-def read_windows(spark: SparkSession, root: str, with_place: bool,
-                 time_col: str = "arrival_ts") -> DataFrame:
+MTIME_COUNTS = T.StructType([
+    T.StructField("topic_name", T.StringType()), T.StructField("bucket", T.LongType()),
+    T.StructField("n", T.LongType()), T.StructField("latest", T.LongType())])
+
+
+def start_mtime_stream(spark: SparkSession, source: StreamSource, root: str,
+                       trigger: dict = LIVE_TRIGGER) -> StreamingQuery:
+    """Land each micro-batch's mentions per topic and 10 seconds of modification time."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        counts = (batch.groupBy("topic_name", floor_to(F.col("mtime"), TR.SLIDE_MS).alias("bucket"))
+                  .agg(F.count(F.lit(1)).alias("n"), F.max("mtime").alias("latest")))
+        keyed.land_batch(counts, f"{root}/{MTIME_COUNTS_DIR}", batch_id)
+
+    decoded = D.decoded(D.parse_feed(source.read(spark), STREAM_MENTION_INPUTS))
+    return _start(stream_mentions(decoded), MTIME_COUNTS_DIR, root, handle, trigger)
+
+
+def _mtime_counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("topic_name", "bucket").agg(
+        F.sum("n").alias("n"), F.max("latest").alias("latest"),
+        F.max(keyed.BATCH_COLUMN).alias(keyed.BATCH_COLUMN))
+
+
+def read_mtime_windows(spark: SparkSession, root: str, delay: str,
+                       threshold: int = TR.THRESHOLD) -> DataFrame:
+    """Trending windows on modification time that ended ``delay`` or longer before the newest
+    mention, with all mentions landed so far."""
+    counts = keyed.read_resolved(spark, f"{root}/{MTIME_COUNTS_DIR}", MTIME_COUNTS, _mtime_counts)
+    newest = F.timestamp_millis(F.max("latest"))
+    closed = counts.agg(epoch_ms(newest - F.expr(f"INTERVAL '{delay}'"))).first()[0]
+    return (TR.spread_buckets(counts, ["topic_name"])
+            .where((F.col("date") <= F.lit(closed)) & (F.col("counter") > F.lit(threshold)))
+            .select("topic_name", "counter", "date"))
+
+
+def read_windows(spark: SparkSession, root: str, with_place: bool) -> DataFrame:
     """Every emitted window (emitted once each), from the landed batches: compaction folds
     windows into counters, and leaves the batches in place."""
-    out, schema = _window_output(with_place, time_col)
+    out, schema = _window_output(with_place)
     return keyed.read_batches(spark, f"{root}/{out}", schema).select(
         *[f.name for f in schema.fields])
 
 
-def _window_output(with_place: bool, time_col: str) -> tuple[str, T.StructType]:
-    """Folder and schema of the windows. Those on modification time have a folder of their own."""
-    out, schema = ((COUNTRY_WINDOWS_DIR, schemas.TRENDING_BY_COUNTRY) if with_place
-                   else (GLOBAL_WINDOWS_DIR, schemas.TRENDING_GLOBAL))
-    return (out if time_col == "arrival_ts" else f"{time_col}_{out}"), schema
+def _window_output(with_place: bool) -> tuple[str, T.StructType]:
+    """Folder and schema of the windows."""
+    return ((COUNTRY_WINDOWS_DIR, schemas.TRENDING_BY_COUNTRY) if with_place
+            else (GLOBAL_WINDOWS_DIR, schemas.TRENDING_GLOBAL))
 
 
 def read_global_counters(spark: SparkSession, root: str) -> DataFrame:
@@ -274,6 +301,7 @@ def compact_outputs(spark: SparkSession, root: str) -> dict[str, int]:
     folds = dict(OUTPUTS)
     folds[GLOBAL_WINDOWS_DIR] = (schemas.TRENDING_GLOBAL, _global_counters)
     folds[COUNTRY_WINDOWS_DIR] = (schemas.TRENDING_BY_COUNTRY, _country_counters)
+    folds[MTIME_COUNTS_DIR] = (MTIME_COUNTS, _mtime_counts)
     done = {}
     for out, (schema, fold) in folds.items():
         try:

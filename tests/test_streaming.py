@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from compare import assert_same_rows, duckdb_rows
+from rollcall.plans import streams
 from rollcall.plans.statements import statement
 from rollcall.streaming import jobs as S
 
@@ -79,6 +80,16 @@ def test_parse_batches_of_several_files_lose_no_mentions(spark, small_feed, scra
     assert_same_rows(S.read_global_counters(spark, root), small_feed, statement("closed_topic_counters"))
 
 
+def test_late_mentions_count_in_windows_on_modification_time(spark, small_feed, scratch_dir, monkeypatch):
+    """The newest file lands first, so that all others come late."""
+    for i, path in enumerate(reversed(land_feed(small_feed, f"{scratch_dir}/parts"))):
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    whole = streams.trending_mtime_stream(spark, small_feed, f"{scratch_dir}/whole").collect()
+    monkeypatch.setattr(streams, "_source", lambda path: S.StreamSource(path, max_files_per_trigger=1))
+    split = streams.trending_mtime_stream(spark, f"{scratch_dir}/parts", f"{scratch_dir}/split").collect()
+    assert whole and sorted(split) == sorted(whole)
+
+
 def test_restart_from_checkpoint_neither_loses_nor_repeats(spark, small_feed, scratch_dir):
     paths = land_feed(small_feed, f"{scratch_dir}/all")
     landing = f"{scratch_dir}/landing"
