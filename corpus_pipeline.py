@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rollcall.llm import near_duplicates, secrets, sentence_pieces, source_mix, toxicity
 from rollcall.llm.queries import piece_model, ranked_weights
 from rollcall.llm.texts import free_name, word_count
-from rollcall.session import fresh_dir, table_path
+from rollcall.session import fresh_dir, stored, table_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -24,10 +24,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document, the one of least ``doc_id``, of each group that shares most of its five-word
-    shingles. Documents without words are no one's duplicates."""
-    found = near_duplicates.near_duplicates(docs, words=5, percent=80)
-    return docs.join(found.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One row, the one of least ``doc_id``, of each group that shares most of its five-word shingles.
+    Documents without words are no one's duplicates. Ids may be null or repeated."""
+    key = free_name(docs, "row_key")
+    # numbered in order of doc_id, and stored, as another run might number equal rows otherwise
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+    rows = stored(ordered.withColumn(key, F.monotonically_increasing_id()), "numbered")
+    found = near_duplicates.near_duplicates(rows.select(F.col(key).alias("doc_id"), "text"), words=5, percent=80)
+    return rows.join(found.where("NOT kept").select(F.col("doc_id").alias(key)), key, "left_anti").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -28,5 +28,13 @@ def test_stages_keep_columns_and_apply_decisions(spark, scratch_dir):
     assert all(r.n_tokens == len(r.ids) for r in after["sentence_pieces"].collect())
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark, scratch_dir):
+    body, other = (" ".join(f"{word}{i}" for i in range(60)) for word in ("word", "other"))
+    rows = [(None, body), (7, body), (7, body), (3, body + " more"), (3, other), (None, other), (None, "alone"), (None, None), (None, None)]
+    docs = spark.createDataFrame([(i, text, None, None, None) for i, text in rows], COLUMNS)
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, scratch_dir).collect()
+    assert sorted((str(r.doc_id), str(r.text)) for r in left) == sorted((str(i), str(text)) for i, text in [rows[3], rows[4], *rows[6:]])
+
+
 def test_stages_take_an_empty_table(spark, scratch_dir):
     assert all(docs.count() == 0 for docs in _run(spark, [], scratch_dir, []).values())
