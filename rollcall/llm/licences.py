@@ -12,11 +12,38 @@ from pyspark.sql import functions as F
 
 LEAST_DICE = 0.8
 
-#: Usual notices: SPDX identifier and text.
+_PERMISSION = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction"
+)
+_MIT = _PERMISSION + (
+    ", including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions: "
+    "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software. "
+    "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. "
+    "IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."
+)
+_REDISTRIBUTION = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"
+_BSD_CONDITIONS = _REDISTRIBUTION + (
+    ": 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. "
+)
+_BSD_THIRD = "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission. "
+_BSD_DISCLAIMER = (
+    "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. "
+    "IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) "
+    "HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+
+#: Usual notices, and the full texts of short licences: SPDX identifier and text.
 TEMPLATES = [
+    ("MIT", _MIT),
+    ("BSD-2-Clause", _BSD_CONDITIONS + _BSD_DISCLAIMER),
+    ("BSD-3-Clause", _BSD_CONDITIONS + _BSD_THIRD + _BSD_DISCLAIMER),
+    ("LGPL", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
+    ("LGPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
+    ("AGPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation"),
     ("MIT", "Released under the MIT License."),
     ("MIT", "This project is licensed under the terms of the MIT license."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction"),
+    ("MIT", _PERMISSION),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
@@ -25,7 +52,7 @@ TEMPLATES = [
     ("LGPL", "This work is licensed under the GNU Lesser General Public License."),
     ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("BSD", _REDISTRIBUTION),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
@@ -47,27 +74,33 @@ def find_licences(documents: DataFrame, templates: list[tuple[str, str]] = TEMPL
     ``text`` of ``documents``.
 
     A passage starts with a bigram of the template, spans at most as many as the template has, and
-    ends with the last that they share. Each document has its best passage for each template, and of
-    those that start together only the best, the first licence by name if equal. Null texts, and texts
+    ends with the last that they share. Of passages that overlap only the best is returned: the one with
+    the most shared bigrams, less those that only it or only the template has, then the greatest ``dice``, then the first licence by
+    name. A notice that stands in several places is returned for each. Null texts, and texts
     of under two words, have none. Rows without ``doc_id`` are left out; rows that share one must be
     copies, and count once.
     """
     spark = documents.sparkSession
     known = spark.createDataFrame([(i, *t) for i, t in enumerate(templates)], "template int, licence string, notice string")
-    known = known.withColumn("notice", F.array_distinct(bigrams(F.col("notice")))).withColumn("length", F.size("notice"))
-    known = known.select("template", "licence", "length", F.explode("notice").alias("bigram"))
+    known = known.withColumn("notice", bigrams(F.col("notice"))).withColumn("most", F.size("notice"))
+    known = known.withColumn("notice", F.array_distinct("notice")).withColumn("length", F.size("notice"))
+    known = known.select("template", "licence", "length", "most", F.explode("notice").alias("bigram"))
     found = documents.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(bigrams(F.col("text"))).alias("place", "bigram"))
     # the templates' bigrams are a few hundred rows
     found = found.join(F.broadcast(known), "bigram").dropDuplicates(["doc_id", "template", "place"])
 
     whole = Window.partitionBy("doc_id", "template")
     # places in millionths of a template's length, so that one frame fits all templates
-    passage = whole.orderBy((F.col("place").cast("long") * 1_000_000 / F.col("length")).cast("long")).rangeBetween(0, 999_999)
+    passage = whole.orderBy((F.col("place").cast("long") * 1_000_000 / F.col("most")).cast("long")).rangeBetween(0, 999_999)
     fewest = F.lit(least) / (2 - F.lit(least)) * F.col("length")
     found = found.where(F.length("bigram") > 0).withColumn("in_text", F.size(F.collect_set("bigram").over(whole))).where(F.col("in_text") >= fewest)
     found = found.withColumns({"shared": F.size(F.collect_set("bigram").over(passage)), "spanned": F.max("place").over(passage) - F.col("place") + 1})
     found = found.withColumn("dice", 2 * F.col("shared") / (F.col("length") + F.col("spanned"))).where(F.col("dice") >= least)
-    best = found.groupBy("doc_id", "template", "licence").agg(F.max(F.struct("dice", (-F.col("place")).alias("back"), "spanned")).alias("best"))
-    best = best.select("doc_id", "licence", "best.dice", (-F.col("best.back")).alias("first_word"), (F.col("best.spanned") + 1).alias("words"))
-    rank = F.row_number().over(Window.partitionBy("doc_id", "first_word").orderBy(F.desc("dice"), "licence"))
-    return best.withColumn("rank", rank).where("rank = 1").drop("rank")
+    # best first; each is taken unless it overlaps one that was taken before
+    passages = F.array_sort(F.collect_list(F.struct((F.col("spanned") + F.col("length") - 3 * F.col("shared")).alias("cost"), (-F.col("dice")).alias("unlike"), "licence", "place", "spanned")))
+    found = found.groupBy("doc_id").agg(passages.alias("passages"))
+    none = F.filter("passages", lambda _: F.lit(False))
+    taken = F.aggregate("passages", none, lambda best, one: F.when(
+        F.exists(best, lambda other: (one["place"] <= other["place"] + other["spanned"]) & (other["place"] <= one["place"] + one["spanned"])), best).otherwise(F.concat(best, F.array(one))))
+    return found.select("doc_id", F.explode(taken).alias("one")).select(
+        "doc_id", "one.licence", (-F.col("one.unlike")).alias("dice"), F.col("one.place").alias("first_word"), (F.col("one.spanned") + 1).alias("words"))

@@ -283,3 +283,11 @@ def test_licences_in_running_text(spark):
     first = len(ODD_TEXTS)
     assert set(found) == {(first, "MIT"), (first + 1, "CC-BY-NC-4.0")}
     assert found[first, "MIT"][2:] == (1.0, 50, 5)
+
+
+def test_the_best_licence_wins_where_notices_overlap(spark):
+    header = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version 3"
+    texts = [header.format(""), header.format("Lesser "), header.format("Affero "), licences._BSD_CONDITIONS + licences._BSD_DISCLAIMER,
+             licences._BSD_CONDITIONS + licences._BSD_THIRD + licences._BSD_DISCLAIMER, "Copyright (c) 2020 " + licences._MIT, "Released under the MIT License. x y z Released under the MIT License."]
+    found = sorted((r.doc_id, r.licence) for r in licences.find_licences(documents(spark, texts)).collect())
+    assert found == [*enumerate(["GPL", "LGPL", "AGPL", "BSD-2-Clause", "BSD-3-Clause", "MIT", "MIT"]), (6, "MIT")]
