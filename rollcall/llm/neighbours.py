@@ -187,7 +187,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = 10) -> Dat
             points = np.frombuffer(stored["points"], np.float64).reshape(-1, stored["length"])
             graph = SmallWorldGraph.stored(points, stored["layers"], stored["entry"])
             for query_id, query in zip(block["vec_id"], block["embedding"]):
-                rows = graph.search(query.astype(np.float32), SEARCH_WIDTH)
+                rows = graph.search(query.astype(np.float32), max(SEARCH_WIDTH, 2 * neighbours))
                 exact = np.sqrt(((points[rows] - query) ** 2).sum(axis=1))
                 near = sorted((d, i) for d, row in zip(exact, rows) for i in stored["ids"][row] if i != query_id)
                 found += [(query_id, i, d) for d, i in near[:neighbours]]

@@ -196,6 +196,12 @@ def test_neighbours_match_brute_force(spark):
     assert [i for i, _ in got[400]] == list(range(401, 411))
 
 
+def test_more_neighbours_than_the_usual_search_width(spark):
+    points = np.random.default_rng(5).normal(size=(400, 6)).tolist()
+    table = spark.createDataFrame(list(enumerate(points)), "vec_id long, embedding array<double>")
+    assert neighbours.nearest(table, table.where("vec_id = 0"), 300).count() == 300
+
+
 # ---- shards
 
 
