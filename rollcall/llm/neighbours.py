@@ -136,7 +136,7 @@ class SmallWorldGraph:
         return np.array([row for _, row in self._follow(query, found, width, 0)])
 
 
-def _usable(vector: Column) -> Column:
+def usable(vector: Column) -> Column:
     """Whether a vector has a finite number in every place, and not zero in all."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
@@ -164,7 +164,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = 10) -> Dat
     must be copies, and count once.
     """
     shared_dir(vectors.sparkSession)  # checkpoints need a folder
-    usable = [t.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where(_usable(F.col("embedding")) & F.col("vec_id").isNotNull()).dropDuplicates(["vec_id"]) for t in (vectors, queries)]
+    usable = [t.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).dropDuplicates(["vec_id"]) for t in (vectors, queries)]
     # of equal vectors, a query can ask for no more than the first ones and perhaps its own
     first = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
     entries = usable[0].withColumn("place", first).where(F.col("place") <= neighbours + 1)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollcall.llm import near_duplicates as near
-from rollcall.llm import licences, neighbours, secrets, sentence_pieces, sharding, source_mix, toxicity
+from rollcall.llm import fill_in_middle, licences, near_vectors, neighbours, secrets, sentence_pieces, sharding, source_mix, toxicity
 from rollcall.llm.texts import word_count
 from rollcall.session import table_path
 
@@ -104,3 +104,15 @@ def shards_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("text").isNotNull(), F.struct(F.xxhash64("text").alias("hash"), F.crc32(text.cast("binary")).alias("crc"), F.octet_length("text").alias("bytes"))).alias("group"))
     sharded = sharding.shard_documents(documents, 8)
     return sharded.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def rearranged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents as examples for filling in a text's middle, and what can be restored from them."""
+    made = fill_in_middle.fill_in_middle(_table(spark, data_dir, "documents").select("doc_id", "text")).select("doc_id", "rearranged.*")
+    return made.select("doc_id", F.col("units").alias("n"), "form", F.col("prefix").alias("prefix_chars"), F.col("middle").alias("middle_chars"),
+                       F.sha2("text", 256).alias("output_sha256"), F.sha2(fill_in_middle.restore(F.col("text"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.9 or more, whatever their labels."""
+    return near_vectors.near_vectors(_table(spark, data_dir, "embeddings"), 0.9)
