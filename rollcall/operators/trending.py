@@ -65,6 +65,36 @@ def spread_buckets(per_slide: DataFrame, keys: list[str], window_ms: int = WINDO
     return spread.groupBy(*keys, "date").agg(F.sum("n").alias("counter"))
 
 
+def place_counts(parsed: DataFrame, slide_ms: int = SLIDE_MS) -> DataFrame:
+    """What windows on arrival time need of ``parse_feed`` rows: ``n`` mentions per topic, country,
+    location and ``bucket``, the start of a slide, and the ``latest`` arrival among them.
+
+    Messages without topics and rejected ones tell how late it is, too: they give rows whose topic and
+    bucket are null. Counts of several sets of messages add up to those of all, in any order."""
+    time = epoch_ms(F.col("arrival_ts"))
+    topics = F.when(F.col("reason").isNull(), F.col("group_topics"))
+    rows = parsed.select(
+        time.alias("time_ms"), blank_if_null(F.col("group_country")).alias("country"),
+        lenient_location(F.col("group_lat"), F.col("group_lon")).alias("location"),
+        F.posexplode_outer(topics).alias("pos", "topic"))
+    mention = F.col("pos").isNotNull()
+    named = {"topic_name": blank_if_null(F.col("topic.topic_name")), "country": F.col("country"),
+             "location": F.col("location"), "bucket": floor_to(F.col("time_ms"), slide_ms)}
+    return (rows.select("time_ms", "pos", *(F.when(mention, c).alias(name) for name, c in named.items()))
+            .groupBy(*named).agg(F.count("pos").alias("n"), F.max("time_ms").alias("latest")))
+
+
+def windows_from_counts(counts: DataFrame, with_place: bool, threshold: int = THRESHOLD) -> DataFrame:
+    """The trending windows that ``place_counts`` rows add up to, globally or for each place."""
+    keys = ["topic_name"] + (["country", "location"] if with_place else [])
+    per_slide = counts.where(F.col("bucket").isNotNull()).groupBy(*keys, "bucket").agg(F.sum("n").alias("n"))
+    windows = spread_buckets(per_slide, keys).where(F.col("counter") > F.lit(threshold))
+    if not with_place:
+        return windows.select("topic_name", "counter", "date")
+    return windows.select(doc_key(F.col("country"), F.col("topic_name")).alias("key"),
+                          "country", "location", "topic_name", "counter", "date")
+
+
 def trending_windows(mention_rows: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     """``(topic_name, counter, date)`` for windows where a topic is mentioned more than
     ``threshold`` times."""

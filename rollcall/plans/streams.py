@@ -57,30 +57,30 @@ def attendance_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
     return S.read_attendance(spark, root)
 
 
+def _counted(spark: SparkSession, data_dir: str, root: str) -> str:
+    """Count the feed's topic mentions below ``root``, which is returned."""
+    _catch_up(S.start_core_stream(spark, _source(data_dir), root, (S.TOPIC_COUNTS_DIR,), S.CATCH_UP_TRIGGER))
+    return root
+
+
 def trending_global_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Trending topic windows, each emitted once when it closes on arrival time."""
-    root = out_dir or fresh_dir(spark, "trending-global-stream")
-    _catch_up(S.start_trend_stream(spark, _source(data_dir), root, False, S.CATCH_UP_TRIGGER))
-    return S.read_windows(spark, root, with_place=False)
+    """Trending topic windows, each shown once it closes on arrival time."""
+    return S.read_windows(spark, _counted(spark, data_dir, out_dir or fresh_dir(spark, "trending-global-stream")), False)
 
 
 def trending_country_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    root = out_dir or fresh_dir(spark, "trending-country-stream")
-    _catch_up(S.start_trend_stream(spark, _source(data_dir), root, True, S.CATCH_UP_TRIGGER))
-    return S.read_windows(spark, root, with_place=True)
+    """The same for each country and location."""
+    return S.read_windows(spark, _counted(spark, data_dir, out_dir or fresh_dir(spark, "trending-country-stream")), True)
 
 
 def trending_counters_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Global trend counters, every closed window added once."""
-    root = out_dir or fresh_dir(spark, "trending-counters-stream")
-    _catch_up(S.start_trend_stream(spark, _source(data_dir), root, False, S.CATCH_UP_TRIGGER))
-    return S.read_global_counters(spark, root)
+    return S.read_global_counters(spark, _counted(spark, data_dir, out_dir or fresh_dir(spark, "trending-counters-stream")))
 
 
 def country_counters_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    root = out_dir or fresh_dir(spark, "country-counters-stream")
-    _catch_up(S.start_trend_stream(spark, _source(data_dir), root, True, S.CATCH_UP_TRIGGER))
-    return S.read_country_counters(spark, root)
+    """Trend counters of each country, every closed window added once."""
+    return S.read_country_counters(spark, _counted(spark, data_dir, out_dir or fresh_dir(spark, "country-counters-stream")))
 
 
 def trending_mtime_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -89,7 +89,7 @@ def trending_mtime_stream(spark: SparkSession, data_dir: str, out_dir: str | Non
     mention. Every mention counts, however late: the windows are the same whatever the
     landing pace and order."""
     root = out_dir or fresh_dir(spark, "trending-mtime-stream")
-    _catch_up(S.start_mtime_stream(spark, _source(data_dir), root, S.CATCH_UP_TRIGGER))
+    _catch_up(S.start_core_stream(spark, _source(data_dir), root, (S.MTIME_COUNTS_DIR,), S.CATCH_UP_TRIGGER))
     return S.read_mtime_windows(spark, root, delay)
 
 
@@ -113,20 +113,39 @@ def streamed_daily_job(spark: SparkSession, data_dir: str, run_ms: int = daily.D
     return daily.read_event_snapshots(spark, root).where(f"date = {int(run_ms)}")
 
 
-def broker_records(spark: SparkSession, data_dir: str, topic: str = RL.RSVP_TOPIC,
-                   shards: int = RL.SHARDS) -> DataFrame:
-    """The records the relay publishes for the landed feed."""
-    return RL.topic_records(read_feed(spark, data_dir), topic, shards)
+def _topic(spark: SparkSession, out_dir: str | None, brokers: str | None, name: str) -> RL.Topic:
+    return RL.Topic(brokers, None if brokers else f"{out_dir or fresh_dir(spark, 'topic')}/records", name)
+
+
+def broker_records(spark: SparkSession, data_dir: str, out_dir: str | None = None, brokers: str | None = None,
+                   topic: str = RL.RSVP_TOPIC, shards: int = RL.SHARDS) -> DataFrame:
+    """Publish the landed feed to the topic in one batch; returns the records in it."""
+    published = _topic(spark, out_dir, brokers, topic)
+    published.publish(RL.topic_records(read_feed(spark, data_dir), topic, shards))
+    return published.records(spark)
+
+
+def _relay(spark: SparkSession, data_dir: str, topic: RL.Topic, root: str, shards: int = RL.SHARDS) -> None:
+    records = RL.topic_records(_source(data_dir).read(spark), topic.name, shards)
+    _catch_up(topic.start_relay(records, f"{root}/_relayed", S.CATCH_UP_TRIGGER))
 
 
 def rsvp_relay(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                brokers: str | None = None, topic: str = RL.RSVP_TOPIC,
                shards: int = RL.SHARDS) -> DataFrame:
-    """Relay the landed feed as a stream of unkeyed topic records. Without brokers the
-    records land in a folder; returns the records published."""
+    """Relay the landed feed as a stream of unkeyed topic records; returns those published."""
     root = out_dir or fresh_dir(spark, "rsvp-relay")
-    records = RL.topic_records(_source(data_dir).read(spark), topic, shards)
-    query = RL.start_relay(records, f"{root}/_checkpoint", brokers=brokers,
-                           landing_path=f"{root}/records", trigger=S.CATCH_UP_TRIGGER)
-    query.awaitTermination()
-    return spark.read.parquet(f"{root}/records").select(*RL.RECORD_COLUMNS)
+    relayed = _topic(spark, root, brokers, topic)
+    _relay(spark, data_dir, relayed, root, shards)
+    return relayed.records(spark)
+
+
+def topic_live_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                   brokers: str | None = None, topic: str = RL.RSVP_TOPIC) -> DataFrame:
+    """From the feed through the message topic to the live tables: the relay publishes the landed
+    feed, and the streaming job reads the topic instead of the feed. Returns the final archive."""
+    root = out_dir or fresh_dir(spark, "topic-live-job")
+    relayed = _topic(spark, root, brokers, topic)
+    _relay(spark, data_dir, relayed, root)
+    _catch_up(S.start_streaming_job(spark, relayed, root, S.CATCH_UP_TRIGGER))
+    return S.read_archive(spark, root)

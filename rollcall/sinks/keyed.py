@@ -10,20 +10,24 @@ is associative, so folding a folded base together with newer batches gives the s
 result as folding every batch (the latest version of an RSVP, the latest batch's row of a
 key, sums and minima of counters). Readers fold the newest compacted base with the
 batches landed after it. ``compact`` writes a new base to ``_compacted/upto=<n>`` and
-leaves the batch partitions in place; Spark skips folders starting with ``_`` when it
-reads the batches, so a base never counts twice.
+leaves the batch partitions in place.
+
+A stream lands thousands of batches a day. They lie in segments of ``SEGMENT_BATCHES``, and
+readers that have a base list only what is newer: old batches cost nothing, however many.
+A batch's number alone decides its segment, so a replay finds the folder it replaces.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH_COLUMN = "batch_id"
+SEGMENT_COLUMN = "segment"
+SEGMENT_BATCHES = 1000
 COMPACTED_DIR = "_compacted"
 UPTO_COLUMN = "upto"
 LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -31,9 +35,16 @@ LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 Fold = Callable[[DataFrame], DataFrame]
 
 
-def land_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one batch to its own partition, replacing it if it was written before."""
-    df.write.mode("overwrite").parquet(f"{root}/{BATCH_COLUMN}={int(batch_id)}")
+def _segment(batch_id: int) -> int:
+    return batch_id // SEGMENT_BATCHES
+
+
+def land_batch(df: DataFrame, root: str, batch_id: int) -> str:
+    """Write one batch to its own partition, replacing it if it was written before. Returns the
+    partition's folder."""
+    path = f"{root}/{SEGMENT_COLUMN}={_segment(batch_id)}/{BATCH_COLUMN}={int(batch_id)}"
+    df.write.mode("overwrite").parquet(path)
+    return path
 
 
 def land_partitioned(df: DataFrame, root: str, batch_col: str = BATCH_COLUMN) -> None:
@@ -45,23 +56,23 @@ def land_partitioned(df: DataFrame, root: str, batch_col: str = BATCH_COLUMN) ->
     count, adaptive execution would merge the small shuffle partitions into a few
     writers)."""
     slots = df.sparkSession.sparkContext.defaultParallelism
-    (df.repartition(slots, batch_col).write.mode("overwrite")
+    segment = F.floor(F.col(batch_col) / F.lit(SEGMENT_BATCHES)).cast("bigint")
+    (df.withColumn(SEGMENT_COLUMN, segment).repartition(slots, batch_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(batch_col).parquet(root))
+     .partitionBy(SEGMENT_COLUMN, batch_col).parquet(root))
 
 
 def _with_batch(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
 
 
-def _read_partitioned(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """A partitioned folder, listed with one task per slot rather than one per folder:
-    a stream lands thousands of small batch folders a day. The files are indexed when
-    the frame is created, so the setting is restored right after."""
+def _read_partitioned(spark: SparkSession, root: str, paths: list[str], schema: T.StructType) -> DataFrame:
+    """Partitions of a folder, listed with one task per slot rather than one per folder. The
+    files are indexed when the frame is created, so the setting is restored right after."""
     previous = spark.conf.get(LISTING_PARALLELISM, None)
     spark.conf.set(LISTING_PARALLELISM, str(spark.sparkContext.defaultParallelism))
     try:
-        return spark.read.schema(schema).option("basePath", root).parquet(root)
+        return spark.read.schema(schema).option("basePath", root).parquet(*paths).select(*schema.names)
     finally:
         if previous is None:
             spark.conf.unset(LISTING_PARALLELISM)
@@ -71,20 +82,39 @@ def _read_partitioned(spark: SparkSession, root: str, schema: T.StructType) -> D
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """Every landed batch, with its ``batch_id``; compacted bases are not included."""
-    return _read_partitioned(spark, root, _with_batch(schema))
+    return _read_partitioned(spark, root, [root], _with_batch(schema))
+
+
+def _numbers(spark: SparkSession, path: str, column: str, written: bool = False) -> list[int]:
+    """The numbers ``n`` of the folders ``<column>=<n>`` in a folder, in order; with ``written``, only
+    of those whose write was finished."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return []
+    names = [status.getPath().getName() for status in files.listStatus(folder)]
+    names = [n for n in names if n.startswith(f"{column}=")]
+    if written:
+        names = [n for n in names if files.exists(hadoop.Path(f"{path}/{n}/_SUCCESS"))]
+    return sorted(int(n.split("=")[1]) for n in names)
+
+
+def has_batches(spark: SparkSession, root: str) -> bool:
+    return bool(_numbers(spark, root, SEGMENT_COLUMN))
 
 
 def newest_base(spark: SparkSession, root: str) -> int | None:
     """The batch up to which the newest compacted base folds, or None without one."""
-    try:
-        bases = _read_partitioned(spark, f"{root}/{COMPACTED_DIR}", T.StructType([
-            T.StructField(UPTO_COLUMN, T.LongType())]))
-    except AnalysisException as err:
-        if err.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
-    newest = bases.select(F.max(UPTO_COLUMN)).first()[0]
-    return None if newest is None else int(newest)
+    return max(_numbers(spark, f"{root}/{COMPACTED_DIR}", UPTO_COLUMN, written=True), default=None)
+
+
+def _paths_after(spark: SparkSession, root: str, upto: int) -> list[str]:
+    """The folders of the batches after ``upto``: single ones in its own segment, later segments whole."""
+    first = _segment(upto)
+    own = f"{root}/{SEGMENT_COLUMN}={first}"
+    batches = [f"{own}/{BATCH_COLUMN}={n}" for n in _numbers(spark, own, BATCH_COLUMN) if n > upto]
+    return batches + [f"{root}/{SEGMENT_COLUMN}={n}" for n in _numbers(spark, root, SEGMENT_COLUMN) if n > first]
 
 
 def _base(spark: SparkSession, root: str, schema: T.StructType, upto: int) -> DataFrame:
@@ -92,15 +122,18 @@ def _base(spark: SparkSession, root: str, schema: T.StructType, upto: int) -> Da
         f"{root}/{COMPACTED_DIR}/{UPTO_COLUMN}={upto}")
 
 
+def _unfolded(spark: SparkSession, root: str, schema: T.StructType, upto: int | None) -> DataFrame:
+    """The rows of the base that folds up to ``upto`` and of the batches after it."""
+    if upto is None:
+        return read_batches(spark, root, schema)
+    base, paths = _base(spark, root, schema, upto), _paths_after(spark, root, upto)
+    return base.unionByName(_read_partitioned(spark, root, paths, _with_batch(schema))) if paths else base
+
+
 def read_resolved(spark: SparkSession, root: str, schema: T.StructType, fold: Fold) -> DataFrame:
     """One row per key: the newest compacted base folded with the batches after it.
     ``schema`` excludes ``batch_id``; the fold sees that column and must keep it."""
-    batches = read_batches(spark, root, schema)
-    upto = newest_base(spark, root)
-    if upto is None:
-        return fold(batches)
-    newer = batches.where(F.col(BATCH_COLUMN) > F.lit(upto))
-    return fold(_base(spark, root, schema, upto).unionByName(newer))
+    return fold(_unfolded(spark, root, schema, newest_base(spark, root)))
 
 
 def compact(spark: SparkSession, root: str, schema: T.StructType, fold: Fold,
@@ -108,16 +141,18 @@ def compact(spark: SparkSession, root: str, schema: T.StructType, fold: Fold,
     """Fold the newest base and the batches up to ``upto`` (default: every landed batch)
     into a new base at ``_compacted/upto=<n>``; returns ``n``. Batches and older bases
     stay readable, and compacting the same batches again writes the same base."""
-    batches = read_batches(spark, root, schema)
+    newest = newest_base(spark, root)
     if upto is None:
-        upto = batches.select(F.max(BATCH_COLUMN)).first()[0]
-        if upto is None:
+        # a base's own batches need not be listed to know the last one
+        segments = _numbers(spark, root, SEGMENT_COLUMN)
+        landed = _numbers(spark, f"{root}/{SEGMENT_COLUMN}={segments[-1]}", BATCH_COLUMN) if segments else []
+        if not landed:
             raise ValueError(f"no batches landed under {root}")
-    previous = newest_base(spark, root)
-    rows = batches.where(F.col(BATCH_COLUMN) <= F.lit(upto))
-    if previous is not None and previous < upto:
-        rows = _base(spark, root, schema, previous).unionByName(
-            rows.where(F.col(BATCH_COLUMN) > F.lit(previous)))
+        upto = landed[-1]
+    if newest is not None and newest >= upto:
+        earlier = [n for n in _numbers(spark, f"{root}/{COMPACTED_DIR}", UPTO_COLUMN, written=True) if n < upto]
+        newest = max(earlier, default=None)
+    rows = _unfolded(spark, root, schema, newest).where(F.col(BATCH_COLUMN) <= F.lit(upto))
     target = f"{root}/{COMPACTED_DIR}/{UPTO_COLUMN}={int(upto)}"
     fold(rows).write.mode("overwrite").parquet(target)
     return int(upto)

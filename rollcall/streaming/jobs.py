@@ -1,24 +1,26 @@
-"""Streaming jobs over the landed feed: decoding with quarantine, the archive upsert,
-attendance per micro-batch, trending windows and the trend counters they add up to.
+"""Streaming jobs over the landed feed or the message topic: decoding with quarantine, the
+archive upsert, attendance per micro-batch, trending windows and the trend counters they
+add up to.
 
 Exactly-once without a transactional sink. Every micro-batch is written with
-``foreachBatch`` to its own ``batch_id`` partition of each output, replacing the
-partition if the batch runs again after a failure, and the query checkpoint records
-which batches committed. Readers resolve keys across batches (``sinks.keyed``), so a
-replayed batch or a restart never counts anything twice.
-
-Windows on arrival time are aggregated by Spark's stateful window operator with a
-watermark, in append mode, so each window is emitted once, after it closes: when the
-stream has seen an arrival at or after its end.
-
-Modification times come out of order, some by days, and a watermark would drop those.
-Each micro-batch lands its counts per 10 seconds instead, and readers add them up to
-windows, so a late mention counts whenever it comes.
+``foreachBatch`` to its own partition of each output, replacing the partition if the batch
+runs again after a failure, and the query checkpoint records which batches committed.
+Readers resolve keys across batches (``sinks.keyed``), so a replayed batch or a restart
+never counts anything twice.
+
+No output depends on the order in which messages are read, as a topic gives none. The
+archive keeps the version that landed last. For the trends, a micro-batch lands its counts
+of mentions per 10 seconds. They add up to the sliding windows when these are read, so a
+mention is held once rather than in each of its 30 windows, and one that is read late
+still counts. A window shows once its end has passed, that is when the stream has seen an
+arrival at or after it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +29,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rollcall import schemas
-from rollcall.functions.columns import blank_if_null, doc_key, epoch_ms, floor_to, lenient_location
+from rollcall.functions.columns import blank_if_null, epoch_ms, floor_to
 from rollcall.operators import archive as A
 from rollcall.operators import attendance as AT
 from rollcall.operators import decode as D
@@ -35,8 +37,6 @@ from rollcall.operators import trending as TR
 from rollcall.sinks import keyed
 from rollcall.sources.tables import read_feed_stream
 
-WINDOW = "5 minutes"
-SLIDE = "10 seconds"
 LIVE_TRIGGER = {"processingTime": "5 seconds"}
 CATCH_UP_TRIGGER = {"availableNow": True}
 
@@ -44,17 +44,24 @@ DECODED_DIR = "decoded"
 REJECTS_DIR = "rejects"
 ARCHIVE_DIR = "rsvps"
 ATTENDANCE_DIR = "attendance_by_country"
-GLOBAL_WINDOWS_DIR = "trending_global_windows"
-COUNTRY_WINDOWS_DIR = "trending_country_windows"
+TOPIC_COUNTS_DIR = "topic_counts"
 MTIME_COUNTS_DIR = "mtime_topic_counts"
 CHECKPOINTS_DIR = "_checkpoints"
 
-STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
-HEAP_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-ROCKSDB_TRACK_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
-
 REJECT_SCHEMA = T.StructType(list(schemas.FEED.fields) + [T.StructField("reason", T.StringType())])
+TOPIC_COUNTS = T.StructType([
+    T.StructField("topic_name", T.StringType()), T.StructField("country", T.StringType()),
+    T.StructField("location", T.StringType()), T.StructField("bucket", T.LongType()),
+    T.StructField("n", T.LongType()), T.StructField("latest", T.LongType())])
+MTIME_COUNTS = T.StructType([
+    T.StructField("topic_name", T.StringType()), T.StructField("bucket", T.LongType()),
+    T.StructField("n", T.LongType()), T.StructField("latest", T.LongType())])
+
+
+class FeedSource(Protocol):
+    """Where raw messages come from: a stream of ``(seq, arrival_ts, value)``."""
+
+    def read(self, spark: SparkSession) -> DataFrame: ...
 
 
 @dataclass(frozen=True)
@@ -67,74 +74,82 @@ class StreamSource:
         return read_feed_stream(spark, self.path, self.max_files_per_trigger)
 
 
-def _start(df: DataFrame, name: str, root: str, handler, trigger: dict,
-           output_mode: str = "append") -> StreamingQuery:
-    return (df.writeStream.outputMode(output_mode)
+def _start(df: DataFrame, name: str, root: str, handler, trigger: dict) -> StreamingQuery:
+    return (df.writeStream
             .option("checkpointLocation", f"{root}/{CHECKPOINTS_DIR}/{name}")
             .foreachBatch(handler).trigger(**trigger).start())
 
 
-# ---- decoding, archive and attendance: stateless per micro-batch -------------------------
-
-def _core_handler(root: str, outputs: tuple[str, ...], parsed_input: bool = False):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = (batch if parsed_input else D.parse_feed(batch)).persist()
-        try:
-            decoded = D.decoded(parsed)
-            if REJECTS_DIR in outputs:
-                keyed.land_batch(D.rejects(parsed), f"{root}/{REJECTS_DIR}", batch_id)
-            if DECODED_DIR in outputs:
-                keyed.land_batch(decoded, f"{root}/{DECODED_DIR}", batch_id)
-            if ARCHIVE_DIR in outputs:
-                keyed.land_batch(decoded, f"{root}/{ARCHIVE_DIR}", batch_id)
-            if ATTENDANCE_DIR in outputs:
-                keyed.land_batch(AT.attendance(decoded), f"{root}/{ATTENDANCE_DIR}", batch_id)
-        finally:
-            parsed.unpersist()
-    return handle
-
-
-def start_core_stream(spark: SparkSession, source: StreamSource, root: str,
-                      outputs: tuple[str, ...], trigger: dict = LIVE_TRIGGER,
-                      name: str = "core") -> StreamingQuery:
-    """Decode each micro-batch once and write the chosen per-batch outputs: decoded
-    rows, rejects, archive versions and attendance sums."""
-    return _start(source.read(spark), name, root, _core_handler(root, outputs), trigger)
-
-
-def _all_rows(rows: DataFrame) -> DataFrame:
-    """The fold of an append-only output: every row stays (rows are unique by ``seq``)."""
-    return rows
+# ---- what a micro-batch lands --------------------------------------------------------------
 
+@dataclass(frozen=True)
+class Output:
+    """A keyed table that a stream keeps current: the schema of its batches, the rows that a
+    micro-batch of parsed messages lands, the fold that resolves the batches, and the decoded
+    columns that the rows are made of (None: all)."""
+    schema: T.StructType
+    rows: Callable[[DataFrame], DataFrame]
+    fold: keyed.Fold
+    inputs: Sequence[str] | None = None
+
+
+def _sums(keys: list[str]) -> keyed.Fold:
+    """The fold of counts: they add up per ``keys``, and the greatest ``latest`` stays."""
+    return lambda rows: rows.groupBy(*keys).agg(
+        F.sum("n").alias("n"), F.max("latest").alias("latest"),
+        F.max(keyed.BATCH_COLUMN).alias(keyed.BATCH_COLUMN))
 
-def _latest_version(rows: DataFrame) -> DataFrame:
-    return A.latest_decoded(rows)
 
+def _mtime_counts(parsed: DataFrame) -> DataFrame:
+    """Mentions per topic and 10 seconds of modification time."""
+    mentions = D.decoded(parsed).select("mtime", F.explode("group_topics").alias("t"))
+    return (mentions.groupBy(blank_if_null(F.col("t.topic_name")).alias("topic_name"),
+                             floor_to(F.col("mtime"), TR.SLIDE_MS).alias("bucket"))
+            .agg(F.count(F.lit(1)).alias("n"), F.max("mtime").alias("latest")))
 
-def _latest_batch_row(rows: DataFrame) -> DataFrame:
-    return AT.keep_one_per_key(rows, batch_col=keyed.BATCH_COLUMN)
 
+OUTPUTS = {
+    # rows of these two are unique by seq, so all stay
+    DECODED_DIR: Output(schemas.DECODED, D.decoded, lambda rows: rows),
+    REJECTS_DIR: Output(REJECT_SCHEMA, D.rejects, lambda rows: rows, ()),
+    ARCHIVE_DIR: Output(schemas.DECODED, D.decoded, A.latest_decoded),
+    ATTENDANCE_DIR: Output(schemas.ATTENDANCE, lambda parsed: AT.attendance(D.decoded(parsed)),
+                           lambda rows: AT.keep_one_per_key(rows, batch_col=keyed.BATCH_COLUMN),
+                           AT.INPUT_COLUMNS),
+    TOPIC_COUNTS_DIR: Output(TOPIC_COUNTS, TR.place_counts,
+                             _sums(["topic_name", "country", "location", "bucket"]),
+                             ("group_topics", "group_country", "group_lat", "group_lon")),
+    MTIME_COUNTS_DIR: Output(MTIME_COUNTS, _mtime_counts, _sums(["topic_name", "bucket"]),
+                             ("mtime", "group_topics")),
+}
 
-def _global_counters(rows: DataFrame) -> DataFrame:
-    return TR.global_totals(rows, batch_col=keyed.BATCH_COLUMN)
 
+def _core_handler(root: str, outputs: tuple[str, ...], parsed_input: bool = False):
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        parsed = batch
+        if not parsed_input:
+            inputs = [OUTPUTS[o].inputs for o in outputs]
+            wanted = None if None in inputs else [c for columns in inputs for c in columns]
+            parsed = D.parse_feed(batch, wanted)
+            if len(outputs) > 1:  # written, so that each message is parsed once for all outputs
+                path = keyed.land_batch(parsed, f"{root}/{PARSED_BATCHES_DIR}", batch_id)
+                parsed = batch.sparkSession.read.schema(parsed.schema).parquet(path)
+        for out in outputs:
+            keyed.land_batch(OUTPUTS[out].rows(parsed), f"{root}/{out}", batch_id)
+    return handle
 
-def _country_counters(rows: DataFrame) -> DataFrame:
-    return TR.country_totals(rows, batch_col=keyed.BATCH_COLUMN)
 
+def start_core_stream(spark: SparkSession, source: FeedSource, root: str,
+                      outputs: tuple[str, ...], trigger: dict = LIVE_TRIGGER,
+                      name: str = "core") -> StreamingQuery:
+    """Decode each micro-batch and land the chosen outputs."""
+    return _start(source.read(spark), name, root, _core_handler(root, outputs), trigger)
 
-# Output folder -> (schema of its batches, fold to one row per key).
-OUTPUTS = {
-    DECODED_DIR: (schemas.DECODED, _all_rows),
-    REJECTS_DIR: (REJECT_SCHEMA, _all_rows),
-    ARCHIVE_DIR: (schemas.DECODED, _latest_version),
-    ATTENDANCE_DIR: (schemas.ATTENDANCE, _latest_batch_row),
-}
 
+# ---- what readers see ----------------------------------------------------------------------
 
 def _resolved(spark: SparkSession, root: str, out: str) -> DataFrame:
-    schema, fold = OUTPUTS[out]
-    return keyed.read_resolved(spark, f"{root}/{out}", schema, fold)
+    return keyed.read_resolved(spark, f"{root}/{out}", OUTPUTS[out].schema, OUTPUTS[out].fold)
 
 
 def read_decoded(spark: SparkSession, root: str) -> DataFrame:
@@ -156,111 +171,27 @@ def read_attendance(spark: SparkSession, root: str) -> DataFrame:
     return _resolved(spark, root, ATTENDANCE_DIR).select(*AT.ATTENDANCE_COLUMNS)
 
 
-# ---- trending windows: stateful ------------------------------------------------------------
-
-def stream_mentions(decoded: DataFrame, with_place: bool = False) -> DataFrame:
-    """Topic mentions of a decoded stream with both time columns: ``arrival_ts`` and
-    ``mtime`` (the modification instant in epoch ms)."""
-    place = []
-    if with_place:
-        place = [blank_if_null(F.col("group_country")).alias("country"),
-                 lenient_location(F.col("group_lat"), F.col("group_lon")).alias("location")]
-    return decoded.select(
-        "arrival_ts", "mtime", *place,
-        F.explode("group_topics").alias("t"),
-    ).select("arrival_ts", "mtime", blank_if_null(F.col("t.topic_name")).alias("topic_name"),
-             *(["country", "location"] if with_place else []))
-
-
-# Decoded columns the window queries read.
-STREAM_MENTION_INPUTS = ["mtime", "group_topics", "group_country", "group_lat", "group_lon"]
-
-
-def windowed_trends(mentions: DataFrame, with_place: bool,
-                    threshold: int = TR.THRESHOLD) -> DataFrame:
-    """Counts per topic (and place) and sliding window on ``arrival_ts``, which must carry a
-    watermark; each window is emitted once, after it closes, when above the threshold."""
-    keys = ["topic_name"] + (["country", "location"] if with_place else [])
-    counts = (mentions.groupBy(F.window("arrival_ts", WINDOW, SLIDE), *keys)
-              .agg(F.count(F.lit(1)).alias("counter")))
-    date = epoch_ms(F.col("window.end")).alias("date")
-    if with_place:
-        rows = counts.select(doc_key(F.col("country"), F.col("topic_name")).alias("key"),
-                             "country", "location", "topic_name", "counter", date)
-    else:
-        rows = counts.select("topic_name", "counter", date)
-    return rows.where(F.col("counter") > F.lit(threshold))
-
-
-def use_disk_backed_state(spark: SparkSession) -> None:
-    """Keep window state in RocksDB rather than on the JVM heap, unless the session
-    already chose a provider other than the heap-backed default. Open windows number
-    topics x places x 30 per slide; on the heap they would bound the stream by memory.
-    The provider is recorded in a query's checkpoint when it first starts."""
-    current = spark.conf.get(STATE_STORE_CONF, HEAP_STATE_STORE)
-    if current.split(".")[-1] == HEAP_STATE_STORE.split(".")[-1]:
-        spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
-        # Keeping an exact row count costs a read before every write and delete; window
-        # state is written and evicted once per key, so the count is not worth it.
-        spark.conf.set(ROCKSDB_TRACK_ROWS, "false")
-
-
-def _window_handler(out: str):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        keyed.land_batch(batch, out, batch_id)
-    return handle
-
-
-def start_trend_stream(spark: SparkSession, source: StreamSource, root: str,
-                       with_place: bool, trigger: dict = LIVE_TRIGGER) -> StreamingQuery:
-    """Emit closed trending windows to ``<root>/trending_[country_]windows``."""
-    return _start_windows(spark, source.read(spark), False, root, with_place, trigger)
-
-
-def _start_windows(spark: SparkSession, feed: DataFrame, parsed_input: bool, root: str,
-                   with_place: bool, trigger: dict) -> StreamingQuery:
-    out_dir, _ = _window_output(with_place)
-    name = f"{out_dir}_arrival_ts"
-    use_disk_backed_state(spark)
-
-    def decode(rows: DataFrame) -> DataFrame:
-        return D.decoded(rows if parsed_input else D.parse_feed(rows, STREAM_MENTION_INPUTS))
-
-    # Every landed row advances arrival time, rejects and topic-less RSVPs included,
-    # so the watermark is taken before decoding.
-    mentions = stream_mentions(decode(feed.withWatermark("arrival_ts", "0 seconds")), with_place)
-    rows = windowed_trends(mentions, with_place)
-    return _start(rows, name, root, _window_handler(f"{root}/{out_dir}"), trigger)
-
-
-MTIME_COUNTS = T.StructType([
-    T.StructField("topic_name", T.StringType()), T.StructField("bucket", T.LongType()),
-    T.StructField("n", T.LongType()), T.StructField("latest", T.LongType())])
-
+def read_windows(spark: SparkSession, root: str, with_place: bool) -> DataFrame:
+    """Every trending window that ended by the greatest arrival, globally or per place."""
+    counts = _resolved(spark, root, TOPIC_COUNTS_DIR)
+    newest = counts.agg(F.max("latest")).first()[0]
+    return TR.windows_from_counts(counts, with_place).where(F.col("date") <= F.lit(newest))
 
-def start_mtime_stream(spark: SparkSession, source: StreamSource, root: str,
-                       trigger: dict = LIVE_TRIGGER) -> StreamingQuery:
-    """Land each micro-batch's mentions per topic and 10 seconds of modification time."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = (batch.groupBy("topic_name", floor_to(F.col("mtime"), TR.SLIDE_MS).alias("bucket"))
-                  .agg(F.count(F.lit(1)).alias("n"), F.max("mtime").alias("latest")))
-        keyed.land_batch(counts, f"{root}/{MTIME_COUNTS_DIR}", batch_id)
 
-    decoded = D.decoded(D.parse_feed(source.read(spark), STREAM_MENTION_INPUTS))
-    return _start(stream_mentions(decoded), MTIME_COUNTS_DIR, root, handle, trigger)
+def read_global_counters(spark: SparkSession, root: str) -> DataFrame:
+    """Global trend counters: every closed window added once."""
+    return TR.global_totals(read_windows(spark, root, False))
 
 
-def _mtime_counts(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("topic_name", "bucket").agg(
-        F.sum("n").alias("n"), F.max("latest").alias("latest"),
-        F.max(keyed.BATCH_COLUMN).alias(keyed.BATCH_COLUMN))
+def read_country_counters(spark: SparkSession, root: str) -> DataFrame:
+    return TR.country_totals(read_windows(spark, root, True))
 
 
 def read_mtime_windows(spark: SparkSession, root: str, delay: str,
                        threshold: int = TR.THRESHOLD) -> DataFrame:
     """Trending windows on modification time that ended ``delay`` or longer before the newest
     mention, with all mentions landed so far."""
-    counts = keyed.read_resolved(spark, f"{root}/{MTIME_COUNTS_DIR}", MTIME_COUNTS, _mtime_counts)
+    counts = _resolved(spark, root, MTIME_COUNTS_DIR)
     newest = F.timestamp_millis(F.max("latest"))
     closed = counts.agg(epoch_ms(newest - F.expr(f"INTERVAL '{delay}'"))).first()[0]
     return (TR.spread_buckets(counts, ["topic_name"])
@@ -268,58 +199,23 @@ def read_mtime_windows(spark: SparkSession, root: str, delay: str,
             .select("topic_name", "counter", "date"))
 
 
-def read_windows(spark: SparkSession, root: str, with_place: bool) -> DataFrame:
-    """Every emitted window (emitted once each), from the landed batches: compaction folds
-    windows into counters, and leaves the batches in place."""
-    out, schema = _window_output(with_place)
-    return keyed.read_batches(spark, f"{root}/{out}", schema).select(
-        *[f.name for f in schema.fields])
-
-
-def _window_output(with_place: bool) -> tuple[str, T.StructType]:
-    """Folder and schema of the windows."""
-    return ((COUNTRY_WINDOWS_DIR, schemas.TRENDING_BY_COUNTRY) if with_place
-            else (GLOBAL_WINDOWS_DIR, schemas.TRENDING_GLOBAL))
-
-
-def read_global_counters(spark: SparkSession, root: str) -> DataFrame:
-    """Stored global counters: every emitted window added once."""
-    return keyed.read_resolved(spark, f"{root}/{GLOBAL_WINDOWS_DIR}", schemas.TRENDING_GLOBAL,
-                               _global_counters).select("topic_name", "counter", "date")
-
-
-def read_country_counters(spark: SparkSession, root: str) -> DataFrame:
-    return keyed.read_resolved(spark, f"{root}/{COUNTRY_WINDOWS_DIR}",
-                               schemas.TRENDING_BY_COUNTRY, _country_counters).select(
-        *[f.name for f in schemas.TRENDING_BY_COUNTRY.fields])
-
-
 def compact_outputs(spark: SparkSession, root: str) -> dict[str, int]:
     """Fold every landed batch of each output under ``root`` into a new compacted base,
-    so readers touch one base plus the batches landed since. Window outputs are folded
-    into counters: once compacted, the base holds counters, not individual windows."""
-    folds = dict(OUTPUTS)
-    folds[GLOBAL_WINDOWS_DIR] = (schemas.TRENDING_GLOBAL, _global_counters)
-    folds[COUNTRY_WINDOWS_DIR] = (schemas.TRENDING_BY_COUNTRY, _country_counters)
-    folds[MTIME_COUNTS_DIR] = (MTIME_COUNTS, _mtime_counts)
-    done = {}
-    for out, (schema, fold) in folds.items():
-        try:
-            done[out] = keyed.compact(spark, f"{root}/{out}", schema, fold)
-        except AnalysisException as err:
-            if err.getCondition() != "PATH_NOT_FOUND":
-                raise
-    return done
+    so readers touch one base plus the batches landed since."""
+    return {out: keyed.compact(spark, f"{root}/{out}", output.schema, output.fold)
+            for out, output in OUTPUTS.items() if keyed.has_batches(spark, f"{root}/{out}")}
 
 
 # ---- the whole streaming job ---------------------------------------------------------------
 
 PARSED_DIR = "parsed"
+PARSED_BATCHES_DIR = "parsed_batches"
 PARSED_SCHEMA = T.StructType(list(schemas.DECODED.fields) + [
     T.StructField("value", T.StringType()), T.StructField("reason", T.StringType())])
+LIVE_OUTPUTS = (REJECTS_DIR, ARCHIVE_DIR, ATTENDANCE_DIR, TOPIC_COUNTS_DIR)
 
 
-def start_parse_stream(spark: SparkSession, source: StreamSource, root: str,
+def start_parse_stream(spark: SparkSession, source: FeedSource, root: str,
                        trigger: dict = LIVE_TRIGGER) -> StreamingQuery:
     """Parse each landed message once and append the rows, decoded or with their reject
     reason, to ``<root>/parsed`` through Spark's exactly-once file sink. The raw text
@@ -333,31 +229,23 @@ def start_parse_stream(spark: SparkSession, source: StreamSource, root: str,
 
 
 def read_parsed_stream(spark: SparkSession, root: str) -> DataFrame:
-    """The parsed rows as a stream; only files the sink committed are read.
-
-    A micro-batch takes whole parse batches. One of them is several files in no order of
-    arrival, and a cap on files would let the watermark pass rows that are still to come.
-    The backlog is bounded where raw messages are parsed."""
+    """The parsed rows as a stream; only files the sink committed are read."""
     return spark.readStream.schema(PARSED_SCHEMA).parquet(f"{root}/{PARSED_DIR}")
 
 
-def start_streaming_job(spark: SparkSession, source: StreamSource, root: str,
+def start_streaming_job(spark: SparkSession, source: FeedSource, root: str,
                         trigger: dict = LIVE_TRIGGER) -> list[StreamingQuery]:
-    """The live job. One query parses each message once; three queries read the parsed
-    rows: archive upsert, rejects and attendance per micro-batch, and the global and
-    per-country trend windows feeding the counters. Each checkpoints below ``root`` and
-    resumes from there after a restart.
+    """The live job. One query parses each message once; the other reads the parsed rows and
+    lands the archive, the rejects, attendance and the counts that trends are made of. Both
+    checkpoint below ``root`` and resume from there after a restart.
 
-    With a catch-up trigger the parse query finishes first, so the others see all of
-    its output; live, all four run side by side, the readers one batch behind."""
+    With a catch-up trigger the parse query finishes first, so the other sees all of its
+    output; live, both run side by side, the reader one batch behind."""
     parse = start_parse_stream(spark, source, root, trigger)
     if trigger.get("availableNow"):
         parse.awaitTermination()
     parsed = _when_written(parse, lambda: read_parsed_stream(spark, root))
-    core = _start(parsed, "core", root,
-                  _core_handler(root, (REJECTS_DIR, ARCHIVE_DIR, ATTENDANCE_DIR), True), trigger)
-    windows = [_start_windows(spark, parsed, True, root, place, trigger) for place in (False, True)]
-    return [parse, core, *windows]
+    return [parse, _start(parsed, "core", root, _core_handler(root, LIVE_OUTPUTS, True), trigger)]
 
 
 def _when_written(writer: StreamingQuery, open_output, poll_seconds: int = 5) -> DataFrame:

@@ -52,3 +52,18 @@ def test_archive_compaction_reruns_to_the_same_table(spark, data_root, scratch_d
     assert_same_rows(again, data_dir, statement("latest_rsvps"))
     landed = keyed.read_batches(spark, f"{scratch_dir}/landed", ingest.schemas.DECODED)
     assert landed.count() == ingest.feed_decode(spark, data_dir).count()
+
+
+def test_readers_do_not_list_batches_below_the_base(spark, scratch_dir, monkeypatch):
+    """Old batches may even be unreadable: only newer ones are looked at, also within their segment."""
+    monkeypatch.setattr(keyed, "SEGMENT_BATCHES", 3)
+    root = f"{scratch_dir}/counts"
+    for i in range(8):
+        keyed.land_batch(spark.createDataFrame([("a", 10**i)], SCHEMA), root, i)
+    assert keyed.compact(spark, root, SCHEMA, total_per_key, upto=4) == 4
+    for i in range(5):
+        spark.createDataFrame([("not", "parquet")]).write.mode("overwrite").csv(
+            f"{root}/segment={i // 3}/batch_id={i}")
+    assert resolved(spark, root) == [("a", 11_111_111)]
+    assert keyed.compact(spark, root, SCHEMA, total_per_key) == 7
+    assert resolved(spark, root) == [("a", 11_111_111)]

@@ -130,7 +130,7 @@ def test_compacted_outputs_fold_with_later_batches(spark, small_feed, scratch_di
     root = f"{scratch_dir}/out"
     _run_all(spark, source, root)
     first = S.compact_outputs(spark, root)
-    assert set(first) >= {S.ARCHIVE_DIR, S.REJECTS_DIR, S.ATTENDANCE_DIR, S.GLOBAL_WINDOWS_DIR}
+    assert set(first) >= {S.ARCHIVE_DIR, S.REJECTS_DIR, S.ATTENDANCE_DIR, S.TOPIC_COUNTS_DIR}
     assert S.compact_outputs(spark, root) == first
     for p in paths[3:]:
         os.link(p, f"{landing}/{os.path.basename(p)}")
