@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.operators.running import running_sums
+
 
 def member_event_clashes(archive: DataFrame, spans: DataFrame) -> DataFrame:
     """``(member_id, group_id, event_id, start_ms, end_ms, clashes)`` for each event that clashes
@@ -20,9 +22,9 @@ def member_event_clashes(archive: DataFrame, spans: DataFrame) -> DataFrame:
                      F.struct(F.col("end_ms").alias("at"), F.lit(False).alias("starts")))
     points = accepted.join(spans, ["group_id", "event_id"]).select("*", F.inline(bounds))
     # at one instant ends come first, as events that only touch don't clash
-    so_far = Window.partitionBy("member_id").orderBy("at", "starts")
-    started, ended = F.count_if("starts").over(so_far), F.count_if(~F.col("starts")).over(so_far)
-    counted = points.withColumn("met", F.when(F.col("starts"), -ended).otherwise(started))
+    begun = F.col("starts").cast("long")
+    points = running_sums(points, "member_id", ["at", "starts"], {"started": begun, "ended": 1 - begun})
+    counted = points.withColumn("met", F.when(F.col("starts"), -F.col("ended")).otherwise(F.col("started")))
     return (counted.groupBy("member_id", "group_id", "event_id", "start_ms", "end_ms")
             .agg((F.sum("met") - F.lit(1)).alias("clashes"))
             .where(F.col("clashes") > 0))

@@ -1,20 +1,11 @@
 """Communities of groups: connected components of the graph that links two groups when
 at least two distinct members said yes to both.
 
-Links without pair explosion. Listing every pair of groups a member said yes to costs
-the square of the member's degree, and one member may reply to a large share of all
-groups. Members are therefore split by degree:
-
-- a *light* member (at most ``heavy_degree`` groups) contributes its group pairs, and a
-  pair counted by two light members is a link;
-- for a *heavy* member ``h`` and any other member ``m``, every group both said yes to is
-  linked to every other such group (they share ``m`` and ``h``), so those groups are
-  joined in a star around their least id instead of pairwise.
-
-Every link has either two light shared members or a heavy one, and every edge produced
-is a link, so the components are exactly those of the full link graph. Work is bounded
-by ``heavy_degree`` times the yes pairs plus, per group, its members times its heavy
-members. Joins on a hot group or member rely on adaptive execution's skew splitting.
+Two groups and two members who are all linked appear as two paths between either the
+groups or the members (``bipartite``). In the first case the groups are linked directly.
+In the second, the two members share a set of groups, which are all linked with each
+other; a star around the least of them says as much. Every edge produced is a link, so the
+components are exactly those of the full link graph.
 
 The result labels every group with the least group id of its component.
 """
@@ -24,44 +15,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.operators.bipartite import GROUPS, MEMBERS, linked_paths
 from rollcall.operators.components import connected_components
 
-HEAVY_DEGREE = 64
-
 
-def yes_links(archive: DataFrame, heavy_degree: int = HEAVY_DEGREE) -> DataFrame:
+def yes_links(archive: DataFrame) -> DataFrame:
     """``(src, dst)`` edges whose connected components are those of the graph linking
     groups with at least two distinct members replying exactly ``yes`` to both."""
     yes = (archive.where(F.col("response") == F.lit("yes"))
-           .select(F.col("member.member_id").alias("m"), F.col("group.group_id").alias("g"))
+           .select(F.col("member.member_id").alias("member"), F.col("group.group_id").alias("group"))
            .distinct())
-    degree = yes.groupBy("m").agg(F.count(F.lit(1)).alias("degree"))
-    sized = yes.join(degree, "m")
-    light = sized.where(F.col("degree") <= F.lit(heavy_degree)).select("m", "g")
-    heavy = sized.where(F.col("degree") > F.lit(heavy_degree)).select(
-        F.col("m").alias("h"), "g")
-
-    pairs = (light.withColumnRenamed("g", "src")
-             .join(light.withColumnRenamed("g", "dst"), "m")
-             .where(F.col("src") < F.col("dst"))
-             .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("shared"))
-             .where(F.col("shared") >= F.lit(2))
-             .select("src", "dst"))
-
-    shared_with_heavy = yes.join(heavy, "g").where(F.col("m") != F.col("h"))
-    sets = (shared_with_heavy.groupBy("m", "h")
-            .agg(F.count(F.lit(1)).alias("n"), F.min("g").alias("hub"))
-            .where(F.col("n") >= F.lit(2)))
-    stars = (shared_with_heavy.join(sets, ["m", "h"])
-             .where(F.col("g") != F.col("hub"))
-             .select(F.col("hub").alias("src"), F.col("g").alias("dst")))
+    paths = linked_paths(yes)
+    shared = (paths.groupBy("side", "top", "low")
+              .agg(F.count(F.lit(1)).alias("n"), F.min("middle").alias("hub"))
+              .where(F.col("n") >= F.lit(2)))
+    pairs = shared.where(F.col("side") == GROUPS).select(F.col("top").alias("src"), F.col("low").alias("dst"))
+    stars = (paths.where(F.col("side") == MEMBERS).join(shared, ["side", "top", "low"])
+             .where(F.col("middle") != F.col("hub"))
+             .select(F.col("hub").alias("src"), F.col("middle").alias("dst")))
     return pairs.unionByName(stars)
 
 
-def group_communities(archive: DataFrame, heavy_degree: int = HEAVY_DEGREE) -> DataFrame:
+def group_communities(archive: DataFrame) -> DataFrame:
     """``(group_id, community, size)`` for every group in the archive."""
     nodes = archive.select(F.col("group.group_id").alias("node")).distinct()
-    linked = connected_components(yes_links(archive, heavy_degree))
+    linked = connected_components(yes_links(archive))
     labels = nodes.join(linked, "node", "left").select("node", F.coalesce("component", "node").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(

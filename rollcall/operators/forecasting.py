@@ -23,7 +23,8 @@ from rollcall.functions.columns import DAY_MS, HOUR_MS
 # Pseudo-count pulling a key's yes rate towards the overall rate: keys with few
 # training rows carry little evidence of their own.
 SMOOTHING = 5.0
-EARLY_HOURS = 6
+# Parts that an event's replies are dealt to.
+DEALT = 16
 
 
 def _key_history(train: DataFrame, key: str, label: str) -> DataFrame:
@@ -89,63 +90,64 @@ def predict_responses(archive: DataFrame, cutoff_ms: int) -> DataFrame:
         (F.col("mtime") >= F.lit(cutoff_ms)).alias("held_out"))
 
 
-def event_turnout(archive: DataFrame, pages: DataFrame | None = None,
-                  early_hours: int = EARLY_HOURS) -> DataFrame:
-    """Per event: its first RSVP instant, yes replies and RSVPs in the first
-    ``early_hours`` after it, final yes replies in the archive, and the RSVP limit
-    from the group's event lookup when known."""
-    rows = archive.select(F.col("event.event_id").alias("event_id"),
-                          F.col("group.group_id").alias("group_id"),
-                          "mtime", F.col("event.time").alias("event_time"),
-                          (F.col("response") == F.lit("yes")).alias("yes"))
-    starts = rows.groupBy("event_id").agg(F.min("mtime").alias("first_ms"))
-    early_end = F.col("first_ms") + F.lit(early_hours * HOUR_MS)
-    per_event = rows.join(starts, "event_id").groupBy("event_id").agg(
-        F.max("group_id").alias("group_id"),
-        F.min("first_ms").alias("first_ms"),
-        F.max("event_time").alias("event_time"),
-        F.count_if(F.col("yes") & (F.col("mtime") < early_end)).alias("early_yes"),
-        F.count_if(F.col("mtime") < early_end).alias("early_rsvps"),
+def event_turnout(history: DataFrame, early_ms: int = DAY_MS) -> DataFrame:
+    """Per event: its first reply's instant, its start, yes replies and all replies within ``early_ms`` of
+    the first, and all yes replies."""
+    # an event may have a large share of all replies, so its rows are dealt to several tasks
+    rows = history.select(
+        F.col("event.event_id").alias("event_id"), F.pmod(F.xxhash64("rsvp_id"), F.lit(DEALT)).alias("part"), "mtime",
+        F.col("event.time").alias("event_time"), (F.col("response") == F.lit("yes")).alias("yes"))
+    starts = rows.groupBy("event_id").agg(F.min("mtime").alias("first_ms"), F.max("event_time").alias("event_time"))
+    parts = starts.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(DEALT - 1).cast("long"))))
+    early = F.col("mtime") < F.col("first_ms") + F.lit(early_ms)
+    counted = rows.drop("event_time").join(parts, ["event_id", "part"]).groupBy("event_id", "part", "first_ms", "event_time").agg(
+        F.count_if(F.col("yes") & early).alias("early_yes"), F.count_if(early).alias("early_rsvps"),
         F.count_if("yes").alias("final_yes"))
-    if pages is not None:
-        limits = pages.select("group_id", F.explode("events").alias("e")).select(
-            F.col("e.id").alias("event_id"), F.col("e.rsvp_limit").alias("rsvp_limit")
-        ).groupBy("event_id").agg(F.max("rsvp_limit").alias("rsvp_limit"))
-        per_event = per_event.join(limits, "event_id", "left")
-    else:
-        per_event = per_event.withColumn("rsvp_limit", F.lit(None).cast("bigint"))
-    return per_event
-
-
-def forecast_turnout(turnout: DataFrame, cutoff_ms: int, open_ms: int) -> DataFrame:
-    """Forecast each event's final yes count: its early yes replies plus the replies
-    still to come, which a linear model predicts on a log scale from the early counts
-    (a few very large events would otherwise dominate a squared loss).
-
-    Events first seen from ``open_ms`` on are still collecting RSVPs: they are only
-    forecast (``split = 'open'``). Events first seen in ``[cutoff_ms, open_ms)`` are held
-    out; earlier events train the model."""
+    return counted.groupBy("event_id", "first_ms", "event_time").agg(
+        *(F.sum(c).alias(c) for c in ("early_yes", "early_rsvps", "final_yes")))
+
+
+def forecast_turnout(turnout: DataFrame, cutoff_ms: int) -> DataFrame:
+    """Forecast each event's final yes count from its early replies.
+
+    How many replies are still to come depends on how much of an event's life is left: the longer it is until
+    it starts, the smaller the share of the early ones. ``growth`` is that factor, learned for each number of
+    days ahead from the events that were over by ``cutoff_ms``. A linear model on a log scale (a few very
+    large events would otherwise dominate a squared loss) weighs it with the early counts.
+
+    Events whose first reply came at ``cutoff_ms`` or later are held out. Without any event to learn from, the
+    early count is the forecast."""
     lead_days = (F.col("event_time") - F.col("first_ms")) / F.lit(DAY_MS)
-    split = (F.when(F.col("first_ms") >= F.lit(open_ms), F.lit("open"))
-             .when(F.col("first_ms") >= F.lit(cutoff_ms), F.lit("held_out"))
-             .otherwise(F.lit("train")))
-    rows = turnout.select(
-        "event_id", "group_id", "first_ms", "early_yes", "early_rsvps", "final_yes",
-        split.alias("split"),
-        F.log1p(F.col("early_yes").cast("double")).alias("early_yes_d"),
-        F.log1p(F.col("early_rsvps").cast("double")).alias("early_rsvps_d"),
-        F.coalesce(F.sign(lead_days) * F.log1p(F.abs(lead_days)), F.lit(0.0)).alias("lead"),
-        F.col("rsvp_limit").isNotNull().cast("double").alias("has_limit"),
-        F.coalesce(F.log1p(F.col("rsvp_limit").cast("double")), F.lit(0.0)).alias("limit"),
+    events = turnout.withColumns({"lead_days": lead_days, "days": F.floor(lead_days)})
+    over = F.coalesce(F.col("event_time") < F.lit(cutoff_ms), F.lit(False))
+    known = events.where(over)
+    typical = known.agg(F.avg("lead_days"), F.sum("final_yes"), F.sum("early_yes")).first()
+    held_out = (F.col("first_ms") >= F.lit(cutoff_ms)).alias("held_out")
+    columns = ["event_id", "first_ms", "early_yes", "final_yes", held_out]
+    if typical[0] is None:
+        return events.select(*columns, F.col("early_yes").cast("double").alias("forecast"))
+    growth = (typical[1] + 1) / (typical[2] + 1)
+    by_days = known.groupBy("days").agg(((F.sum("final_yes") + SMOOTHING * growth) / (F.sum("early_yes") + SMOOTHING)).alias("growth"))
+    rows = events.join(by_days, "days", "left").select(
+        *columns, over.alias("over"),
+        F.log1p(F.col("early_yes").cast("double")).alias("early"),
+        F.log1p(F.col("early_rsvps").cast("double")).alias("replies"),
+        F.log1p(F.greatest(F.coalesce("lead_days", F.lit(typical[0])), F.lit(0.0))).alias("lead"),
+        F.log(F.coalesce("growth", F.lit(growth))).alias("growth"),
         F.log1p((F.col("final_yes") - F.col("early_yes")).cast("double")).alias("label"))
-    inputs = ["early_yes_d", "early_rsvps_d", "lead", "has_limit", "limit"]
     model = Pipeline(stages=[
-        VectorAssembler(inputCols=inputs, outputCol="features"),
+        VectorAssembler(inputCols=["early", "replies", "lead", "growth"], outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="label", regParam=0.01),
-    ]).fit(rows.where(F.col("split") == F.lit("train")))
-    out = model.transform(rows)
-    return out.select(
-        "event_id", "group_id", "first_ms", "early_yes", "early_rsvps",
-        (F.col("early_yes") + F.greatest(F.expm1(F.col("prediction")), F.lit(0.0)))
-        .alias("forecast_yes"),
-        "final_yes", "split")
+    ]).fit(rows.where("over"))
+    to_come = F.greatest(F.expm1("prediction"), F.lit(0.0))
+    return model.transform(rows).select("event_id", "first_ms", "early_yes", "final_yes", "held_out",
+                                        (F.col("early_yes") + to_come).alias("forecast"))
+
+
+def turnout_errors(forecasts: DataFrame) -> DataFrame:
+    """One row: the mean error of the forecasts of held-out events, and that of the rule that an event's
+    early count grows as those of all others did on average."""
+    growth = forecasts.where("NOT held_out").agg((F.sum("final_yes") / F.sum("early_yes")).alias("growth"))
+    held = forecasts.where("held_out").crossJoin(F.broadcast(growth))  # one row
+    return held.agg(F.count(F.lit(1)).alias("events"), F.avg(F.abs(F.col("forecast") - F.col("final_yes"))).alias("error"),
+                    F.avg(F.abs(F.col("early_yes") * F.col("growth") - F.col("final_yes"))).alias("rule_error"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.operators.archive import ARRIVAL_ORDER
+from rollcall.operators.running import running_sums
 
 INPUT_COLUMNS = ["seq", "arrival_ts", "rsvp_id", "response", "guests", "event_id"]
 
@@ -23,5 +24,4 @@ def headcount_history(decoded: DataFrame) -> DataFrame:
     taken_back = F.struct(F.col("old.event_id").alias("event_id"), (-F.col("old.change")).alias("change"))
     changes = rows.withColumn("old", old).select("seq", "arrival_ts", F.inline(F.array("new", taken_back)))
     changes = changes.groupBy("event_id", "seq", "arrival_ts").agg(F.sum("change").alias("change")).where("change <> 0")
-    so_far = Window.partitionBy("event_id").orderBy(*ARRIVAL_ORDER).rowsBetween(Window.unboundedPreceding, 0)
-    return changes.withColumn("headcount", F.sum("change").over(so_far))
+    return running_sums(changes, "event_id", list(ARRIVAL_ORDER), {"headcount": F.col("change")})

@@ -51,11 +51,10 @@ def attendance_by_country_hourly(spark: SparkSession, data_dir: str) -> DataFram
     return I.attendance_by_country_hourly(read_archive(spark, data_dir))
 
 
-def group_member_communities(spark: SparkSession, data_dir: str,
-                             heavy_degree: int = C.HEAVY_DEGREE) -> DataFrame:
+def group_member_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Communities of groups linked by two or more members who say yes to both."""
     shared_dir(spark)
-    return C.group_communities(read_archive(spark, data_dir), heavy_degree)
+    return C.group_communities(read_archive(spark, data_dir))
 
 
 def reject_counts_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
-"""Learning jobs over the archive: response prediction and event turnout forecasts.
+"""Learning jobs: response prediction over the archive, event turnout forecasts and group
+recommendations over archived RSVPs to past events.
 
-Both hold out the newest ``holdout_days`` UTC days of the archive: models learn from
-what came before and every row is scored, with held-out rows marked."""
+All learn from what came before an instant and are measured on what came after it."""
 
 from __future__ import annotations
 
@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.columns import DAY_MS, utc_day_start
 from rollcall.operators import forecasting as FC
-from rollcall.operators import profiles as P
-from rollcall.sources.tables import read_archive, read_event_bodies
+from rollcall.operators import recommending as RC
+from rollcall.sources.tables import read_archive, read_history
+
+# 2024-04-08 UTC, two thirds into the RSVPs to past events.
+HISTORY_CUTOFF_MS = 1_712_534_400_000
 
 
 def holdout_cutoff(rows: DataFrame, time_col: str, holdout_days: int) -> int:
@@ -26,14 +29,22 @@ def response_prediction(spark: SparkSession, data_dir: str, holdout_days: int =
     return FC.predict_responses(archive, holdout_cutoff(archive, "mtime", holdout_days))
 
 
-def event_turnout_forecast(spark: SparkSession, data_dir: str, early_hours: int = FC.EARLY_HOURS,
-                           holdout_days: int = 2, settle_days: int = 2) -> DataFrame:
-    """Each event's forecast final yes count from its first ``early_hours`` of RSVPs.
+def event_turnout_forecast(spark: SparkSession, data_dir: str, cutoff_ms: int = HISTORY_CUTOFF_MS) -> DataFrame:
+    """Each event's final yes count, forecast from the replies of its first day. ``turnout_errors`` says
+    how far off the forecasts are."""
+    return FC.forecast_turnout(FC.event_turnout(read_history(spark, data_dir)), cutoff_ms)
 
-    Events first seen in the newest ``settle_days`` UTC days are still open; the
-    ``holdout_days`` before them are held out; earlier events train the model."""
-    archive = read_archive(spark, data_dir)
-    pages = P.event_pages(read_event_bodies(spark, data_dir))
-    turnout = FC.event_turnout(archive, pages, early_hours).persist()
-    open_ms = holdout_cutoff(turnout, "first_ms", settle_days)
-    return FC.forecast_turnout(turnout, open_ms - holdout_days * DAY_MS, open_ms)
+
+def group_recommendations(spark: SparkSession, data_dir: str, cutoff_ms: int = HISTORY_CUTOFF_MS) -> DataFrame:
+    """Ten groups to recommend to each member, learned from the replies before ``cutoff_ms``."""
+    return RC.recommend_groups(read_history(spark, data_dir).where(F.col("mtime") < F.lit(cutoff_ms)))
+
+
+def recommendation_hits(spark: SparkSession, data_dir: str, cutoff_ms: int = HISTORY_CUTOFF_MS) -> DataFrame:
+    """How many of the groups that members said yes to after ``cutoff_ms`` were recommended to them, and how
+    many the most popular groups would have met: one row for each ``list``."""
+    history = read_history(spark, data_dir)
+    past, later = history.where(F.col("mtime") < F.lit(cutoff_ms)), history.where(F.col("mtime") >= F.lit(cutoff_ms))
+    lists = {"recommended": RC.recommend_groups(past), "popular": RC.popular_groups(past)}
+    found = [RC.hits(rows, past, later).select(F.lit(name).alias("list"), "targets", "hits") for name, rows in lists.items()]
+    return found[0].unionByName(found[1])

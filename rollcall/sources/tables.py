@@ -12,6 +12,7 @@ from rollcall.session import table_path
 
 FEED_TABLE = "rsvp_feed"
 ARCHIVE_TABLE = "rsvp_index"
+HISTORY_TABLE = "rsvp_history"
 PROFILE_BODIES_TABLE = "group_profile_responses"
 EVENT_BODIES_TABLE = "group_event_responses"
 
@@ -26,6 +27,11 @@ def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.RSVP).parquet(table_path(data_dir, ARCHIVE_TABLE))
 
 
+def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived RSVPs to past events, whose replies are complete; same records as the archive."""
+    return spark.read.schema(schemas.RSVP).parquet(table_path(data_dir, HISTORY_TABLE))
+
+
 def read_profile_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.LOOKUP).parquet(table_path(data_dir, PROFILE_BODIES_TABLE))
 

@@ -5,11 +5,14 @@ from __future__ import annotations
 
 import json
 import math
+import random
 from collections import Counter, defaultdict
 
 import duckdb
 import pytest
 
+from rollcall.operators.bipartite import linked_paths
+from rollcall.operators.communities import group_communities
 from rollcall.plans import ingest, insights, trends
 
 
@@ -104,9 +107,25 @@ def _union_find_communities(index_rows, min_shared=2):
     return {g: (min(c), len(c)) for c in members.values() for g in c}
 
 
-@pytest.mark.parametrize("heavy_degree", [1, 3, 64, 10_000])
-def test_communities_match_union_find(spark, data_root, index_rows, heavy_degree):
+def test_communities_match_union_find(spark, data_root, index_rows):
     want = _union_find_communities(index_rows)
-    got = {r.group_id: (r.community, r.size) for r in insights.group_member_communities(
-        spark, f"{data_root}/sf0.01", heavy_degree=heavy_degree).collect()}
+    got = {r.group_id: (r.community, r.size) for r in
+           insights.group_member_communities(spark, f"{data_root}/sf0.01").collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_paths_find_shared_groups_without_pairing_all(spark, seed):
+    """Members and groups of very different size: components are exact, and the paths made stay within the
+    sum, over links, of the smaller number of links of their two nodes."""
+    rng = random.Random(seed)
+    members = [(m, rng.choice([1, 2, 3, 40])) for m in range(120)] + [(120, 150), (121, 150)]
+    links = {(m, min(int(rng.paretovariate(0.4)) - 1, 199)) for m, n in members for _ in range(n)}
+    rows = [(g, None, m, "yes") for m, g in links]
+    archive = spark.createDataFrame([(r, (m,), (g,)) for g, _, m, r in rows],
+                                    "response string, member struct<member_id: long>, group struct<group_id: long>")
+    got = {r.group_id: (r.community, r.size) for r in group_communities(archive).collect()}
+    assert got == _union_find_communities(rows)
+    degree = {side: Counter(link[side] for link in links) for side in (0, 1)}
+    bound = sum(min(degree[0][m], degree[1][g]) for m, g in links)
+    assert linked_paths(spark.createDataFrame(list(links), "member long, group long")).count() <= bound
