@@ -36,14 +36,26 @@ def parse(text: Column) -> Column:
     return F.get(F.transform(F.array(wrapped), whole), F.lit(0))
 
 
+def _in_braces(text: Column) -> Column:
+    trimmed = F.btrim(text, F.lit(JSON_BLANKS))
+    return F.startswith(trimmed, F.lit("{")) & F.endswith(trimmed, F.lit("}"))
+
+
 def is_single_object(text: Column, parsed: Column) -> Column:
     """True when the text parsed and is one JSON object with nothing after it."""
-    trimmed = F.btrim(text, F.lit(JSON_BLANKS))
-    return (
-        parsed.isNotNull()
-        & F.startswith(trimmed, F.lit("{"))
-        & F.endswith(trimmed, F.lit("}"))
-    )
+    return parsed.isNotNull() & _in_braces(text)
+
+
+def is_one_object(text: Column) -> Column:
+    """True when the text is one JSON object with nothing after it, from its tokens alone.
+
+    A reader stops at the end of the value it was asked for, so the text is put where something must
+    follow it: in a list and in an object. Whatever a text may hold after its first value fits one of
+    them at most.
+    """
+    in_list = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    in_object = F.get_json_object(F.concat(F.lit('{"text":'), text, F.lit(',"end":0}')), "$.end") == "0"
+    return F.coalesce(_in_braces(text) & in_list & in_object, F.lit(False))
 
 
 def json_kind(parsed: Column, path: str) -> Column:

@@ -145,13 +145,13 @@ _ID_TEXT = r"^-?[0-9]+\z"
 
 
 def rsvp_id_of(text: Column) -> Column:
-    """The top-level ``rsvp_id`` of a text that is one JSON object, without decoding its fields.
+    """The top-level ``rsvp_id`` of a text that is one JSON object; no other field is decoded.
 
     An integer, or text holding only an optional minus sign and digits, that fits a
     bigint; anything else gives null.
     """
     raw = F.get_json_object(text, "$.rsvp_id")
-    return F.when(raw.rlike(_ID_TEXT) & J.is_single_object(text, J.parse(text)), raw.try_cast("bigint"))
+    return F.when(raw.rlike(_ID_TEXT) & J.is_one_object(text), raw.try_cast("bigint"))
 
 
 def shard_of(rsvp_id: Column, shards: int) -> Column:

@@ -9,16 +9,15 @@ archive, so the jobs are reproducible; pass the current instant for a live run.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollcall import schemas
-from rollcall.functions.columns import DAY_MS
+from rollcall.functions.columns import DAY_MS, utc_day_start
 from rollcall.operators import archive as A
 from rollcall.operators import decode as D
 from rollcall.operators import rollups as R
-from rollcall.session import fresh_dir
+from rollcall.session import fresh_dir, stored
 from rollcall.sinks import keyed
 from rollcall.sources.tables import read_archive, read_feed
 
@@ -140,21 +139,30 @@ def backfill_runs(first_run_ms: int = BACKFILL_FIRST_RUN_MS, days: int = BACKFIL
     return [first_run_ms + d * DAY_MS for d in range(days)]
 
 
+def versions_at(decoded: DataFrame, runs: list[int]) -> DataFrame:
+    """The rows of the archive that each of ``runs`` would find modified on its UTC day, with the instant
+    in ``run``.
+
+    A version is in the archive from when it landed until the next version of its RSVP lands, so the
+    archive of every run comes from one pass over the versions."""
+    next_version = F.lead("arrival_ts").over(Window.partitionBy("rsvp_id").orderBy(*A.ARRIVAL_ORDER))
+
+    def found_at(run_ms: int) -> Column:
+        run = F.timestamp_millis(F.lit(run_ms))
+        current = (F.col("arrival_ts") <= run) & (F.col("until").isNull() | (F.col("until") > run))
+        return F.when(current & (F.col("mtime") >= F.lit(utc_day_start(run_ms))), F.lit(run_ms))
+
+    runs_of_row = F.array_compact(F.array(*map(found_at, runs)))
+    return decoded.withColumn("until", next_version).withColumn("run", F.explode(runs_of_row)).drop("until")
+
+
 def snapshot_backfill(spark: SparkSession, data_dir: str, runs: list[int] | None = None,
                       out_dir: str | None = None) -> DataFrame:
     """Rebuild the daily group snapshots of past runs from the raw feed. Each run's rows
-    are written under their own date, so rerunning a run replaces only that run.
-
-    The feed is decoded once and kept (memory, then local disk; a lost executor's share
-    is decoded again); each run then resolves its own archive from it, since the
-    archive as of an instant depends on that instant."""
-    out = out_dir or fresh_dir(spark, "snapshot-backfill")
-    decoded = D.decode_feed(read_feed(spark, data_dir), R.SNAPSHOT_INPUTS).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    for run_ms in runs or backfill_runs():
-        landed = decoded.where(F.col("arrival_ts") <= F.timestamp_millis(F.lit(run_ms)))
-        archive = A.nest(A.latest_versions(landed))
-        rows = R.group_snapshot_stored(R.today(archive, run_ms), run_ms)
-        keyed.write_partition(rows, f"{out}/group_snapshots", "date", run_ms)
-    decoded.unpersist()
+    are written under their own date, so rerunning a run replaces only that run."""
+    out, runs = out_dir or fresh_dir(spark, "snapshot-backfill"), runs or backfill_runs()
+    found = stored(versions_at(D.decode_feed(read_feed(spark, data_dir), R.SNAPSHOT_INPUTS + ["arrival_ts", "seq"]), runs), "versions")
+    for run_ms in runs:
+        archive = A.nest(found.where(F.col("run") == F.lit(run_ms)).drop("run"))
+        keyed.write_partition(R.group_snapshot_stored(archive, run_ms), f"{out}/group_snapshots", "date", run_ms)
     return read_group_snapshots(spark, out)

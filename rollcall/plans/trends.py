@@ -7,7 +7,6 @@ the live job counts each micro-batch. Windows run on arrival time.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,6 +15,7 @@ from rollcall import schemas
 from rollcall.operators import archive as A
 from rollcall.operators import attendance as AT
 from rollcall.operators import decode as D
+from rollcall.operators import rollups as R
 from rollcall.operators import trending as TR
 from rollcall.session import fresh_dir
 from rollcall.sinks import keyed
@@ -85,28 +85,27 @@ def rsvp_backfill_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Replay the whole landed feed as one batch: write the archive, the rejects, stored
     attendance and both trend counter tables; return the global counters.
 
-    The feed is decoded once and kept (memory, then local disk) while the five outputs
-    read it; a lost executor's share is decoded again from the landed files. The raw
-    text is kept only on rejected rows. Every table is written with overwrite, so
+    Each message is parsed once; the parsed rows are written to ``parsed``, and the five outputs
+    read what they need of them. Mentions are counted once per place; the global trends add these
+    counts up. The raw text is kept only on rejected rows. Every table is written with overwrite, so
     running the job twice leaves the same tables."""
     out = out_dir or fresh_dir(spark, "rsvp-backfill")
-    parsed = D.parse_feed(read_feed(spark, data_dir))
-    parsed = parsed.withColumn(
-        "value", F.when(F.col("reason").isNotNull(), F.col("value"))
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = D.parse_feed(read_feed(spark, data_dir)).withColumn(
+        "value", F.when(F.col("reason").isNotNull(), F.col("value")))
+    keyed.write_table(parsed, f"{out}/parsed")
+    parsed = keyed.read_table(spark, f"{out}/parsed", parsed.schema)
     decoded = D.decoded(parsed)
     keyed.write_table(D.rejects(parsed), f"{out}/rejects")
-    keyed.write_table(A.latest_versions(decoded), f"{out}/rsvps")
+    keyed.write_table(A.nest(A.latest_versions(decoded)), f"{out}/rsvps")
     keyed.write_table(AT.keep_one_per_key(AT.attendance(decoded)), f"{out}/attendance_by_country")
-    keyed.write_table(TR.global_totals(TR.trending_windows(TR.mentions(decoded))),
-                      f"{out}/trending_global")
-    keyed.write_table(
-        TR.country_totals(TR.trending_country_windows(TR.mentions(decoded, with_place=True))),
-        f"{out}/trending_by_country")
-    parsed.unpersist()
+    counts = TR.place_counts(parsed)
+    keyed.write_table(counts, f"{out}/topic_counts")
+    counts = keyed.read_table(spark, f"{out}/topic_counts", counts.schema)
+    keyed.write_table(TR.global_totals(TR.windows_from_counts(counts, False)), f"{out}/trending_global")
+    keyed.write_table(TR.country_totals(TR.windows_from_counts(counts, True)), f"{out}/trending_by_country")
     return keyed.read_table(spark, f"{out}/trending_global", schemas.TRENDING_GLOBAL)
 
 
 def read_backfilled_archive(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The archive written by ``rsvp_backfill_job``, one row per rsvp_id."""
-    return keyed.read_table(spark, f"{out_dir}/rsvps", schemas.RSVP_FLAT)
+    """The archive written by ``rsvp_backfill_job``, one flat row per rsvp_id."""
+    return R.flatten(keyed.read_table(spark, f"{out_dir}/rsvps", schemas.RSVP))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollcall.functions import json_fields as J
-from rollcall.operators.decode import rsvp_id_of
+from rollcall.operators.decode import feed_rejects, rsvp_id_of
 from rollcall.plans import daily
 from rollcall.sinks import keyed
 from rollcall.sources.tables import read_feed
@@ -24,6 +24,10 @@ from rollcall.sources.tables import read_feed
     ('{"rsvp_id": 1} junk}', False, None),
     ('{"rsvp_id": 1} trailing', False, None),
     ("", False, None),
+    # texts that close the brackets they might be put in
+    ('{"rsvp_id": 1},"end":0}', False, None),
+    ('{"rsvp_id": 1},0] {}', False, None),
+    ('{"rsvp_id": 1}] {}', False, None),
 ])
 def test_only_one_json_object_counts(spark, text, whole, rsvp_id):
     rows = spark.createDataFrame([(text,)], "text string").withColumn("parsed", J.parse(F.col("text")))
@@ -46,3 +50,11 @@ def test_rewriting_a_run_without_rows_empties_only_that_run(spark, scratch_dir):
         keyed.write_partition(rows.where(F.col("date") == value), scratch_dir, "date", value)
     keyed.write_partition(rows.where("false"), scratch_dir, "date", 10)
     assert [tuple(r) for r in keyed.read_table(spark, scratch_dir, rows.schema).collect()] == [(2, 20)]
+
+
+def test_repeated_keys_make_a_message_malformed(spark):
+    """Readers of such an object disagree on what it says, so it is not decoded; its id still tells its shard."""
+    text = '{"rsvp_id": 1, "guests": 1, "guests": 2}'
+    feed = spark.createDataFrame([(1, dt.datetime(2024, 5, 6), text)], "seq long, arrival_ts timestamp, value string")
+    assert [r.reason for r in feed_rejects(feed).collect()] == ["malformed"]
+    assert feed.select(rsvp_id_of(F.col("value"))).head()[0] == 1
