@@ -30,15 +30,24 @@ SEARCH_WIDTH = 160
 
 
 class SmallWorldGraph:
-    """Hierarchical navigable small-world graph over the rows of ``vectors``."""
+    """Hierarchical navigable small-world graph over the rows of ``vectors``.
+
+    Distances are computed in single precision, so vectors are first moved to around 0 and scaled to 1."""
 
     def __init__(self, vectors: np.ndarray) -> None:
-        self.vectors = np.ascontiguousarray(vectors, np.float32)
+        self.scale = float(np.abs(vectors).max()) or 1.0  # squares of very large numbers are out of range
+        self.middle = (vectors / self.scale).mean(axis=0)
+        self.spread = float(np.abs(vectors / self.scale - self.middle).max()) or 1.0
+        self.vectors = self.placed(vectors)
         self.squares = np.einsum("ij,ij->i", self.vectors, self.vectors)
         self.seen = np.zeros(len(vectors), bool)
         self.layers: list[np.ndarray] = []
         self.entry = self.top = 0
 
+    def placed(self, vectors: np.ndarray) -> np.ndarray:
+        """Vectors as the graph holds them."""
+        return np.ascontiguousarray((vectors / self.scale - self.middle) / self.spread, np.float32)
+
     @classmethod
     def built(cls, vectors: np.ndarray, seed: int = 0) -> SmallWorldGraph:
         """A graph with every vector added."""
@@ -164,18 +173,20 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = 10) -> Dat
     must be copies, and count once.
     """
     shared_dir(vectors.sparkSession)  # checkpoints need a folder
-    usable = [t.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).dropDuplicates(["vec_id"]) for t in (vectors, queries)]
+    known = [t.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).dropDuplicates(["vec_id"]) for t in (vectors, queries)]
     # of equal vectors, a query can ask for no more than the first ones and perhaps its own
     first = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
-    entries = usable[0].withColumn("place", first).where(F.col("place") <= neighbours + 1)
+    entries = known[0].withColumn("place", first).where(F.col("place") <= neighbours + 1)
     entries = entries.groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
     entries = entries.withColumn("length", F.size("embedding")).checkpoint()
     counts = entries.groupBy("length").agg(F.ceil(F.count("*") / SHARD_VECTORS).alias("shards"))
     dealt = entries.join(counts, "length").withColumn("shard", F.pmod(F.xxhash64("embedding"), F.col("shards")).cast("int"))
-    graphs = dealt.select("length", "shard", "embedding", "ids").groupBy("length", "shard").applyInPandas(_build_shard, _SHARD).checkpoint()
+    # a graph takes long to build for its few bytes, so shards are dealt to as many tasks as there are
+    shards = int(counts.agg(F.sum("shards")).first()[0] or 1)
+    graphs = dealt.select("length", "shard", "embedding", "ids").repartition(shards, "length", "shard").groupBy("length", "shard").applyInPandas(_build_shard, _SHARD).checkpoint()
 
-    blocks = max(1, -(-usable[1].count() // QUERY_BLOCK))
-    asked = usable[1].select("vec_id", "embedding", F.size("embedding").alias("length"), F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"))
+    blocks = max(1, -(-known[1].count() // QUERY_BLOCK))
+    asked = known[1].select("vec_id", "embedding", F.size("embedding").alias("length"), F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"))
     asked = asked.join(graphs.select("length", "shard"), "length")
     asked = asked.toDF(*asked.columns)  # both sides of the search stem from the graphs
     searched = graphs.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
@@ -187,7 +198,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = 10) -> Dat
             points = np.frombuffer(stored["points"], np.float64).reshape(-1, stored["length"])
             graph = SmallWorldGraph.stored(points, stored["layers"], stored["entry"])
             for query_id, query in zip(block["vec_id"], block["embedding"]):
-                rows = graph.search(query.astype(np.float32), max(SEARCH_WIDTH, 2 * neighbours))
+                rows = graph.search(graph.placed(query), max(SEARCH_WIDTH, 2 * neighbours))
                 exact = np.sqrt(((points[rows] - query) ** 2).sum(axis=1))
                 near = sorted((d, i) for d, row in zip(exact, rows) for i in stored["ids"][row] if i != query_id)
                 found += [(query_id, i, d) for d, i in near[:neighbours]]

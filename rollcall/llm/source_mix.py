@@ -41,18 +41,18 @@ def source_targets(sizes: DataFrame, share: float, most: float) -> DataFrame:
 def _round_part(part: pd.DataFrame) -> pd.DataFrame:
     """Decide all documents of a part but one at most. ``chance`` is 0 or 1 for the decided ones."""
     part = part.sort_values(["draw", "doc_id"], ignore_index=True)
-    chance, size, draw = part["chance"].to_numpy(copy=True), part["size"].to_numpy(np.float64), part["draw"].to_numpy()
+    chance, size, coin = part["chance"].to_numpy(copy=True), part["size"].to_numpy(np.float64), part["coin"].to_numpy()
     open_row = -1
     for row in np.flatnonzero((chance > 0) & (chance < 1)):
         if size[row] == 0:  # it has no words to give
-            chance[row] = float(draw[row] < chance[row])
+            chance[row] = float(coin[row] < chance[row])
         elif open_row < 0:
             open_row = row
         else:
             a, b = open_row, row
             ratio = size[b] / size[a]
             rise, fall = min(1 - chance[a], chance[b] * ratio), min(chance[a], (1 - chance[b]) * ratio)
-            step = rise if draw[row] * (rise + fall) < fall else -fall
+            step = rise if coin[row] * (rise + fall) < fall else -fall
             full = (1 - chance[a] <= chance[b] * ratio) if step > 0 else (chance[a] <= (1 - chance[b]) * ratio)
             if full:  # the open document is decided, and this one goes on
                 chance[a], chance[b] = float(step > 0), min(1.0, max(0.0, chance[b] - step / ratio))
@@ -63,9 +63,10 @@ def _round_part(part: pd.DataFrame) -> pd.DataFrame:
     return part.assign(chance=chance)
 
 
-def _draw(seed: int, level: int) -> Column:
-    """A document's random number, from 0 to 1, when it meets others on a level."""
-    return F.pmod(F.xxhash64("doc_id", F.lit(seed), F.lit(level)), F.lit(1 << 52)) / F.lit(float(1 << 52))
+def _random(seed: int, level: int) -> dict[str, Column]:
+    """A document's random numbers from 0 to 1 on a level: ``draw`` tells whom it meets, ``coin`` who
+    gives. One number for both would favour those that come late in the order."""
+    return {use: F.pmod(F.xxhash64("doc_id", F.lit(seed), F.lit(level), F.lit(use)), F.lit(1 << 52)) / F.lit(float(1 << 52)) for use in ("draw", "coin")}
 
 
 def mix_sources(documents: DataFrame, weights: DataFrame, share: float = 1.5, most: float = 2.0, seed: int = 0) -> DataFrame:
@@ -87,7 +88,7 @@ def mix_sources(documents: DataFrame, weights: DataFrame, share: float = 1.5, mo
     average = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     rows = sized.join(sources, F.col("source").eqNullSafe(F.col("of"))).select(
         "doc_id", "source", "size", "source_size", "target", F.floor(average).cast("int").alias("certain"),
-        (average - F.floor(average)).alias("chance"), _draw(seed, 0).alias("draw"),
+        (average - F.floor(average)).alias("chance"), *(c.alias(use) for use, c in _random(seed, 0).items()),
         F.pmod(F.xxhash64("doc_id", F.lit("part")), F.ceil(F.col("rows") / PART_ROWS)).cast("int").alias("part"))
     done, level = None, 0
     while True:
@@ -97,8 +98,8 @@ def mix_sources(documents: DataFrame, weights: DataFrame, share: float = 1.5, mo
         decided = rounded.where("chance IN (0, 1)")
         done = decided if done is None else done.unionByName(decided)
         level, parts = level + 1, -(-parts // PART_ROWS)
-        rows = rounded.where("chance > 0 AND chance < 1").withColumns({"part": F.floor(F.col("part") / PART_ROWS).cast("int"), "draw": _draw(seed, level)})
-    # the last open document of each source goes where it brings the source nearer to its target
-    last = rounded.withColumn("chance", F.when(F.col("chance") >= 0.5, 1.0).otherwise(0.0))
+        rows = rounded.where("chance > 0 AND chance < 1").withColumns({"part": F.floor(F.col("part") / PART_ROWS).cast("int"), **_random(seed, level)})
+    # each source has one open document at most
+    last = rounded.withColumn("chance", (_random(seed, level + 1)["coin"] < F.col("chance")).cast("double"))
     mixed = last if done is None else done.unionByName(last)
     return mixed.select("doc_id", "source", "size", "source_size", "target", (F.col("certain") + F.col("chance")).cast("int").alias("copies"))

@@ -2,8 +2,8 @@
 
 Prose is full of common words, while menus, headers and junk are not. A signature is the chain of
 content words that follows a common word, so it is taken where there is prose. A fingerprint is the
-set of a text's signatures. Sets are put into classes by their length, and only sets of the same or
-neighbouring classes are compared, as others cannot be similar.
+set of a text's signatures. Where only similar sets matter, they are put into classes by their length, and
+only sets of the same or neighbouring classes are compared.
 """
 
 from __future__ import annotations
@@ -22,9 +22,6 @@ ANCHORS = (
 ).split()
 CHAIN = 2
 
-#: Similarity below which sets count as having nothing in common.
-LEAST_LIKENESS = 0.05
-
 _MARK = "\u0001"
 
 
@@ -47,14 +44,17 @@ def fingerprint(found: Column) -> Column:
     return F.array_join(F.transform(found, F.hex), "")
 
 
-def length_class(found: Column, least: float = LEAST_LIKENESS) -> Column:
+def length_class(found: Column, least: float) -> Column:
     """Sets whose classes are two or more apart have a Jaccard similarity below ``least``."""
     return F.floor(F.log(F.size(found)) / math.log(1 / least))
 
 
-def likeness(one: Column, other: Column, least: float = LEAST_LIKENESS) -> Column:
-    """Jaccard similarity of two sets of signatures, 0 if it is below ``least``."""
+def likeness(one: Column, other: Column, least: float = 0.0) -> Column:
+    """Jaccard similarity of two sets of signatures. With ``least``, sets that are less alike count as
+    0, and those whose lengths say so are not compared."""
     shared = F.size(F.array_intersect(one, other))
     jaccard = shared / (F.size(one) + F.size(other) - shared)
+    if not least:
+        return jaccard
     near = F.abs(length_class(one, least) - length_class(other, least)) <= 1
     return F.when(near, F.when(jaccard >= least, jaccard).otherwise(0.0)).otherwise(0.0)

@@ -24,10 +24,8 @@ NGRAM_SIZES = (4, 5, 6)
 #: Zero vectors averaged in with each text, so that a short text needs more than a chance n-gram.
 NEUTRAL_NGRAMS = 400
 
-#: Bounds on the labelled sample that the model is fitted on: rows of each class, and characters
-#: of one text. Scoring has no such bounds.
+#: Labelled rows of each class that the model is fitted on, at most. Scoring has no such bounds.
 SAMPLE_TOXIC_ROWS, SAMPLE_CLEAN_ROWS = 2000, 4000
-SAMPLE_TEXT_CHARS = 50_000
 
 EPOCHS = 4
 BATCH = 32
@@ -116,12 +114,13 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
 def train(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit a model on documents (``doc_id``, ``text``) whose ``labels`` say ``toxic`` 0 or 1.
 
-    The sample is bounded by ``SAMPLE_TOXIC_ROWS``, ``SAMPLE_CLEAN_ROWS`` and ``SAMPLE_TEXT_CHARS`` and chosen by a
-    hash of ``doc_id``, so that reruns fit the same model. A document labelled twice counts as
-    toxic if any label says so; null labels and null texts are left out.
+    The sample is bounded by ``SAMPLE_TOXIC_ROWS`` and ``SAMPLE_CLEAN_ROWS``, which count documents that there
+    are, and chosen by a hash of ``doc_id``, so that reruns fit the same model. Its texts are taken whole. A
+    document labelled twice counts as toxic if any label says so; null labels and null texts are left out.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    texts = documents.where(F.length("text") <= SAMPLE_TEXT_CHARS).select("doc_id", "text")
+    texts = documents.where("text IS NOT NULL").select("doc_id", "text")
+    known = known.join(texts.select("doc_id"), "doc_id", "left_semi")
     order = F.xxhash64("doc_id"), F.col("doc_id")
     bounds = {"toxic >= 1": SAMPLE_TOXIC_ROWS, "toxic < 1": SAMPLE_CLEAN_ROWS}
     chosen = [known.where(test).orderBy(*order).limit(rows) for test, rows in bounds.items()]

@@ -111,6 +111,15 @@ def test_mix_meets_targets_and_is_repeatable(spark, monkeypatch):
     assert math.isclose(sum(f[0].target for f in by_source.values()), 1.5 * total)
 
 
+def test_mix_is_fair_to_documents_of_any_size(spark):
+    """Each document is due 0.3 times. Two thousand sources of six documents are as many trials."""
+    rows = [(6 * s + i, f"s{s}", 10 if i < 3 else 100) for s in range(2000) for i in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size int")
+    weights = docs.select("source", F.lit(1).alias("weight")).distinct()
+    taken = source_mix.mix_sources(docs, weights, share=0.3).groupBy("size").agg(F.avg("copies").alias("share")).collect()
+    assert len(taken) == 2 and all(abs(r.share - 0.3) < 0.02 for r in taken)
+
+
 def test_mix_of_nothing_is_empty(spark):
     docs = spark.createDataFrame([], "doc_id long, source string, size int")
     assert source_mix.mix_sources(docs, queries.ranked_weights(docs)).collect() == []
@@ -176,6 +185,16 @@ def test_toxicity_finds_unseen_spellings(spark):
     assert toxicity.train(docs.where("false"), labels).scores(pa.array(["x"]))[0] < 0.01
 
 
+def test_toxic_documents_may_all_be_long(spark):
+    # the insult is made up for the test
+    rng = random.Random(12)
+    texts = [words(rng, 30) if i % 2 else words(rng, 13_000) + " vile grobnik " * 400 for i in range(60)]
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(60)] + [(i, i % 2) for i in range(1000, 9000)], "doc_id long, toxic int")
+    docs = documents(spark, texts)
+    found = toxicity.score(docs, toxicity.train(docs, labels)).collect()
+    assert all((r.toxicity >= 0.5) == (r.doc_id % 2 == 0) for r in found)
+
+
 # ---- neighbours
 
 
@@ -196,6 +215,16 @@ def test_neighbours_match_brute_force(spark):
     assert [i for i, _ in got[400]] == list(range(401, 411))
 
 
+@pytest.mark.parametrize("middle, spread", [(100, 0.01), (0, 1e20), (1e20, 1e17)])
+def test_neighbours_of_vectors_far_from_zero(spark, middle, spread):
+    points = middle + spread * np.random.default_rng(4).normal(size=(1000, 16))
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in neighbours.nearest(table, table.where("vec_id % 50 = 0"), 10).collect()}
+    apart = {q: np.abs((points - points[q]) / spread) for q in range(0, 1000, 50)}
+    exact = {(q, int(i)) for q, d in apart.items() for i in np.argsort((d**2).sum(axis=1))[1:11]}
+    assert len(found & exact) >= 0.9 * len(exact)
+
+
 def test_more_neighbours_than_the_usual_search_width(spark):
     points = np.random.default_rng(5).normal(size=(400, 6)).tolist()
     table = spark.createDataFrame(list(enumerate(points)), "vec_id long, embedding array<double>")
@@ -275,7 +304,7 @@ def test_fingerprints_compare_by_signatures(spark):
         spot_signatures.signatures(F.col("a")).alias("a"), spot_signatures.signatures(F.col("b")).alias("b")).collect()
     for r in rows:
         jaccard = len(set(r.a) & set(r.b)) / len(set(r.a) | set(r.b))
-        assert math.isclose(r.likeness, jaccard if jaccard >= spot_signatures.LEAST_LIKENESS else 0)
+        assert math.isclose(r.likeness, jaccard)
     assert rows[0].likeness == 1 and 0.4 < rows[1].likeness < 0.6 and [r.likeness for r in rows[2:]] == [0, 1, 0]
 
 

@@ -36,5 +36,11 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark, scratch_dir):
     assert sorted((str(r.doc_id), str(r.text)) for r in left) == sorted((str(i), str(text)) for i, text in [rows[3], rows[4], *rows[6:]])
 
 
+def test_mix_counts_rows_whatever_their_ids(spark, scratch_dir):
+    rows = [(None if i % 2 else i % 100, "one two three four five", "en", f"s{i % 3}", 23) for i in range(3000)]
+    mixed = corpus_pipeline.mix_sources(spark, spark.createDataFrame(rows, COLUMNS), scratch_dir)
+    assert abs(mixed.count() - 4500) <= 3 and mixed.columns == ["doc_id", "text", "lang", "source", "n_chars"]
+
+
 def test_stages_take_an_empty_table(spark, scratch_dir):
     assert all(docs.count() == 0 for docs in _run(spark, [], scratch_dir, []).values())
