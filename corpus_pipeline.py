@@ -42,12 +42,13 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents as often as a mix of one and a half times their words takes them, which may be
     twice or not at all."""
-    sized = docs.select("doc_id", "source", word_count().alias("size"))
+    key, copies = free_name(docs, "row_key"), free_name(docs, "copies")
+    # rows are mixed, not ids, which may be null or repeated; stored, as another run might number them otherwise
+    rows = stored(docs.withColumn(key, F.monotonically_increasing_id()), "numbered")
+    sized = rows.select(F.col(key).alias("doc_id"), "source", word_count().alias("size"))
     mixed = source_mix.mix_sources(sized, ranked_weights(sized), share=1.5, most=2.0)
-    copies = free_name(docs, "copies")
-    taken = mixed.groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias(copies)).where(F.col(copies) > 0)
-    both = docs.select(*(F.col(c) for c in docs.columns)).join(taken, docs["doc_id"].eqNullSafe(taken["taken_id"]))
-    return both.withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(*(docs[c] for c in docs.columns))
+    taken = mixed.where("copies > 0").select(F.col("doc_id").alias(key), F.col("copies").alias(copies))
+    return rows.join(taken, key).withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(docs.columns)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
