@@ -33,33 +33,46 @@ _BSD_DISCLAIMER = (
     "HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
 )
 
-#: Usual notices, and the full texts of short licences: SPDX identifier and text.
+#: SPDX identifiers that files may bear in a tag.
+TAGGED = (
+    "MIT MIT-0 Apache-2.0 Apache-1.1 BSD-2-Clause BSD-3-Clause BSD-4-Clause ISC Zlib Unlicense 0BSD BSL-1.0 MPL-1.1 MPL-2.0 EPL-1.0 EPL-2.0 "
+    "GPL-2.0 GPL-2.0-only GPL-2.0-or-later GPL-3.0 GPL-3.0-only GPL-3.0-or-later LGPL-2.1 LGPL-2.1-only LGPL-2.1-or-later LGPL-3.0 LGPL-3.0-only "
+    "LGPL-3.0-or-later AGPL-3.0 AGPL-3.0-only AGPL-3.0-or-later CC0-1.0 CC-BY-4.0 CC-BY-SA-4.0 CC-BY-NC-4.0 CC-BY-NC-SA-4.0 CC-BY-ND-4.0 CC-BY-NC-ND-4.0"
+).split()
+
+_GNU_HEADER = " is free software{} you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation"
+
+#: Usual notices, and the full texts of short licences: SPDX identifier, text, and the words that tell
+#: it from similar notices, which a passage must hold as they are.
 TEMPLATES = [
-    ("MIT", _MIT),
-    ("BSD-2-Clause", _BSD_CONDITIONS + _BSD_DISCLAIMER),
-    ("BSD-3-Clause", _BSD_CONDITIONS + _BSD_THIRD + _BSD_DISCLAIMER),
-    ("LGPL", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
-    ("LGPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
-    ("AGPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation"),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "This project is licensed under the terms of the MIT license."),
-    ("MIT", _PERMISSION),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"),
-    ("LGPL", "This work is licensed under the GNU Lesser General Public License."),
-    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("BSD", _REDISTRIBUTION),
-    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
-    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("MIT", _MIT, ""),
+    ("BSD-2-Clause", _BSD_CONDITIONS + _BSD_DISCLAIMER, ""),
+    ("BSD-3-Clause", _BSD_CONDITIONS + _BSD_THIRD + _BSD_DISCLAIMER, ""),
+    ("GPL", "This program" + _GNU_HEADER.format(":", ""), "GNU General Public"),
+    ("LGPL", "This program" + _GNU_HEADER.format(":", "Lesser "), "Lesser General Public"),
+    ("LGPL", "This library" + _GNU_HEADER.format(";", "Lesser "), "Lesser General Public"),
+    ("AGPL", "This program" + _GNU_HEADER.format(":", "Affero "), "Affero General Public"),
+    ("MIT", "Released under the MIT License.", "the MIT License"),
+    ("MIT", "This project is licensed under the terms of the MIT license.", "the MIT license"),
+    ("MIT", _PERMISSION, ""),
+    ("BSD", "Released under the BSD License.", "the BSD License"),
+    ("BSD", "This project is licensed under the terms of the BSD license.", "the BSD license"),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0.", "Apache License, Version 2.0"),
+    ("Apache-1.1", "Licensed under the Apache License, Version 1.1.", "Apache License, Version 1.1"),
+    ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0", "LICENSE-2.0"),
+    ("GPL", "This work is licensed under the GNU General Public License.", "GNU General Public"),
+    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3.", "GNU General Public License, version 3"),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2.", "GNU General Public License, version 2"),
+    ("LGPL", "This work is licensed under the GNU Lesser General Public License.", "Lesser General Public"),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3.", "Affero General Public License, version 3"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "v. 2.0"),
+    ("BSD", _REDISTRIBUTION, ""),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted", ""),
+    *((f"CC-{kind}-4.0", f"Licensed under CC {kind} 4.0.", f"CC {kind} 4.0") for kind in ("BY", "BY-SA", "BY-NC", "BY-NC-SA", "BY-ND", "BY-NC-ND")),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License.", "Attribution 4.0"),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work", ""),
+    ("Unlicense", "This is free and unencumbered software released into the public domain.", ""),
+    *((tag, f"SPDX-License-Identifier: {tag}", f"Identifier: {tag}") for tag in TAGGED),
 ]
 
 
@@ -69,19 +82,20 @@ def bigrams(text: Column) -> Column:
     return F.regexp_extract_all(words, F.lit(r"(?<![^ ])(?=([^ ]+ [^ ]+))"), F.lit(1))
 
 
-def find_licences(documents: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, least: float = LEAST_DICE) -> DataFrame:
+def find_licences(documents: DataFrame, templates: list[tuple[str, str, str]] = TEMPLATES, least: float = LEAST_DICE) -> DataFrame:
     """``doc_id``, ``licence``, ``dice``, ``first_word`` (from 0) and ``words`` of the notices in the
     ``text`` of ``documents``.
 
     A passage starts with a bigram of the template, spans at most as many as the template has, and
-    ends with the last that they share. Of passages that overlap only the best is returned: the one with
+    ends with the last that they share. It must hold the words that tell the template from others. Of passages that overlap only the best is returned: the one with
     the most shared bigrams, less those that only it or only the template has, then the greatest ``dice``, then the first licence by
     name. A notice that stands in several places is returned for each. Null texts, and texts
     of under two words, have none. Rows without ``doc_id`` are left out; rows that share one must be
     copies, and count once.
     """
     spark = documents.sparkSession
-    known = spark.createDataFrame([(i, *t) for i, t in enumerate(templates)], "template int, licence string, notice string")
+    known = spark.createDataFrame([(i, *t) for i, t in enumerate(templates)], "template int, licence string, notice string, telling string")
+    telling = known.select("template", bigrams(F.col("telling")).alias("telling"))
     known = known.withColumn("notice", bigrams(F.col("notice"))).withColumn("most", F.size("notice"))
     known = known.withColumn("notice", F.array_distinct("notice")).withColumn("length", F.size("notice"))
     known = known.select("template", "licence", "length", "most", F.explode("notice").alias("bigram"))
@@ -94,8 +108,9 @@ def find_licences(documents: DataFrame, templates: list[tuple[str, str]] = TEMPL
     passage = whole.orderBy((F.col("place").cast("long") * 1_000_000 / F.col("most")).cast("long")).rangeBetween(0, 999_999)
     fewest = F.lit(least) / (2 - F.lit(least)) * F.col("length")
     found = found.where(F.length("bigram") > 0).withColumn("in_text", F.size(F.collect_set("bigram").over(whole))).where(F.col("in_text") >= fewest)
-    found = found.withColumns({"shared": F.size(F.collect_set("bigram").over(passage)), "spanned": F.max("place").over(passage) - F.col("place") + 1})
-    found = found.withColumn("dice", 2 * F.col("shared") / (F.col("length") + F.col("spanned"))).where(F.col("dice") >= least)
+    found = found.withColumns({"met": F.collect_set("bigram").over(passage), "spanned": F.max("place").over(passage) - F.col("place") + 1})
+    found = found.withColumn("shared", F.size("met")).withColumn("dice", 2 * F.col("shared") / (F.col("length") + F.col("spanned"))).where(F.col("dice") >= least)
+    found = found.join(F.broadcast(telling), "template").where(F.size(F.array_except("telling", "met")) == 0)
     # best first; each is taken unless it overlaps one that was taken before
     passages = F.array_sort(F.collect_list(F.struct((F.col("spanned") + F.col("length") - 3 * F.col("shared")).alias("cost"), (-F.col("dice")).alias("unlike"), "licence", "place", "spanned")))
     found = found.groupBy("doc_id").agg(passages.alias("passages"))

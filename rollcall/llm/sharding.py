@@ -71,13 +71,15 @@ def shard_documents(documents: DataFrame, shards: int) -> DataFrame:
     ``slot``, which numbers a shard's rows from 0 without gaps.
 
     Rows of equal ``group`` are linked; a null group links nothing. Null sizes count as 0. A group
-    is split only if it is larger than the room of every shard. The same rows get the same shards in
+    is split only if it is larger than the room of every shard. Existing columns ``shard`` and ``slot`` are replaced. The same rows get the same shards in
     any partitioning.
     """
     spark = documents.sparkSession
     shared_dir(spark)  # checkpoints need a folder
     part = F.floor(_draw("part") * PARTS).cast("int")
-    rows = documents.withColumns({"size": F.coalesce("size", F.lit(0)).cast("long"), "part": part}).checkpoint()
+    # other columns travel as one, so that their names don't matter
+    others = [c for c in documents.columns if c not in ("doc_id", "size", "group", "shard", "slot")]
+    rows = documents.select("doc_id", F.coalesce("size", F.lit(0)).cast("long").alias("size"), "group", F.struct(*others).alias("others"), part.alias("part")).checkpoint()
     full = (rows.agg(F.sum("size")).head()[0] or 0) / shards
     groups = rows.where("group IS NOT NULL").groupBy("group").agg(F.count("*").alias("members"), F.sum("size").alias("size"), F.min("doc_id").alias("doc_id"))
     groups = groups.where("members > 1").drop("members").withColumn("part", part).checkpoint()
@@ -95,9 +97,10 @@ def shard_documents(documents: DataFrame, shards: int) -> DataFrame:
     whole = tied.where("size(pieces) = 1").withColumn("shard", F.col("pieces")[0]["shard"])
     split = _running(tied.where("size(pieces) > 1"), F.col("size"), ["group"])
     split = split.withColumn("shard", F.expr("coalesce(get(filter(pieces, p -> p.upto > before + size / 2), 0), element_at(pieces, -1)).shard")).drop("before")
-    others = tied.where("pieces IS NULL").join(small.select("group", "shard"), "group", "left").unionByName(rows.where("group IS NULL"), allowMissingColumns=True)
-    linked = whole.unionByName(split).unionByName(others).drop("pieces").checkpoint()
+    single = tied.where("pieces IS NULL").join(small.select("group", "shard"), "group", "left").unionByName(rows.where("group IS NULL"), allowMissingColumns=True)
+    linked = whole.unionByName(split).unionByName(single).drop("pieces").checkpoint()
 
     free = _dealt(linked.where("shard IS NULL").drop("shard"), [max(0.0, room) for room in rooms])
     sharded = linked.where("shard IS NOT NULL").unionByName(free).checkpoint()
-    return _running(sharded, F.lit(1), ["shard"]).withColumnRenamed("before", "slot").drop("part")
+    numbered = _running(sharded, F.lit(1), ["shard"]).withColumnRenamed("before", "slot")
+    return numbered.select("doc_id", "size", "group", "others.*", "shard", "slot")

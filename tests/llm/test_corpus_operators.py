@@ -147,11 +147,28 @@ def test_mix_of_nothing_is_empty(spark):
     ('db_pwd = "!#%&/()=?!"', ["literal"]),
     ('sort_key = "lastname"', []),
     ("a b c: d", []),
+    ('db_pwd = "hunter\\"dog"', ["literal"]),
+    ('db_pwd = """hunter\ndog"""', ["literal"]),
+    ('db_pwd =\n    "hunterdog"', ["literal"]),
+    ('db_pwd: str = /* old */ "hunterdog"', ["literal"]),
+    ("<password>hunterdog</password>", ["literal"]),
+    ('config.setPassword("hunterdog")', ["literal"]),
+    ("db_pwd = k\nk = 'hunterdog'", ["literal"]),
+    ("k = j; j = k; db_pwd = k", []),
+    ('{"db_pwd": "hunterdog", "other": 1}', ["literal"]),
+    ('token_count = "thousand"', []),
+    ('password_hint = "my first dog"', []),
+    ('The secret: "never give up"', []),
 ])
 def test_secret_kinds(text, kinds):
     assert [kind for kind, _, _ in secrets.find_secrets(text)] == kinds
 
 
+def test_escapes_and_lines_belong_to_the_literal():
+    text = 'db_pwd = """hunter\n\\"dog"""'
+    assert [text[a:b] for _, a, b in secrets.find_secrets(text)] == ['hunter\n\\"dog']
+
+
 def test_scan_and_redaction(spark):
     texts = [*ODD_TEXTS, "é password=abcdef12 é"]
     docs = documents(spark, texts)
@@ -269,6 +286,15 @@ def test_a_group_larger_than_a_shard_cuts_no_other(spark):
     assert max(sizes.values()) - min(sizes.values()) <= 40
 
 
+def test_other_columns_may_bear_any_name(spark):
+    names = ["start", "before", "pieces", "part", "others", "sum", "slot", "shard"]
+    rows = [(i, 10, f"g{i // 3}", *[f"own{i}"] * len(names)) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, size long, group string, " + ", ".join(f"{n} string" for n in names))
+    found = sharding.shard_documents(docs, 4)
+    assert sorted(found.columns) == sorted(docs.columns)
+    assert all(r[n] == f"own{r.doc_id}" for r in found.collect() for n in names[:-2])
+
+
 def test_pairs_stay_together_without_single_documents(spark):
     groups, sizes = shards_of_groups(spark, [(i, 10, f"pair{i // 2}") for i in range(4000)], 8)
     assert all(len(found) == 1 for found in groups.values())
@@ -320,6 +346,18 @@ def test_licences_in_running_text(spark):
     assert found[first, "MIT"][2:] == (1.0, 50, 5)
 
 
+def test_names_and_versions_tell_licences_apart(spark):
+    texts = {
+        "This project is licensed under the terms of the BSD license.": ["BSD"], "Licensed under the Apache License, Version 1.1.": ["Apache-1.1"],
+        "This work is licensed under the GNU General Public License.": ["GPL"], "Licensed under CC BY-NC-SA 4.0.": ["CC-BY-NC-SA-4.0"],
+        "// SPDX-License-Identifier: MIT\nint x;": ["MIT"], "# SPDX-License-Identifier: GPL-2.0-only": ["GPL-2.0-only"],
+        "Licensed under the Acme License, Version 2.0.": [], "This project is licensed under the terms of the Acme license.": []}
+    found = defaultdict(list)
+    for r in licences.find_licences(documents(spark, list(texts))).collect():
+        found[r.doc_id].append(r.licence)
+    assert {text: found[i] for i, text in enumerate(texts)} == texts
+
+
 def test_the_best_licence_wins_where_notices_overlap(spark):
     header = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version 3"
     texts = [header.format(""), header.format("Lesser "), header.format("Affero "), licences._BSD_CONDITIONS + licences._BSD_DISCLAIMER,
