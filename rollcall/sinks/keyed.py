@@ -130,10 +130,15 @@ def _unfolded(spark: SparkSession, root: str, schema: T.StructType, upto: int |
     return base.unionByName(_read_partitioned(spark, root, paths, _with_batch(schema))) if paths else base
 
 
+def read_rows(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The rows that ``read_resolved`` folds, for readers that add them up in another way."""
+    return _unfolded(spark, root, schema, newest_base(spark, root))
+
+
 def read_resolved(spark: SparkSession, root: str, schema: T.StructType, fold: Fold) -> DataFrame:
     """One row per key: the newest compacted base folded with the batches after it.
     ``schema`` excludes ``batch_id``; the fold sees that column and must keep it."""
-    return fold(_unfolded(spark, root, schema, newest_base(spark, root)))
+    return fold(read_rows(spark, root, schema))
 
 
 def compact(spark: SparkSession, root: str, schema: T.StructType, fold: Fold,

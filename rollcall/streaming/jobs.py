@@ -173,7 +173,8 @@ def read_attendance(spark: SparkSession, root: str) -> DataFrame:
 
 def read_windows(spark: SparkSession, root: str, with_place: bool) -> DataFrame:
     """Every trending window that ended by the greatest arrival, globally or per place."""
-    counts = _resolved(spark, root, TOPIC_COUNTS_DIR)
+    # windows add the batches' counts up themselves
+    counts = keyed.read_rows(spark, f"{root}/{TOPIC_COUNTS_DIR}", TOPIC_COUNTS)
     newest = counts.agg(F.max("latest")).first()[0]
     return TR.windows_from_counts(counts, with_place).where(F.col("date") <= F.lit(newest))
 
