@@ -301,6 +301,26 @@ def test_pairs_stay_together_without_single_documents(spark):
     assert max(sizes.values()) - min(sizes.values()) <= 40
 
 
+def test_linked_documents_move_to_their_neighbours(spark):
+    rng = random.Random(8)
+    # forty circles of friends of fifty documents: four links in five stay inside
+    pairs = [(i, rng.randrange(i // 50 * 50, i // 50 * 50 + 50) if rng.random() < 0.8 else rng.randrange(2000)) for i in range(2000) for _ in range(5)]
+    docs = spark.createDataFrame([(i, 10, f"g{i}" if i % 50 else None) for i in range(2000)], "doc_id long, size long, group string")
+    links = spark.createDataFrame([*pairs, (None, 1), (7, None), (7, 7), (1, 99999)], "src long, dst long")
+    found = sharding.shard_documents(docs, 4, links).collect()
+    shard, sizes = {r.doc_id: r.shard for r in found}, Counter(r.shard for r in found)
+    assert sorted(shard) == list(range(2000)) and max(sizes.values()) - min(sizes.values()) <= 30
+    cut = sum(shard[a] != shard[b] for a, b in pairs) / len(pairs)
+    assert cut < 0.55  # at random it would be three in four
+
+
+def test_copies_stay_together_when_links_are_given(spark):
+    docs = spark.createDataFrame([(i, 10, f"pair{i // 2}" if i < 1000 else None) for i in range(2000)], "doc_id long, size long, group string")
+    links = spark.createDataFrame([(i, (i + 2) % 1000) for i in range(1000)], "src long, dst long")
+    shard = {r.doc_id: r.shard for r in sharding.shard_documents(docs, 4, links).collect()}
+    assert len(shard) == 2000 and all(shard[i] == shard[i + 1] for i in range(0, 1000, 2))
+
+
 # ---- chats
 
 
