@@ -106,6 +106,21 @@ def listed_event_ids(bodies: DataFrame) -> DataFrame:
         "group_id", F.col("e.id").alias("event_id"))
 
 
+def _integer(value: Column) -> Column:
+    """A variant's value if it is an integer, else null."""
+    return F.when(J.json_kind(value, "$") == F.lit(J.INTEGER), J.field(value, "$", "bigint"))
+
+
+def event_limits(bodies: DataFrame) -> DataFrame:
+    """``(event_id, rsvp_limit)``: the least integer above 0 that usable event bodies give as the limit of
+    an event, beyond the first page too. Events without one are left out."""
+    parsed = _parsed(bodies).where(_body_problem(profile=False).isNull())
+    listed = J.field(F.col(_BODY), "$.results", "array<struct<id:string,rsvp_limit:variant>>")
+    limits = parsed.select(F.explode(listed).alias("e")).select(
+        F.col("e.id").alias("event_id"), _integer(F.col("e.rsvp_limit")).alias("rsvp_limit"))
+    return limits.where("rsvp_limit > 0").groupBy("event_id").agg(F.min("rsvp_limit").alias("rsvp_limit"))
+
+
 def event_spans(bodies: DataFrame) -> DataFrame:
     """``(group_id, event_id, start_ms, end_ms)`` of the events in usable event bodies, beyond the
     first page too. Of elements with one id the first counts; an event whose time or duration is
@@ -113,12 +128,9 @@ def event_spans(bodies: DataFrame) -> DataFrame:
     parsed = _parsed(bodies).where(_body_problem(profile=False).isNull())
     listed = J.field(F.col(_BODY), "$.results", "array<struct<id:string,time:variant,duration:variant>>")
 
-    def integer(value: Column) -> Column:
-        return F.when(J.json_kind(value, "$") == F.lit(J.INTEGER), J.field(value, "$", "bigint"))
-
     events = parsed.select("group_id", F.posexplode(listed).alias("place", "e")).select(
         "group_id", "place", F.col("e.id").alias("event_id"),
-        F.struct(integer(F.col("e.time")).alias("time"), integer(F.col("e.duration")).alias("duration")).alias("span"))
+        F.struct(_integer(F.col("e.time")).alias("time"), _integer(F.col("e.duration")).alias("duration")).alias("span"))
     first = events.groupBy("group_id", "event_id").agg(F.min_by("span", "place").alias("span"))
     return first.where("span.time IS NOT NULL AND span.duration > 0").select(
         "group_id", "event_id", F.col("span.time").alias("start_ms"),

@@ -30,7 +30,11 @@ def common_names(mentions: DataFrame) -> DataFrame:
     """``(topic_name, common_name, mentions)`` for each distinct name in ``mentions``: the common
     name is the topic's most mentioned spelling, the least by code point among equals."""
     # names are folded after counting, once each
-    counts = mentions.groupBy("topic_name").agg(F.count(F.lit(1)).alias("mentions"))
+    return name_counted(mentions.groupBy("topic_name").agg(F.count(F.lit(1)).alias("mentions")))
+
+
+def name_counted(counts: DataFrame) -> DataFrame:
+    """``common_names`` of names whose ``mentions`` are counted already."""
     spellings = Window.partitionBy("topic")
     best = F.min(F.struct(-F.col("mentions"), "topic_name")).over(spellings)
     return (counts.withColumn("topic", _folded("topic_name"))

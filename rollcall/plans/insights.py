@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollcall.operators import clashes
 from rollcall.operators import communities as C
 from rollcall.operators import decode as D
-from rollcall.operators import headcounts
+from rollcall.operators import headcounts, histories
 from rollcall.operators import insights as I
-from rollcall.operators import profiles, spellings
+from rollcall.operators import map_tiles, profiles, rising, rollups, sellouts, spellings
 from rollcall.operators import trending as TR
 from rollcall.session import shared_dir
 from rollcall.sources.tables import read_archive, read_event_bodies, read_feed
@@ -76,3 +77,25 @@ def event_headcount_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of a topic in the feed with the topic's common name."""
     return spellings.common_names(TR.mentions(D.decode_feed(read_feed(spark, data_dir), TR.MENTION_INPUTS)))
+
+
+def event_sellouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events whose headcount reached their limit, and whether they are still full."""
+    return sellouts.event_sellouts(event_headcount_history(spark, data_dir), profiles.event_limits(read_event_bodies(spark, data_dir)))
+
+
+def group_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From when until when each name, place and topic list of a group held."""
+    return histories.group_history(D.decode_feed(read_feed(spark, data_dir), histories.INPUT_COLUMNS))
+
+
+def attendance_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yes replies, people and groups per web map tile and zoom level."""
+    return map_tiles.attendance_map(rollups.flatten(read_archive(spark, data_dir)))
+
+
+def rising_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topics mentioned far more often in an hour than in the day before."""
+    feed = read_feed(spark, data_dir)
+    start = feed.agg(F.ceil(F.unix_micros(F.min("arrival_ts")) / 1000)).head()[0]
+    return rising.rising_topics(TR.mentions(D.decode_feed(feed, TR.MENTION_INPUTS)), start)

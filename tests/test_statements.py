@@ -50,6 +50,10 @@ CASES = [
     (insights.reject_counts_by_hour, "hourly_reject_counts"),
     (insights.member_event_clashes, "clashing_events"),
     (insights.event_headcount_history, "headcount_changes"),
+    (insights.event_sellouts, "full_events"),
+    (insights.group_history, "group_description_runs"),
+    (insights.attendance_map, "map_tile_attendance"),
+    (ingest.member_erasure, "feed_without_member"),
     (daily.group_snapshot_as_of, "feed_group_snapshot_as_of"),
     (daily.event_snapshot_as_of, "feed_event_snapshot_as_of"),
 ]
