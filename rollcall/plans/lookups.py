@@ -17,9 +17,13 @@ from rollcall.sinks import keyed
 from rollcall.sources.tables import read_archive, read_event_bodies, read_profile_bodies
 
 
-def group_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each group's profile: the first profile of its lookup response."""
-    return P.profiles(read_profile_bodies(spark, data_dir))
+def group_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each group's profile: the first profile of its lookup response. Responses without one are
+    written to the table ``profile_rejects`` in ``out_dir``, with the reason."""
+    bodies = read_profile_bodies(spark, data_dir)
+    out = out_dir or fresh_dir(spark, "group-profiles")
+    keyed.write_table(P.lookup_rejects(bodies, bodies.limit(0)), f"{out}/profile_rejects")
+    return P.profiles(bodies)
 
 
 def group_event_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +32,7 @@ def group_event_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_profiles_with_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.with_events(group_profiles(spark, data_dir), group_event_pages(spark, data_dir))
+    return P.with_events(P.profiles(read_profile_bodies(spark, data_dir)), group_event_pages(spark, data_dir))
 
 
 def profile_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +72,7 @@ def snapshot_with_profile(spark: SparkSession, data_dir: str,
     """The run's stored group snapshot with the group's profile members, rating and
     category; null when the group has no usable profile."""
     snapshot = R.group_snapshot_stored(R.today(read_archive(spark, data_dir), run_ms), run_ms)
-    profile = group_profiles(spark, data_dir).select(
+    profile = P.profiles(read_profile_bodies(spark, data_dir)).select(
         "group_id", F.col("members").alias("profile_members"), "rating", "category_name")
     return snapshot.join(profile, "group_id", "left").select(
         *snapshot.columns, "profile_members", "rating", "category_name")

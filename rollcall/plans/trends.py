@@ -8,7 +8,6 @@ the live job counts each micro-batch. Windows run on arrival time.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollcall import schemas
@@ -17,6 +16,7 @@ from rollcall.operators import attendance as AT
 from rollcall.operators import decode as D
 from rollcall.operators import rollups as R
 from rollcall.operators import trending as TR
+from rollcall.plans.ingest import parse_once
 from rollcall.session import fresh_dir
 from rollcall.sinks import keyed
 from rollcall.sources.tables import read_feed
@@ -90,12 +90,8 @@ def rsvp_backfill_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     counts up. The raw text is kept only on rejected rows. Every table is written with overwrite, so
     running the job twice leaves the same tables."""
     out = out_dir or fresh_dir(spark, "rsvp-backfill")
-    parsed = D.parse_feed(read_feed(spark, data_dir)).withColumn(
-        "value", F.when(F.col("reason").isNotNull(), F.col("value")))
-    keyed.write_table(parsed, f"{out}/parsed")
-    parsed = keyed.read_table(spark, f"{out}/parsed", parsed.schema)
+    parsed = parse_once(spark, data_dir, out)
     decoded = D.decoded(parsed)
-    keyed.write_table(D.rejects(parsed), f"{out}/rejects")
     keyed.write_table(A.nest(A.latest_versions(decoded)), f"{out}/rsvps")
     keyed.write_table(AT.keep_one_per_key(AT.attendance(decoded)), f"{out}/attendance_by_country")
     counts = TR.place_counts(parsed)

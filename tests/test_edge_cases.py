@@ -250,3 +250,16 @@ def test_profiles_take_the_first_profile_and_quarantine_the_rest(spark):
         20, 10, sum(range(20)), 101)
     assert (stats[2].events_listed, stats[2].upcoming, stats[2].yes_rsvps, stats[2].next_time) == (
         0, 0, 0, None)
+
+
+def test_decoding_keeps_what_it_leaves_out(spark, data_root, scratch_dir):
+    from rollcall.plans import ingest, lookups
+
+    data_dir = f"{data_root}/odd"
+    decoded = ingest.feed_decode(spark, data_dir, scratch_dir)
+    rejects = spark.read.parquet(f"{scratch_dir}/rejects")
+    assert sorted(rejects.collect(), key=str) == sorted(ingest.feed_rejects(spark, data_dir).collect(), key=str)
+    assert decoded.count() + rejects.count() == ingest.read_feed(spark, data_dir).count()
+    lookups.group_profiles(spark, data_dir, scratch_dir)
+    wanted = lookups.profile_rejects(spark, data_dir).where("source = 'profile'")
+    assert sorted(spark.read.parquet(f"{scratch_dir}/profile_rejects").collect()) == sorted(wanted.collect())

@@ -7,7 +7,9 @@ import re
 
 import pytest
 
+from rollcall.operators import decode
 from rollcall.plans import daily, ingest, insights, lookups, trends
+from rollcall.sources.tables import read_feed
 
 
 def executed(df) -> str:
@@ -29,8 +31,10 @@ def test_archive_scan_reads_only_used_columns(spark, data_root):
 
 
 def test_each_message_is_parsed_once(spark, data_root):
-    plan = executed(ingest.feed_decode(spark, f"{data_root}/sf0.01"))
-    assert plan.count("parseJson(") == 1
+    data_dir = f"{data_root}/sf0.01"
+    assert executed(decode.decode_feed(read_feed(spark, data_dir))).count("parseJson(") == 1
+    # the job returns what it has written, without parsing it again
+    assert "parseJson(" not in executed(ingest.feed_decode(spark, data_dir))
 
 
 @pytest.mark.parametrize("job", [
