@@ -2,11 +2,12 @@
 qualifying windows add up to.
 
 Windows are 5 minutes wide and slide every 10 seconds, aligned to the epoch and
-half-open, so a mention lies in 30 windows. In batch, mentions are first counted per
-10-second bucket; each bucket count is then spread to the 30 windows that contain the
-bucket and summed. Both steps are hash aggregates keyed by topic *and* time, so a topic
-that takes a third of all mentions is still spread over many reducers, and the 30-fold
-expansion applies to bucket counts rather than to raw mentions.
+half-open, so a mention lies in 30 windows. Mentions are first counted per 10-second
+bucket. A window's count then only changes where a bucket enters or leaves it, so it is
+the running sum of two changes per bucket, and the rows of single windows are made last,
+of the runs that are kept. What is shuffled and sorted grows with the buckets, not with
+their 30 windows. Running sums start anew each hour: a topic that takes a third of all
+mentions is still spread over many reducers, and none of them holds its whole history.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from rollcall.functions.columns import blank_if_null, doc_key, epoch_ms, floor_t
 WINDOW_MS = 300_000
 SLIDE_MS = 10_000
 THRESHOLD = 5
+#: Running sums cover the windows that end within so many window widths.
+STRETCH_WINDOWS = 12
 
 # Decoded columns topic mentions read, without and with the group's place.
 MENTION_INPUTS = ["seq", "arrival_ts", "rsvp_id", "group_topics"]
@@ -56,13 +59,24 @@ def window_counts(mention_rows: DataFrame, keys: list[str], time_col: str = "tim
 
 def spread_buckets(per_slide: DataFrame, keys: list[str], window_ms: int = WINDOW_MS,
                    slide_ms: int = SLIDE_MS) -> DataFrame:
-    """Window counts from ``n`` mentions per ``keys`` and ``bucket``, the start of a slide."""
+    """Window counts from ``n`` mentions per ``keys`` and ``bucket``, the start of a slide. Several rows of
+    one bucket add up."""
     if window_ms % slide_ms:
         raise ValueError("the window width must be a multiple of the slide")
-    bucket = F.col("bucket")
-    ends = F.sequence(bucket + F.lit(slide_ms), bucket + F.lit(window_ms), F.lit(slide_ms).cast("bigint"))
-    spread = per_slide.select(*keys, "n", F.explode(ends).alias("date"))
-    return spread.groupBy(*keys, "date").agg(F.sum("n").alias("counter"))
+    length = STRETCH_WINDOWS * window_ms
+    first, last, stretch = F.col("bucket") + F.lit(slide_ms), F.col("bucket") + F.lit(window_ms), F.col("stretch")
+    # a bucket near the end of a stretch also counts in windows of the next one
+    stretches = F.sequence(floor_to(first, length), floor_to(last, length), F.lit(length).cast("bigint"))
+    placed = per_slide.select(*keys, "bucket", "n", F.explode(stretches).alias("stretch")).repartition(*keys, "stretch")
+    changes = placed.select(*keys, "stretch", F.inline(F.array(
+        F.struct(F.greatest(first, stretch).alias("date"), F.col("n").alias("change")),
+        F.struct(F.least(last + F.lit(slide_ms), stretch + F.lit(length)).alias("date"), (-F.col("n")).alias("change")))))
+    in_order = Window.partitionBy(*keys, "stretch").orderBy("date")
+    runs = changes.select(*keys, "date", F.sum("change").over(in_order).alias("counter"),
+                          F.lead("date").over(in_order).alias("until"))
+    ends = F.sequence(F.col("date"), F.col("until") - F.lit(slide_ms), F.lit(slide_ms).cast("bigint"))
+    return (runs.where((F.col("counter") > 0) & (F.col("until") > F.col("date")))
+            .select(*keys, "counter", F.explode(ends).alias("date")).select(*keys, "date", "counter"))
 
 
 def place_counts(parsed: DataFrame, slide_ms: int = SLIDE_MS) -> DataFrame:
