@@ -101,7 +101,9 @@ def place_counts(parsed: DataFrame, slide_ms: int = SLIDE_MS) -> DataFrame:
 def windows_from_counts(counts: DataFrame, with_place: bool, threshold: int = THRESHOLD) -> DataFrame:
     """The trending windows that ``place_counts`` rows add up to, globally or for each place."""
     keys = ["topic_name"] + (["country", "location"] if with_place else [])
-    per_slide = counts.where(F.col("bucket").isNotNull()).groupBy(*keys, "bucket").agg(F.sum("n").alias("n"))
+    per_slide = counts.where(F.col("bucket").isNotNull())
+    if not with_place:  # the places of a topic are many, the batches that hold a bucket of one place few
+        per_slide = per_slide.groupBy(*keys, "bucket").agg(F.sum("n").alias("n"))
     windows = spread_buckets(per_slide, keys).where(F.col("counter") > F.lit(threshold))
     if not with_place:
         return windows.select("topic_name", "counter", "date")

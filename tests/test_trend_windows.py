@@ -29,3 +29,12 @@ def test_country_windows_count_every_mention_and_shuffle_none_of_their_rows(spar
         k: n for k, n in expected.items() if n > TR.THRESHOLD}
     assert windows.count() == sum(n > TR.THRESHOLD for n in expected.values())
     assert not shuffled_by_window(windows)
+
+
+def test_places_add_up_counts_of_several_batches(spark):
+    counts = spark.createDataFrame([("a", "de", "1,1", 600_000, n, 600_001) for n in (2, 4)] + [(None, None, None, None, 0, 700_000)],
+                                   "topic_name string, country string, location string, bucket long, n long, latest long")
+    windows = TR.windows_from_counts(counts, True)
+    assert sorted((r.date, r.counter) for r in windows.collect()) == [(600_000 + i * 10_000, 6) for i in range(1, 31)]
+    plan = windows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
