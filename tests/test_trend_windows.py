@@ -38,3 +38,11 @@ def test_places_add_up_counts_of_several_batches(spark):
     assert sorted((r.date, r.counter) for r in windows.collect()) == [(600_000 + i * 10_000, 6) for i in range(1, 31)]
     plan = windows._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_country_counters_of_landed_counts_shuffle_no_windows(spark):
+    counts = spark.createDataFrame([("a", "de", place, 600_000, 6, 600_001) for place in ("1,1", "2,2")],
+                                   "topic_name string, country string, location string, bucket long, n long, latest long")
+    totals = TR.country_totals(TR.windows_from_counts(counts, True))
+    assert [(r.key, r.location, r.counter, r.date) for r in totals.collect()] == [("de-a", "1,1", 360, 610_000)]
+    assert not shuffled_by_window(totals)
