@@ -46,3 +46,14 @@ def test_country_counters_of_landed_counts_shuffle_no_windows(spark):
     totals = TR.country_totals(TR.windows_from_counts(counts, True))
     assert [(r.key, r.location, r.counter, r.date) for r in totals.collect()] == [("de-a", "1,1", 360, 610_000)]
     assert not shuffled_by_window(totals)
+
+
+def country_totals(spark):
+    rows = [("a", "de", "1,1", 600_000)] * 6 + [("b", "de", "1,1", 600_000)] * 7 + [("c", "de", "1,1", 600_000)] * 5
+    return TR.country_totals(TR.trending_country_windows(spark.createDataFrame(rows, PLACES)))
+
+
+def test_country_totals_shuffle_no_windows(spark):
+    totals = country_totals(spark)
+    assert sorted((r.key, r.counter) for r in totals.collect()) == [("de-a", 180), ("de-b", 210)]
+    assert not shuffled_by_window(totals)
