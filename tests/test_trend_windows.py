@@ -57,3 +57,9 @@ def test_country_totals_shuffle_no_windows(spark):
     totals = country_totals(spark)
     assert sorted((r.key, r.counter) for r in totals.collect()) == [("de-a", 180), ("de-b", 210)]
     assert not shuffled_by_window(totals)
+
+
+def test_top_topics_of_countries_shuffle_no_windows(spark):
+    top = TR.country_top_topics(country_totals(spark), 1)
+    assert [tuple(r) for r in top.collect()] == [("de", 1, "b", 210)]
+    assert not shuffled_by_window(top)
