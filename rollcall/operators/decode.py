@@ -150,8 +150,18 @@ def rsvp_id_of(text: Column) -> Column:
     An integer, or text holding only an optional minus sign and digits, that fits a
     bigint; anything else gives null.
     """
-    raw = F.get_json_object(text, "$.rsvp_id")
-    return F.when(raw.rlike(_ID_TEXT) & J.is_one_object(text), raw.try_cast("bigint"))
+    def checked(raw: Column) -> Column:
+        return F.when(raw.rlike(_ID_TEXT) & J.is_one_object(text), raw.try_cast("bigint"))
+
+    # read once, though the check and the result both need it
+    return F.get(F.transform(F.array(F.get_json_object(text, "$.rsvp_id")), checked), F.lit(0))
+
+
+def with_rsvp_id(feed: DataFrame) -> DataFrame:
+    """The feed rows ``(seq, arrival_ts, value)`` that carry an RSVP id, with it as ``rsvp_id``."""
+    # A generator as in ``parse_feed``: the filter would read each text again for itself.
+    found = F.inline(F.array(F.struct(rsvp_id_of(F.col("value")).alias("rsvp_id"))))
+    return feed.select("seq", "arrival_ts", "value", found).where(F.col("rsvp_id").isNotNull())
 
 
 def shard_of(rsvp_id: Column, shards: int) -> Column:
@@ -161,6 +171,4 @@ def shard_of(rsvp_id: Column, shards: int) -> Column:
 
 def shard_feed(feed: DataFrame, shards: int = 2) -> DataFrame:
     """``(seq, rsvp_id, shard)`` for every feed row that carries an id."""
-    return (feed.select("seq", rsvp_id_of(F.col("value")).alias("rsvp_id"))
-            .where(F.col("rsvp_id").isNotNull())
-            .select("seq", "rsvp_id", shard_of(F.col("rsvp_id"), shards).alias("shard")))
+    return with_rsvp_id(feed).select("seq", "rsvp_id", shard_of(F.col("rsvp_id"), shards).alias("shard"))

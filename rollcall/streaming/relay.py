@@ -37,11 +37,9 @@ KAFKA_ROW = T.StructType([
 def topic_records(feed: DataFrame, topic: str = RSVP_TOPIC, shards: int = SHARDS) -> DataFrame:
     """``(seq, topic, key, value, shard)`` and ``arrival_ts`` for every message that carries an
     RSVP id: the text unchanged and no key. Works on batch and streaming frames."""
-    rsvp_id = D.rsvp_id_of(F.col("value"))
-    return (feed.select("seq", "arrival_ts", "value", rsvp_id.alias("rsvp_id"))
-            .where(F.col("rsvp_id").isNotNull())
-            .select("seq", F.lit(topic).alias("topic"), F.lit(None).cast("string").alias("key"),
-                    "value", D.shard_of(F.col("rsvp_id"), shards).alias("shard"), "arrival_ts"))
+    return D.with_rsvp_id(feed).select(
+        "seq", F.lit(topic).alias("topic"), F.lit(None).cast("string").alias("key"),
+        "value", D.shard_of(F.col("rsvp_id"), shards).alias("shard"), "arrival_ts")
 
 
 def as_kafka_rows(records: DataFrame) -> DataFrame:

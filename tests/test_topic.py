@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
+from rollcall import schemas
 from rollcall.plans import streams
 from rollcall.plans.statements import statement
 from rollcall.sources.tables import read_feed
@@ -54,3 +55,10 @@ def test_published_records_keep_the_feed(spark, data_root, scratch_dir):
     assert rows.where(F.col("key").isNotNull()).isEmpty()
     back, feed = RL.feed_from_kafka_rows(rows), read_feed(spark, data_dir)
     assert back.exceptAll(feed).isEmpty() and back.count() == RL.topic_records(feed).count()
+
+
+def test_relaying_reads_the_id_of_a_message_once(spark):
+    feed = spark.createDataFrame([(1, None, '{"rsvp_id": 7}'), (2, None, '{"rsvp_id": "x"}'), (3, None, '{"rsvp_id": 7} 1')], schemas.FEED)
+    records = RL.topic_records(feed)
+    assert [(r.seq, r.shard) for r in records.collect()] == [(1, 1)]
+    assert records._jdf.queryExecution().optimizedPlan().toString().count("$.rsvp_id") == 1
