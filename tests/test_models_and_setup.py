@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rollcall import schemas
 from rollcall.operators import forecasting as FC
+from rollcall.operators import recommending as RC
 from rollcall.operators.running import running_sums
 from rollcall.plans import models, setup
 from rollcall.sources.tables import read_history
@@ -98,3 +99,12 @@ def test_output_tables_are_recreated_empty_with_fixed_schemas(spark, data_root,
             assert columns[(name, i)] == (field.name, field.dataType.simpleString())
         assert spark.table(f"rollcall_test.{name}").count() == 0
     assert len(columns) == sum(len(s.fields) for s in schemas.OUTPUT_TABLES.values())
+
+
+def test_offers_of_like_groups_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(RC, "OFFERS_PER_TASK", 100)
+    answers = spark.range(20).selectExpr("id AS member", "id % 4 AS group")
+    alike = spark.range(8).selectExpr("id % 4 AS group", "id + 10 AS other", "0.5D AS likeness")
+    offers = RC._offers(answers, alike)
+    assert offers.count() == 40
+    assert offers.rdd.getNumPartitions() == 11
