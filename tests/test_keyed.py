@@ -67,3 +67,13 @@ def test_readers_do_not_list_batches_below_the_base(spark, scratch_dir, monkeypa
     assert resolved(spark, root) == [("a", 11_111_111)]
     assert keyed.compact(spark, root, SCHEMA, total_per_key) == 7
     assert resolved(spark, root) == [("a", 11_111_111)]
+
+
+def test_landing_many_batches_uses_as_many_tasks_as_a_shuffle(spark, scratch_dir):
+    rows = spark.range(400).selectExpr("id", f"id % 200 AS {keyed.BATCH_COLUMN}")
+    for _ in range(2):  # landing them again replaces them
+        keyed.land_partitioned(rows, f"{scratch_dir}/landed")
+    landed = spark.read.parquet(f"{scratch_dir}/landed")
+    assert landed.count() == 400
+    tasks = {f.split("/part-")[1].split("-")[0] for f in landed.inputFiles()}
+    assert len(landed.inputFiles()) == 200 and len(tasks) == int(spark.conf.get("spark.sql.shuffle.partitions"))
