@@ -48,19 +48,19 @@ def mentions(decoded: DataFrame, with_place: bool = False) -> DataFrame:
 
 
 def window_counts(mention_rows: DataFrame, keys: list[str], time_col: str = "time_ms",
-                  window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS) -> DataFrame:
+                  window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS, above: int = 0) -> DataFrame:
     """Mentions per ``keys`` and sliding window; ``date`` is the window end in epoch ms.
-    Only windows holding at least one mention appear."""
+    Only windows holding more than ``above`` mentions appear."""
     per_slide = (mention_rows
                  .select(*keys, floor_to(F.col(time_col), slide_ms).alias("bucket"))
                  .groupBy(*keys, "bucket").agg(F.count(F.lit(1)).alias("n")))
-    return spread_buckets(per_slide, keys, window_ms, slide_ms)
+    return spread_buckets(per_slide, keys, window_ms, slide_ms, above)
 
 
 def spread_buckets(per_slide: DataFrame, keys: list[str], window_ms: int = WINDOW_MS,
-                   slide_ms: int = SLIDE_MS) -> DataFrame:
-    """Window counts from ``n`` mentions per ``keys`` and ``bucket``, the start of a slide. Several rows of
-    one bucket add up."""
+                   slide_ms: int = SLIDE_MS, above: int = 0) -> DataFrame:
+    """Window counts greater than ``above``, from ``n`` mentions per ``keys`` and ``bucket``, the start of a
+    slide. Several rows of one bucket add up."""
     if window_ms % slide_ms:
         raise ValueError("the window width must be a multiple of the slide")
     length = STRETCH_WINDOWS * window_ms
@@ -75,7 +75,7 @@ def spread_buckets(per_slide: DataFrame, keys: list[str], window_ms: int = WINDO
     runs = changes.select(*keys, "date", F.sum("change").over(in_order).alias("counter"),
                           F.lead("date").over(in_order).alias("until"))
     ends = F.sequence(F.col("date"), F.col("until") - F.lit(slide_ms), F.lit(slide_ms).cast("bigint"))
-    return (runs.where((F.col("counter") > 0) & (F.col("until") > F.col("date")))
+    return (runs.where((F.col("counter") > F.lit(above)) & (F.col("until") > F.col("date")))
             .select(*keys, "counter", F.explode(ends).alias("date")).select(*keys, "date", "counter"))
 
 
@@ -104,7 +104,7 @@ def windows_from_counts(counts: DataFrame, with_place: bool, threshold: int = TH
     per_slide = counts.where(F.col("bucket").isNotNull())
     if not with_place:  # the places of a topic are many, the batches that hold a bucket of one place few
         per_slide = per_slide.groupBy(*keys, "bucket").agg(F.sum("n").alias("n"))
-    windows = spread_buckets(per_slide, keys).where(F.col("counter") > F.lit(threshold))
+    windows = spread_buckets(per_slide, keys, above=threshold)
     if not with_place:
         return windows.select("topic_name", "counter", "date")
     return windows.select(doc_key(F.col("country"), F.col("topic_name")).alias("key"),
@@ -114,18 +114,18 @@ def windows_from_counts(counts: DataFrame, with_place: bool, threshold: int = TH
 def trending_windows(mention_rows: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     """``(topic_name, counter, date)`` for windows where a topic is mentioned more than
     ``threshold`` times."""
-    counts = window_counts(mention_rows, ["topic_name"])
-    return (counts.where(F.col("counter") > F.lit(threshold))
-            .select("topic_name", "counter", "date"))
+    return window_counts(mention_rows, ["topic_name"], above=threshold).select("topic_name", "counter", "date")
 
 
 def trending_country_windows(mention_rows: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     """Per ``(topic, country, location)`` windows above the threshold; the threshold
     applies to each location on its own."""
-    counts = window_counts(mention_rows, ["topic_name", "country", "location"])
-    return (counts.where(F.col("counter") > F.lit(threshold))
-            .select(doc_key(F.col("country"), F.col("topic_name")).alias("key"),
-                    "country", "location", "topic_name", "counter", "date"))
+    # a place has few mentions of a topic in one slide: counting them first would shuffle almost as many rows again
+    mention = mention_rows.select("topic_name", "country", "location", F.lit(1).cast("bigint").alias("n"),
+                                  floor_to(F.col("time_ms"), SLIDE_MS).alias("bucket"))
+    counts = spread_buckets(mention, ["topic_name", "country", "location"], above=threshold)
+    return counts.select(doc_key(F.col("country"), F.col("topic_name")).alias("key"),
+                         "country", "location", "topic_name", "counter", "date")
 
 
 def global_totals(windows: DataFrame, batch_col: str | None = None) -> DataFrame:

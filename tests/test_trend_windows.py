@@ -63,3 +63,13 @@ def test_top_topics_of_countries_shuffle_no_windows(spark):
     top = TR.country_top_topics(country_totals(spark), 1)
     assert [tuple(r) for r in top.collect()] == [("de", 1, "b", 210)]
     assert not shuffled_by_window(top)
+
+
+def shuffled_by_slide(frame) -> bool:
+    """Whether counts per slide are shuffled, which for single places are almost as many as mentions."""
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    return bool(re.search(r"hashpartitioning\([^)]*\bbucket#", plan))
+
+
+def test_country_totals_shuffle_each_mention_once(spark):
+    assert not shuffled_by_slide(country_totals(spark))
