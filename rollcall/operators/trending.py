@@ -8,6 +8,7 @@ the running sum of two changes per bucket, and the rows of single windows are ma
 of the runs that are kept. What is shuffled and sorted grows with the buckets, not with
 their 30 windows. Running sums start anew each hour: a topic that takes a third of all
 mentions is still spread over many reducers, and none of them holds its whole history.
+An hour with too few mentions for any of its windows is left out before they are sorted.
 """
 
 from __future__ import annotations
@@ -68,6 +69,11 @@ def spread_buckets(per_slide: DataFrame, keys: list[str], window_ms: int = WINDO
     # a bucket near the end of a stretch also counts in windows of the next one
     stretches = F.sequence(floor_to(first, length), floor_to(last, length), F.lit(length).cast("bigint"))
     placed = per_slide.select(*keys, "bucket", "n", F.explode(stretches).alias("stretch")).repartition(*keys, "stretch")
+    if above:
+        # no window holds more than its stretch; sorting by a number first spares most comparisons of texts
+        whole = Window.partitionBy("place", *keys, "stretch")
+        placed = (placed.withColumn("place", F.xxhash64(*keys, "stretch"))
+                  .withColumn("total", F.sum("n").over(whole)).where(F.col("total") > F.lit(above)))
     changes = placed.select(*keys, "stretch", F.inline(F.array(
         F.struct(F.greatest(first, stretch).alias("date"), F.col("n").alias("change")),
         F.struct(F.least(last + F.lit(slide_ms), stretch + F.lit(length)).alias("date"), (-F.col("n")).alias("change")))))

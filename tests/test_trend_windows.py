@@ -73,3 +73,10 @@ def shuffled_by_slide(frame) -> bool:
 
 def test_country_totals_shuffle_each_mention_once(spark):
     assert not shuffled_by_slide(country_totals(spark))
+
+
+def test_top_topics_of_countries_sort_only_stretches_that_can_hold_a_trend(spark):
+    top = TR.country_top_topics(country_totals(spark))
+    plan = top._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Filter .*total#\d+L? > 5", plan)
+    assert [(r.rank, r.topic_name) for r in top.orderBy("rank").collect()] == [(1, "b"), (2, "a")]
