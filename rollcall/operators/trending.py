@@ -146,10 +146,14 @@ def global_totals(windows: DataFrame, batch_col: str | None = None) -> DataFrame
 
 def country_totals(windows: DataFrame, batch_col: str | None = None) -> DataFrame:
     """Stored counter per ``(country, topic)`` over all its locations' qualifying
-    windows; date and location from the least ``(date, location)``."""
+    windows; date and location from the least ``(date, location)``.
+
+    Windows are added up per location first. That takes numbers only, so no window is sorted."""
     first = F.min(F.struct("date", "location")).alias("first")
     batch = [F.max(batch_col).alias(batch_col)] if batch_col else []
-    return (windows.groupBy("country", "topic_name")
+    places = windows.groupBy("country", "topic_name", "location").agg(
+        F.sum("counter").alias("counter"), F.min("date").alias("date"), *batch)
+    return (places.groupBy("country", "topic_name")
             .agg(F.sum("counter").alias("counter"), first, *batch)
             .select(doc_key(F.col("country"), F.col("topic_name")).alias("key"),
                     "country", F.col("first.location").alias("location"), "topic_name",

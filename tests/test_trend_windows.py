@@ -80,3 +80,12 @@ def test_top_topics_of_countries_sort_only_stretches_that_can_hold_a_trend(spark
     plan = top._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"Filter .*total#\d+L? > 5", plan)
     assert [(r.rank, r.topic_name) for r in top.orderBy("rank").collect()] == [(1, "b"), (2, "a")]
+
+
+def test_country_counters_add_up_windows_without_sorting_them(spark):
+    counts = spark.createDataFrame([("a", "de", place, start, 6, start + 1) for place in ("2,2", "1,1") for start in (0, 600_000)],
+                                   "topic_name string, country string, location string, bucket long, n long, latest long")
+    totals = TR.country_totals(TR.windows_from_counts(counts, True))
+    plan = totals._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"HashAggregate\(keys=\[country#\d+, topic_name#\d+, location#\d+\], functions=\[partial_sum", plan)
+    assert [(r.location, r.counter, r.date) for r in totals.collect()] == [("1,1", 720, 10_000)]
