@@ -27,13 +27,39 @@ def parse(text: Column) -> Column:
     The parser stops at the end of the first value, so the text is parsed inside another
     object: what follows it there is only found if nothing else follows the value.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit('{"text":['), text, F.lit('],"complete":true}')))
-
     def whole(outer: Column) -> Column:
         complete = F.variant_get(outer, "$.complete", "boolean") & F.variant_get(outer, "$.text[1]", "variant").isNull()
         return F.when(complete, F.variant_get(outer, "$.text[0]", "variant"))
 
-    return F.get(F.transform(F.array(wrapped), whole), F.lit(0))
+    return F.get(F.transform(F.array(_wrapped(text)), whole), F.lit(0))
+
+
+def parse_fields(text: Column, types: dict[str, str]) -> Column:
+    """Fields of a text that is one valid JSON object, as a struct nested like their paths; null for
+    any other text. ``types`` gives the SQL type of each path.
+
+    All fields are read in one pass over the parsed text, without a VARIANT of the whole object. A field
+    is null when it is absent or not castable, as with ``field``.
+    """
+    outer = F.try_variant_get(_wrapped(text), "$", f"struct<text:array<{_struct_type(types)}>,complete:boolean>")
+
+    def whole(outer: Column) -> Column:
+        return F.when(outer["complete"] & (F.size(outer["text"]) == 1), outer["text"][0])
+
+    return F.get(F.transform(F.array(outer), whole), F.lit(0))
+
+
+def _struct_type(types: dict[str, str]) -> str:
+    inner: dict[str, dict[str, str]] = {}
+    for path, sql_type in types.items():
+        name, _, rest = path.removeprefix("$.").partition(".")
+        inner.setdefault(name, {})[rest] = sql_type
+    fields = [f"`{name}`:{below[''] if '' in below else _struct_type(below)}" for name, below in inner.items()]
+    return f"struct<{','.join(fields)}>"
+
+
+def _wrapped(text: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit('{"text":['), text, F.lit('],"complete":true}')))
 
 
 def _in_braces(text: Column) -> Column:
@@ -76,10 +102,9 @@ def field(parsed: Column, path: str, sql_type: str) -> Column:
     return F.try_variant_get(parsed, path, sql_type)
 
 
-def text_field(text: Column, parsed: Column, path: str) -> Column:
-    """A field read as text. Scalars give their value; an object or array gives its
-    compact JSON text with keys in written order (a VARIANT would sort them)."""
-    kind = json_kind(parsed, path)
-    return F.when(is_container(kind), F.get_json_object(text, path)).otherwise(
-        field(parsed, path, "string")
+def text_field(text: Column, value: Column, path: str) -> Column:
+    """The field at ``path`` as text, from its VARIANT ``value``. Scalars give their value; an object
+    or array gives its compact JSON text with keys in written order (a VARIANT would sort them)."""
+    return F.when(is_container(F.schema_of_variant(value)), F.get_json_object(text, path)).otherwise(
+        field(value, "$", "string")
     )

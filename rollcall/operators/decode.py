@@ -64,16 +64,16 @@ def _kind_column(name: str) -> str:
     return f"__kind_{name}"
 
 
-def reject_reason(text: Column, msg: Column, kinds: list[Column]) -> Column:
-    """Why a message cannot be decoded, or null when it can. ``kinds`` are the JSON
-    types found at the required fields, in ``REQUIRED_FIELDS`` order."""
+def reject_reason(msg: Column, kinds: list[Column]) -> Column:
+    """Why a message cannot be decoded, or null when it can. ``msg`` is null unless the text is one
+    JSON object; ``kinds`` are the JSON types found at the required fields, in ``REQUIRED_FIELDS`` order."""
     missing = F.lit(False)
     wrong = F.lit(False)
     for kind, (_, _, expected) in zip(kinds, REQUIRED_FIELDS):
         missing = missing | J.is_absent_or_null(kind)
         wrong = wrong | (kind != F.lit(expected))
     return (
-        F.when(~J.is_single_object(text, msg), F.lit(MALFORMED))
+        F.when(msg.isNull(), F.lit(MALFORMED))
         .when(missing, F.lit(MISSING_FIELD))
         .when(wrong, F.lit(BAD_TYPE))
     )
@@ -89,21 +89,30 @@ def parse_feed(feed: DataFrame, columns: Sequence[str] | None = None) -> DataFra
     compact JSON text as written; a null or absent topic list becomes the empty list.
     """
     text = F.col("value")
-    parsed = feed.select("seq", "arrival_ts", "value", J.parse(text).alias(_MSG))
-    msg = F.col(_MSG)
+    wanted = DECODED_COLUMNS[2:] if columns is None else [
+        c for c in DECODED_COLUMNS[2:] if c in set(columns)]
+    optional = {name: (path, t) for name, path, t in (
+        *OPTIONAL_FIELDS, ("group_topics", TOPICS_PATH, TOPICS_TYPE),
+        ("other_services", OTHER_SERVICES_PATH, "variant")) if name in wanted}
+    types = {path: "variant" for _, path, _ in REQUIRED_FIELDS} | dict(optional.values())
+    parsed = feed.select("seq", "arrival_ts", "value", J.parse_fields(text, types).alias(_MSG))
+
+    def found(path: str) -> Column:
+        return F.col(path.replace("$", _MSG, 1))
+
     # The JSON types of the required fields are probed once, in their own projection:
     # the reject reason reads each of them twice.
-    probed = parsed.select("*", *[J.json_kind(msg, path).alias(_kind_column(name))
+    probed = parsed.select("*", *[F.schema_of_variant(found(path)).alias(_kind_column(name))
                                   for name, path, _ in REQUIRED_FIELDS])
     kinds = [F.col(_kind_column(name)) for name, _, _ in REQUIRED_FIELDS]
-    fields = {name: J.field(msg, path, "bigint" if kind == J.INTEGER else "string")
+    fields = {name: J.field(found(path), "$", "bigint" if kind == J.INTEGER else "string")
               for name, path, kind in REQUIRED_FIELDS}
-    fields.update({name: J.field(msg, path, t) for name, path, t in OPTIONAL_FIELDS})
-    fields["group_topics"] = topics_or_empty(J.field(msg, TOPICS_PATH, TOPICS_TYPE))
-    fields["other_services"] = J.text_field(text, msg, OTHER_SERVICES_PATH)
-    fields["reason"] = reject_reason(text, msg, kinds)
-    wanted = DECODED_COLUMNS[2:] if columns is None else [
-        c for c in DECODED_COLUMNS[2:] if c in set(columns)]
+    fields |= {name: found(path) for name, (path, _) in optional.items()}
+    if "group_topics" in fields:
+        fields["group_topics"] = topics_or_empty(fields["group_topics"])
+    if "other_services" in fields:
+        fields["other_services"] = J.text_field(text, fields["other_services"], OTHER_SERVICES_PATH)
+    fields["reason"] = reject_reason(F.col(_MSG), kinds)
     row = F.struct(*[fields[c].alias(c) for c in wanted + ["reason"]])
     # The one-row generator is a boundary the optimizer does not push filters through.
     # Without it, a filter on ``reason`` is rewritten onto the raw text and the message

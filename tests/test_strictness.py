@@ -58,3 +58,14 @@ def test_repeated_keys_make_a_message_malformed(spark):
     feed = spark.createDataFrame([(1, dt.datetime(2024, 5, 6), text)], "seq long, arrival_ts timestamp, value string")
     assert [r.reason for r in feed_rejects(feed).collect()] == ["malformed"]
     assert feed.select(rsvp_id_of(F.col("value"))).head()[0] == 1
+
+
+def test_fields_of_one_object_are_read_together(spark):
+    # texts made up for the test
+    texts = ['{"id":1,"at":{"city":"x","zone":"late"},"more":[1]}', ' {"id":"1"} ', '{}', '{"id":1}{"id":2}', '{"id":1},', '[{"id":1}]', '{"id":1', None]
+    types = {"$.id": "variant", "$.at.city": "string", "$.at.zone": "bigint"}
+    read = J.parse_fields(F.col("text"), types).alias("found")
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select(read).select(
+        F.col("found").isNotNull(), F.schema_of_variant("found.id"), "found.at.city", "found.at.zone")
+    assert [tuple(r) for r in rows.collect()] == [
+        (True, "BIGINT", "x", None), (True, "STRING", None, None), (True, None, None, None)] + [(False, None, None, None)] * 5
